@@ -18,7 +18,12 @@ from regionlens.operators.topk import top_n, top_n_per_group
 from regionlens.settings import ensure_checkpoint_dir
 from regionlens.sources.sinks import write_csv_by_region
 
-RANKING = (F.col("count").desc(), F.col("region").asc(), F.col("hashtag").asc())
+
+
+def ranking() -> tuple:
+    """Count descending, then region and hashtag ascending by code point."""
+    return (F.col("count").desc(), F.col("region").asc(), F.col("hashtag").asc())
+
 ALL_SCOPE = "all"
 
 
@@ -29,7 +34,7 @@ def hashtags_by_region(post_regions_df: DataFrame, region: str | None = None,
     counts = tag_counts(post_regions_df, ["region"])
     if region is not None:
         counts = counts.where(F.col("region") == F.lit(region))
-    return top_n(counts, RANKING, n)
+    return top_n(counts, ranking(), n)
 
 
 def hashtags_each_region(post_regions_df: DataFrame, regions: DataFrame,
@@ -38,9 +43,9 @@ def hashtags_each_region(post_regions_df: DataFrame, regions: DataFrame,
     listed in ``regions`` (scope = region name), from one count
     -> (scope, region, hashtag, count)."""
     counts = tag_counts(post_regions_df, ["region"])
-    overall = top_n(counts, RANKING, n).select(F.lit(ALL_SCOPE).alias("scope"), "*")
+    overall = top_n(counts, ranking(), n).select(F.lit(ALL_SCOPE).alias("scope"), "*")
     listed = counts.join(regions.select("region").distinct(), "region", "left_semi")
-    each = (top_n_per_group(listed, ["region"], RANKING[::2], n)
+    each = (top_n_per_group(listed, ["region"], ranking()[::2], n)
             .select(F.col("region").alias("scope"), "region", "hashtag", "count"))
     return overall.unionByName(each)
 
@@ -74,7 +79,7 @@ def export_each_region(ranked: DataFrame, path: str) -> DataFrame:
     saved = ranked.checkpoint(eager=True)
     order = (F.col("count").desc(), F.col("hashtag").asc())
     overall = (saved.where(F.col("scope") == ALL_SCOPE)
-               .orderBy(*RANKING).select("region", "hashtag", "count"))
+               .orderBy(*ranking()).select("region", "hashtag", "count"))
     _single_csv(overall, f"{path}/all")
     regional = saved.where(F.col("scope") != ALL_SCOPE).select("region", "hashtag", "count")
     write_csv_by_region(regional, f"{path}/regions", "region", order)
