@@ -429,3 +429,30 @@ def landlocked_rate_gaps(spark, tables_dir):
     inputs = Inputs(spark, tables_dir)
     return borders.landlocked_rate_gaps(inputs.cases_r, inputs.tables.borders(),
                                         inputs.tables.landlocked())
+
+
+# Streams
+
+def live_region_totals(spark, tables_dir):
+    """Consume the case reports as a stream to the end; returns the region
+    totals it leaves behind."""
+    from regionlens.streaming.live_totals import read_region_totals, start_live_region_totals
+    inputs = Inputs(spark, tables_dir)
+    work = new_work_dir(spark, "live-region-totals")
+    query = start_live_region_totals(spark, inputs.tables.folder, inputs.dimension,
+                                     f"{work}/totals", f"{work}/checkpoint",
+                                     file_glob=inputs.tables.file_name("daily_cases"))
+    query.awaitTermination()
+    return read_region_totals(spark, f"{work}/totals")
+
+
+def live_hashtag_counts(spark, tables_dir):
+    """Consume the posts as a stream to the end; returns the counts table."""
+    from regionlens.streaming.live_hashtags import read_hashtag_counts, start_live_hashtag_counts
+    inputs = Inputs(spark, tables_dir)
+    work = new_work_dir(spark, "live-hashtag-counts")
+    query = start_live_hashtag_counts(spark, inputs.tables.folder, inputs.dimension,
+                                      f"{work}/counts", f"{work}/checkpoint",
+                                      file_glob=inputs.tables.file_name("posts"))
+    query.awaitTermination()
+    return read_hashtag_counts(spark, f"{work}/counts")

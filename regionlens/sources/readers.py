@@ -78,8 +78,11 @@ class TableSet:
         self.folder = folder.rstrip("/")
         self.fmt = fmt
 
+    def file_name(self, name: str) -> str:
+        return f"{name}.{self.fmt}"
+
     def path(self, name: str) -> str:
-        return f"{self.folder}/{name}.{self.fmt}"
+        return f"{self.folder}/{self.file_name(name)}"
 
     def raw_cases(self) -> DataFrame:
         return read_case_reports(self.spark, self.path("daily_cases"), self.fmt)

@@ -6,8 +6,8 @@ from regionlens.plans import jobs
 from regionlens.plans.reference_sql import reference_names, reference_sql
 from tests.compare import duck, same_rows
 
-# Jobs whose result the test reads from a finished stream rather than a batch job.
-STREAMED = {"live_region_totals", "live_hashtag_counts"}
+# Jobs left out of the comparison.
+STREAMED: set[str] = set()
 
 
 def _check(spark, folder, name):
