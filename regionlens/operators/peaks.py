@@ -19,27 +19,32 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _carried(keys: Sequence[str], order: Sequence[str], x: str, value: str) -> list[str]:
-    """Key, order, x and value columns, each once."""
-    return list(dict.fromkeys([*keys, *order, x, value]))
+def _carried(keys: Sequence[str], order: Sequence[str], x: str, value: str,
+             carry: Sequence[str] = ()) -> list[str]:
+    """Key, order, x, value and carried columns, each once."""
+    return list(dict.fromkeys([*keys, *order, x, value, *carry]))
 
 
 def _summarize(df: DataFrame, keys: Sequence[str], x: str, value: str,
-               candidate: Column) -> DataFrame:
+               candidate: Column, extra: Sequence[Column] = ()) -> DataFrame:
     point = F.struct(F.col("_i").alias("i"), F.col(x).alias("x"), F.col(value).alias("y"))
     summary = df.groupBy(*keys).agg(
         F.min(F.when(candidate, point)).alias("_peak"),
-        F.min(point).alias("_first"))
+        F.min(point).alias("_first"),
+        *extra)
+    extra_names = [c for c in summary.columns if c not in (*keys, "_peak", "_first")]
     return summary.select(
         *keys,
         F.col("_peak").isNotNull().alias("found"),
         F.col("_peak.x").alias("peak_x"), F.col("_peak.y").alias("peak_value"),
-        F.col("_first.x").alias("first_x"), F.col("_first.y").alias("first_value"))
+        F.col("_first.x").alias("first_x"), F.col("_first.y").alias("first_value"),
+        *extra_names)
 
 
 def first_major_peak(points: DataFrame, keys: Sequence[str], order: Sequence[str],
                      value: str, x: str, neighbors: int = 7,
-                     percent_difference: float = 10.0, min_percent: float = 5.0) -> DataFrame:
+                     percent_difference: float = 10.0, min_percent: float = 5.0,
+                     carry: Sequence[str] = (), extra: Sequence[Column] = ()) -> DataFrame:
     """First major peak of each series.
 
     With y in series order and k = ``neighbors``: floor = min_percent% of
@@ -47,7 +52,8 @@ def first_major_peak(points: DataFrame, keys: Sequence[str], order: Sequence[str
     The peak is the smallest such-or-later index i that has k following rows
     and y[i] - mean(y[i+1..i+k]) > percent_difference% of y[i].  Later
     points under the floor stay candidates.  NULL values must be removed
-    before; ``order`` must make the order total."""
+    before; ``order`` must make the order total.  ``extra`` aggregates over
+    the ``carry`` columns are computed per series in the same pass."""
     if neighbors < 1:
         raise ValueError("neighbors must be at least 1")
     ordered = Window.partitionBy(*keys).orderBy(*order)
@@ -56,7 +62,7 @@ def first_major_peak(points: DataFrame, keys: Sequence[str], order: Sequence[str
     so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     y = F.col(value)
     step = points.select(
-        *_carried(keys, order, x, value),
+        *_carried(keys, order, x, value, carry),
         F.row_number().over(ordered).alias("_i"),
         (y > F.max(y).over(whole) * F.lit(min_percent / 100.0)).alias("_above"),
         F.avg(y).over(ahead).alias("_ahead_mean"),
@@ -64,7 +70,7 @@ def first_major_peak(points: DataFrame, keys: Sequence[str], order: Sequence[str
     step = step.withColumn("_started", F.max(F.col("_above").cast("int")).over(so_far) == 1)
     candidate = (F.col("_started") & (F.col("_ahead_n") == neighbors)
                  & ((y - F.col("_ahead_mean")) > F.lit(percent_difference / 100.0) * y))
-    return _summarize(step, keys, x, value, candidate)
+    return _summarize(step, keys, x, value, candidate, extra)
 
 
 def first_local_peak(points: DataFrame, keys: Sequence[str], order: Sequence[str],

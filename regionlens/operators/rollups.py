@@ -38,16 +38,21 @@ def country_case_stats(cases_r: DataFrame) -> DataFrame:
     rows: number of case rows, repeats counted."""
     new_v = nonzero(F.round("new_cases"))
     rate_v = nonzero(F.round("new_cases_per_million"))
+    # The distinct rounded values of one country-day: a handful of reports at
+    # most, however many times they repeat, so the sets stay tiny and are
+    # merged map-side before the shuffle on (region, country, date).
     daily = cases_r.groupBy(*KEYS, "date").agg(
-        F.sum_distinct(new_v).alias("new_sum"),
-        F.count_distinct(new_v).alias("new_n"),
-        F.sum_distinct(rate_v).alias("rate_sum"),
-        F.count_distinct(rate_v).alias("rate_n"),
+        F.collect_set(new_v).alias("new_set"),
+        F.collect_set(rate_v).alias("rate_set"),
         F.max("total_cases").alias("total_max"),
         F.max("total_cases_per_million").alias("total_rate_max"),
         F.max(nonzero(F.round("total_cases"))).alias("total_kept_max"),
         F.max(safe_ratio(F.col("total_cases"), F.col("total_cases_per_million"))).alias("population"),
         F.count(F.lit(1)).alias("rows"))
+    daily = daily.select(
+        *KEYS, "total_max", "total_rate_max", "total_kept_max", "population", "rows",
+        _array_sum("new_set").alias("new_sum"), F.size("new_set").alias("new_n"),
+        _array_sum("rate_set").alias("rate_sum"), F.size("rate_set").alias("rate_n"))
     return daily.groupBy(*KEYS).agg(
         safe_ratio(F.sum("new_sum"), F.sum("new_n")).alias("new_cases_mean"),
         safe_ratio(F.sum("rate_sum"), F.sum("rate_n")).alias("new_cases_per_million_mean"),
@@ -58,6 +63,13 @@ def country_case_stats(cases_r: DataFrame) -> DataFrame:
         F.sum("rows").alias("rows"))
 
 
+def _array_sum(name: str) -> Column:
+    """Sum of a double array; NULL when it is empty."""
+    values = F.col(name)
+    return F.when(F.size(values) > 0,
+                  F.aggregate(values, F.lit(0.0).cast("double"), lambda acc, v: acc + v))
+
+
 @dataclass(frozen=True)
 class YearPair:
     """The two economic years compared by the GDP change reports."""

@@ -88,10 +88,9 @@ def gdp_peak_correlation(panel_cases_r: DataFrame, economy_r: DataFrame, year: i
     points = gdp_points(panel_cases_r, economy_r, year, value)
     peaks = first_major_peak(points.withColumn("day", day_index(F.col("date"))), KEYS,
                              ("date", value, "gdp_per_capita"), value, "day",
-                             neighbors, percent_difference, min_percent)
-    means = points.groupBy(*KEYS).agg(F.avg("gdp_per_capita").alias("x"))
-    pairs = (peaks.select(*KEYS, F.coalesce("peak_value", "first_value").alias("y"))
-             .join(means, list(KEYS)))
+                             neighbors, percent_difference, min_percent,
+                             extra=[F.avg("gdp_per_capita").alias("x")])
+    pairs = peaks.select(*KEYS, "x", F.coalesce("peak_value", "first_value").alias("y"))
     return regions.join(grouped_correlation(pairs, ["region"], "x", "y"), "region", "left")
 
 
