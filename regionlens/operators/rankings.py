@@ -29,7 +29,14 @@ def latest_rows(cases_r: DataFrame, metric: str) -> DataFrame:
     return cases_r.join(F.broadcast(latest), "date").select("region", metric)
 
 
-def order_ranking(df: DataFrame, metric: str, descending: bool = True) -> DataFrame:
-    """Highest first (NULLs last) or lowest first (NULLs first), ties by region."""
+def order_ranking(df: DataFrame, metric: str, descending: bool = True,
+                  per_region: bool = True) -> DataFrame:
+    """Highest first (NULLs last) or lowest first (NULLs first), ties by region.
+
+    ``per_region`` results have one row per region, so their sort runs in a
+    single partition; a global sort would first sample the data to plan its
+    range partitions.  Other results get the global sort."""
     key = F.col(metric).desc_nulls_last() if descending else F.col(metric).asc_nulls_first()
+    if per_region:
+        return df.coalesce(1).sortWithinPartitions(key, "region")
     return df.orderBy(key, "region")

@@ -253,7 +253,7 @@ def pair_years(spark, tables_dir):
 
 def _ranking(spark, tables_dir, metric, op):
     ranked = rankings.rank_by_metric(Inputs(spark, tables_dir).cases_r, metric, op)
-    return rankings.order_ranking(ranked, metric)
+    return rankings.order_ranking(ranked, metric, per_region=op != "latest")
 
 
 def rank_avg(spark, tables_dir):

@@ -29,13 +29,15 @@ def staged_table(df: DataFrame, name: str, partition_by: str, bucket_by: str,
     bucketed on ``bucket_by``, yield it as read back, and drop it on exit,
     also after a failure.  An existing table of that name is replaced.
 
-    Rows are first shuffled on the partition and bucket columns so each task
-    writes few files: about one file per (partition, bucket) pair in use.
+    Rows are first rebalanced on the partition and bucket columns so each
+    task writes few files, about one per (partition, bucket) pair in use;
+    AQE splits a partition that a hot key makes too large and merges small
+    ones, so one country holding much of the data does not land in one task.
     Equality filters on ``bucket_by`` then read one bucket file per partition,
     and joins or aggregations keyed on it skip the shuffle."""
     spark = df.sparkSession
     columns = df.columns
-    (df.repartition(partition_by, bucket_by)
+    (df.hint("rebalance", partition_by, bucket_by)
        .write.mode("overwrite")
        .partitionBy(partition_by)
        .bucketBy(buckets, bucket_by)

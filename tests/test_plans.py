@@ -34,3 +34,12 @@ def test_post_scan_prunes_nested_fields(spark, sf0001):
     plan = _plan(jobs.tag_counts(spark, sf0001))
     schema = [line for line in plan.splitlines() if "posts" in line and "ReadSchema" in line][0]
     assert "indices" not in schema and "full_name" not in schema and "lang" not in schema
+
+
+@pytest.mark.parametrize("name,column,descending", [
+    ("rank_sum", "new_cases", True), ("rank_latest", "total_cases", True),
+    ("total_cases", "total_cases", False), ("gdp_change", "delta_gdp", True)])
+def test_rankings_are_ordered(spark, sf001, name, column, descending):
+    rows = getattr(jobs, name)(spark, sf001).collect()
+    values = [r[column] for r in rows if r[column] is not None]
+    assert values == sorted(values, reverse=descending)
