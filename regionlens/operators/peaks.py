@@ -26,11 +26,13 @@ def _carried(keys: Sequence[str], order: Sequence[str], x: str, value: str,
 
 
 def _summarize(df: DataFrame, keys: Sequence[str], x: str, value: str,
-               candidate: Column, extra: Sequence[Column] = ()) -> DataFrame:
+               candidate: Column, extra: Sequence[Column] = (),
+               in_series: Column | None = None) -> DataFrame:
     point = F.struct(F.col("_i").alias("i"), F.col(x).alias("x"), F.col(value).alias("y"))
+    first = point if in_series is None else F.when(in_series, point)
     summary = df.groupBy(*keys).agg(
         F.min(F.when(candidate, point)).alias("_peak"),
-        F.min(point).alias("_first"),
+        F.min(first).alias("_first"),
         *extra)
     extra_names = [c for c in summary.columns if c not in (*keys, "_peak", "_first")]
     return summary.select(
@@ -44,7 +46,8 @@ def _summarize(df: DataFrame, keys: Sequence[str], x: str, value: str,
 def first_major_peak(points: DataFrame, keys: Sequence[str], order: Sequence[str],
                      value: str, x: str, neighbors: int = 7,
                      percent_difference: float = 10.0, min_percent: float = 5.0,
-                     carry: Sequence[str] = (), extra: Sequence[Column] = ()) -> DataFrame:
+                     carry: Sequence[str] = (), extra: Sequence[Column] = (),
+                     member: str | None = None) -> DataFrame:
     """First major peak of each series.
 
     With y in series order and k = ``neighbors``: floor = min_percent% of
@@ -53,16 +56,32 @@ def first_major_peak(points: DataFrame, keys: Sequence[str], order: Sequence[str
     and y[i] - mean(y[i+1..i+k]) > percent_difference% of y[i].  Later
     points under the floor stay candidates.  NULL values must be removed
     before; ``order`` must make the order total.  ``extra`` aggregates over
-    the ``carry`` columns are computed per series in the same pass."""
+    the ``carry`` columns are computed per series in the same pass.
+
+    With ``member`` (a boolean column) only member rows form the series; the
+    other rows are placeholders that make their key appear in the output
+    (found false, NULL first point when the key has no member), so a caller
+    can list every key from the same pass."""
     if neighbors < 1:
         raise ValueError("neighbors must be at least 1")
+    order_names = list(order)
+    if member is not None:
+        # Members sort first, so their row numbers and neighbour frames are
+        # those of the series alone; placeholders carry a NULL value.
+        points = points.withColumn("_member", F.coalesce(F.col(member), F.lit(False))).withColumn(
+            "_y", F.when(F.col("_member"), F.col(value)))
+        order = [F.col("_member").desc(), *[F.col(c) for c in order]]
+        carry = [*carry, "_member", value]
+        value_col = "_y"
+    else:
+        value_col = value
     ordered = Window.partitionBy(*keys).orderBy(*order)
     whole = Window.partitionBy(*keys)
     ahead = ordered.rowsBetween(1, neighbors)
     so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    y = F.col(value)
+    y = F.col(value_col)
     step = points.select(
-        *_carried(keys, order, x, value, carry),
+        *_carried(keys, order_names, x, value_col, carry),
         F.row_number().over(ordered).alias("_i"),
         (y > F.max(y).over(whole) * F.lit(min_percent / 100.0)).alias("_above"),
         F.avg(y).over(ahead).alias("_ahead_mean"),
@@ -70,7 +89,8 @@ def first_major_peak(points: DataFrame, keys: Sequence[str], order: Sequence[str
     step = step.withColumn("_started", F.max(F.col("_above").cast("int")).over(so_far) == 1)
     candidate = (F.col("_started") & (F.col("_ahead_n") == neighbors)
                  & ((y - F.col("_ahead_mean")) > F.lit(percent_difference / 100.0) * y))
-    return _summarize(step, keys, x, value, candidate, extra)
+    return _summarize(step, keys, x, value, candidate, extra,
+                      None if member is None else F.col("_member"))
 
 
 def first_local_peak(points: DataFrame, keys: Sequence[str], order: Sequence[str],

@@ -40,14 +40,19 @@ def hashtags_by_region(post_regions_df: DataFrame, region: str | None = None,
 def hashtags_each_region(post_regions_df: DataFrame, regions: DataFrame,
                          n: int = 100) -> DataFrame:
     """The overall top ``n`` (scope 'all') plus the top ``n`` of each region
-    listed in ``regions`` (scope = region name), from one count
-    -> (scope, region, hashtag, count)."""
+    listed in ``regions`` (scope = region name) -> (scope, region, hashtag, count).
+
+    Both rankings read one shared count.  The per-group limit keeps at most
+    ``n`` rows per region before its shuffle, and the listed regions are
+    applied after the union, so the count is not split into two plans."""
     counts = tag_counts(post_regions_df, ["region"])
     overall = top_n(counts, ranking(), n).select(F.lit(ALL_SCOPE).alias("scope"), "*")
-    listed = counts.join(regions.select("region").distinct(), "region", "left_semi")
-    each = (top_n_per_group(listed, ["region"], ranking()[::2], n)
+    each = (top_n_per_group(counts, ["region"], ranking()[::2], n)
             .select(F.col("region").alias("scope"), "region", "hashtag", "count"))
-    return overall.unionByName(each)
+    listed = regions.select(F.col("region").alias("scope"), F.lit(True).alias("_listed")).distinct()
+    return (overall.unionByName(each).join(listed, "scope", "left")
+            .where((F.col("scope") == ALL_SCOPE) | F.col("_listed").isNotNull())
+            .select("scope", "region", "hashtag", "count"))
 
 
 def cooccurring_hashtags(flat_posts: DataFrame, terms: Sequence[str] = DEFAULT_TOPIC_TERMS,

@@ -9,6 +9,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from regionlens.functions.numeric import pearson
 from regionlens.functions.time import DEFAULT_EPOCH, day_index
 from regionlens.operators.peaks import first_local_peak, first_major_peak
 from regionlens.operators.stats import grouped_correlation
@@ -49,26 +50,40 @@ def days_to_first_peak(panel_cases_r: DataFrame, value: str = "new_cases", neigh
                        percent_difference: float = 10.0, min_percent: float = 5.0) -> DataFrame:
     """Per region, the mean day index of its countries' first major peaks;
     NULL when none has one -> (region, avg_days).  ``panel_cases_r`` holds the
-    case rows of the panel's countries."""
-    points = daily_points(panel_cases_r, value)
-    regions = points.select("region").distinct()
-    peaks = first_major_peak(points.where(F.col(value).isNotNull()), KEYS, ("date", value),
-                             value, "day", neighbors, percent_difference, min_percent)
-    per_region = peaks.groupBy("region").agg(
+    case rows of the panel's countries.  Countries whose values are all NULL
+    take part as placeholders, so every panel region gets a row from the one
+    pass over the case rows."""
+    points = daily_points(panel_cases_r, value).withColumn("_has", F.col(value).isNotNull())
+    peaks = first_major_peak(points, KEYS, ("date", value), value, "day",
+                             neighbors, percent_difference, min_percent, member="_has")
+    return peaks.groupBy("region").agg(
         F.avg(F.when(F.col("found"), F.col("peak_x"))).alias("avg_days"))
-    return regions.join(per_region, "region", "left")
 
 
-def gdp_points(panel_cases_r: DataFrame, economy_r: DataFrame, year: int = 2020,
-               value: str = "new_cases_per_million") -> DataFrame:
+def panel_day_values(panel_cases_r: DataFrame, value: str = "new_cases_per_million") -> DataFrame:
+    """Distinct (region, country, date, value) of the panel's case rows, NULL
+    values included, with the day's largest total cases per million.  The
+    region list, the GDP points and the per-country maxima all derive from
+    this one aggregate, so the case table is read once."""
+    return (panel_cases_r.groupBy(*KEYS, "date", value)
+            .agg(F.max("total_cases_per_million").alias("_rate_max")))
+
+
+def _gdp_points(day_values: DataFrame, economy_r: DataFrame, year: int, value: str) -> DataFrame:
     """The panel's distinct (region, country, date, value, gdp_per_capita)
     rows of ``year`` with both figures present.  The economy side is one row
     per country and year, so the join is keyed and small."""
-    cases = (panel_cases_r.where(F.col(value).isNotNull())
-             .select(*KEYS, "date", value).distinct())
     gdp = (economy_r.where((F.col("year") == year) & F.col("gdp_per_capita").isNotNull())
            .select(*KEYS, "gdp_per_capita").distinct())
-    return cases.join(gdp, list(KEYS))
+    return (day_values.where(F.col(value).isNotNull()).select(*KEYS, "date", value)
+            .join(gdp, list(KEYS)))
+
+
+def gdp_points(panel_cases_r: DataFrame, economy_r: DataFrame, year: int = 2020,
+               value: str = "new_cases_per_million") -> DataFrame:
+    """The panel's distinct (region, country, date, value, gdp_per_capita)
+    rows of ``year`` with both figures present."""
+    return _gdp_points(panel_day_values(panel_cases_r, value), economy_r, year, value)
 
 
 def country_mean_gdp(panel_cases_r: DataFrame, economy_r: DataFrame, year: int = 2020) -> DataFrame:
@@ -83,30 +98,46 @@ def gdp_peak_correlation(panel_cases_r: DataFrame, economy_r: DataFrame, year: i
                          percent_difference: float = 10.0, min_percent: float = 5.0) -> DataFrame:
     """Per region, Pearson r across countries of mean GDP per capita and the
     first-major-peak height of ``value`` (the first value when there is no
-    peak) -> (region, correlation); every panel region has a row."""
-    regions = panel_cases_r.select("region").distinct()
-    points = gdp_points(panel_cases_r, economy_r, year, value)
-    peaks = first_major_peak(points.withColumn("day", day_index(F.col("date"))), KEYS,
-                             ("date", value, "gdp_per_capita"), value, "day",
+    peak) -> (region, correlation); every panel region has a row.
+
+    One pass over the case rows: distinct daily values left-joined to the
+    country's distinct GDP values of ``year``; rows lacking either figure are
+    placeholders that keep their country and region in the output."""
+    gdp = (economy_r.where((F.col("year") == year) & F.col("gdp_per_capita").isNotNull())
+           .select(*KEYS, "gdp_per_capita").distinct())
+    points = (panel_day_values(panel_cases_r, value).drop("_rate_max")
+              .join(gdp, list(KEYS), "left")
+              .withColumn("day", day_index(F.col("date")))
+              .withColumn("_point", F.col(value).isNotNull() & F.col("gdp_per_capita").isNotNull()))
+    peaks = first_major_peak(points, KEYS, ("date", value, "gdp_per_capita"), value, "day",
                              neighbors, percent_difference, min_percent,
-                             extra=[F.avg("gdp_per_capita").alias("x")])
-    pairs = peaks.select(*KEYS, "x", F.coalesce("peak_value", "first_value").alias("y"))
-    return regions.join(grouped_correlation(pairs, ["region"], "x", "y"), "region", "left")
+                             carry=["gdp_per_capita", "_point"],
+                             extra=[F.avg(F.when(F.col("_point"), F.col("gdp_per_capita"))).alias("x")],
+                             member="_point")
+    pairs = peaks.select("region", "x", F.coalesce("peak_value", "first_value").alias("y"))
+    return grouped_correlation(pairs, ["region"], "x", "y")
 
 
 def gdp_rate_correlation(panel_cases_r: DataFrame, economy_r: DataFrame, year: int = 2020) -> DataFrame:
     """Per region, Pearson r across countries of mean GDP per capita and the
-    highest total cases per million -> (region, correlation, countries)."""
-    regions = panel_cases_r.select("region").distinct()
-    highest = (panel_cases_r.groupBy(*KEYS)
-               .agg(F.max("total_cases_per_million").alias("y"))
-               .where(F.col("y").isNotNull()))
-    pairs = (country_mean_gdp(panel_cases_r, economy_r, year)
-             .withColumnRenamed("gdp_per_capita", "x").join(highest, list(KEYS)))
-    corr = grouped_correlation(pairs, ["region"], "x", "y", count="countries")
-    return (regions.join(corr, "region", "left")
-            .select("region", "correlation",
-                    F.coalesce(F.col("countries"), F.lit(0)).alias("countries")))
+    highest total cases per million -> (region, correlation, countries).
+
+    One chain over one read of the case rows: distinct daily values, a left
+    join to the country's distinct GDP values of ``year`` (small), then
+    country and region aggregates.  Countries without GDP points or without
+    a highest rate give a NULL x or y and drop out of the statistic, while
+    their region keeps its row."""
+    gdp = (economy_r.where((F.col("year") == year) & F.col("gdp_per_capita").isNotNull())
+           .select(*KEYS, "gdp_per_capita").distinct())
+    rate = "new_cases_per_million"
+    points = panel_day_values(panel_cases_r, rate).join(gdp, list(KEYS), "left")
+    per_country = points.groupBy("region", "country").agg(
+        F.avg(F.when(F.col(rate).isNotNull(), F.col("gdp_per_capita"))).alias("x"),
+        F.max("_rate_max").alias("y"))
+    paired = F.col("x").isNotNull() & F.col("y").isNotNull()
+    return per_country.groupBy("region").agg(
+        pearson(F.col("y"), F.col("x")).alias("correlation"),
+        F.count(F.when(paired, 1)).alias("countries"))
 
 
 def share_rising(cases_r: DataFrame, value: str = "new_cases", window: int = 7) -> DataFrame:
