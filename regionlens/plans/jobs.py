@@ -30,6 +30,17 @@ class Inputs:
         self.spark = spark
         self.tables = TableSet(spark, tables_dir)
 
+    @classmethod
+    def from_typed(cls, spark: SparkSession, tables_dir: str, cases_path: str,
+                   economy_path: str) -> "Inputs":
+        """Inputs whose cases and economy come from typed tables written once
+        by ``ingest_daily_cases`` and ``ingest_gdp_years``, so reports scan
+        compact typed columns instead of parsing raw text every time."""
+        inputs = cls(spark, tables_dir)
+        inputs.__dict__["cases"] = spark.read.parquet(cases_path)
+        inputs.__dict__["economy"] = spark.read.parquet(economy_path)
+        return inputs
+
     @cached_property
     def dimension(self) -> DataFrame:
         return prepare.region_dimension(self.tables.region_dict())

@@ -71,3 +71,17 @@ def test_delimited_readers_pick_columns_by_header(spark):
     with open(econ, "w") as f:
         f.write("year,name,gdp_currentprices,gdp_percap_currentprices\n2020,Aland,80,NULL\n")
     assert tuple(read_gdp_years(spark, econ, fmt="csv").collect()[0]) == ("Aland", "2020", "80", "NULL")
+
+
+def test_reports_from_typed_tables_equal_reports_from_raw(spark, sf0001):
+    from regionlens.operators import rollups
+    from regionlens.settings import new_work_dir
+    from regionlens.sources.sinks import write_table
+    raw = jobs.Inputs(spark, sf0001)
+    cases_path, economy_path = new_work_dir(spark, "typed-cases"), new_work_dir(spark, "typed-econ")
+    write_table(raw.cases, cases_path)
+    write_table(raw.economy, economy_path)
+    typed = jobs.Inputs.from_typed(spark, sf0001, cases_path, economy_path)
+    a = rollups.scorecard(typed.panel_measures())
+    b = rollups.scorecard(raw.panel_measures())
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
