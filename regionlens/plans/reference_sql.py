@@ -219,44 +219,68 @@ _LATEST_RATE = """
         SELECT DISTINCT least(country, neighbor) AS a, greatest(country, neighbor) AS b
         FROM country_borders WHERE country <> neighbor)"""
 
-_STATEMENTS = {
-    "ingest_daily_cases": """
+INGEST_DAILY_CASES_SQL = _PREPARED + """
     SELECT country, date, total_cases, total_cases_per_million, new_cases, new_cases_per_million
-    FROM cases""",
-    "ingest_gdp_years": "SELECT country, year, current_prices_gdp, gdp_per_capita FROM economy",
-    "region_dimension": "SELECT region, country FROM dim",
-    "cases_with_region": "SELECT * FROM cases_r",
-    "economy_with_region": "SELECT * FROM economy_r",
-    "case_economy_panel": "SELECT * FROM panel",
-    "stage_panel_table": "SELECT * FROM panel",
-    "region_population": "SELECT region, population FROM population WHERE population IS NOT NULL",
-    "panel_with_population": """
+    FROM cases"""
+
+INGEST_GDP_YEARS_SQL = _PREPARED + "SELECT country, year, current_prices_gdp, gdp_per_capita FROM economy"
+
+REGION_DIMENSION_SQL = _PREPARED + "SELECT region, country FROM dim"
+
+CASES_WITH_REGION_SQL = _PREPARED + "SELECT * FROM cases_r"
+
+ECONOMY_WITH_REGION_SQL = _PREPARED + "SELECT * FROM economy_r"
+
+CASE_ECONOMY_PANEL_SQL = _PREPARED + "SELECT * FROM panel"
+
+STAGE_PANEL_TABLE_SQL = _PREPARED + "SELECT * FROM panel"
+
+REGION_POPULATION_SQL = _PREPARED + "SELECT region, population FROM population WHERE population IS NOT NULL"
+
+PANEL_WITH_POPULATION_SQL = _PREPARED + """
     SELECT panel.*, p.population FROM panel JOIN population p ON panel.region = p.region
-    WHERE p.population IS NOT NULL""",
-    "avg_new_cases": _mean_rollup("panel", "new_cases", "new_cases"),
-    "avg_new_case_rates_summed": _mean_rollup("panel", "new_cases_per_million",
-                                              "new_cases_per_million"),
-    "avg_new_cases_per_million": _per_population(
-        _mean_rollup("panel", "new_cases", "new_cases"), "new_cases", "population"),
-    "total_cases": _max_rollup("panel", "total_cases"),
-    "total_case_rates_summed": _max_rollup("panel", "total_cases_per_million"),
-    "total_cases_per_million": _kept_max_rollup("panel", "population"),
-    "gdp_change": _panel_change("current_prices_gdp"),
-    "gdp_per_capita_change": _panel_change("gdp_per_capita"),
-    "rank_avg": """
-    SELECT region, avg(new_cases_per_million) AS new_cases_per_million FROM cases_r GROUP BY region""",
-    "rank_latest": """
-    SELECT region, total_cases FROM cases_r WHERE date = (SELECT max(date) FROM cases_r)""",
-    "rank_max": """
+    WHERE p.population IS NOT NULL"""
+
+AVG_NEW_CASES_SQL = _PREPARED + _mean_rollup("panel", "new_cases", "new_cases")
+
+AVG_NEW_CASE_RATES_SUMMED_SQL = _PREPARED + _mean_rollup("panel", "new_cases_per_million",
+                                              "new_cases_per_million")
+
+AVG_NEW_CASES_PER_MILLION_SQL = _PREPARED + _per_population(
+        _mean_rollup("panel", "new_cases", "new_cases"), "new_cases", "population")
+
+TOTAL_CASES_SQL = _PREPARED + _max_rollup("panel", "total_cases")
+
+TOTAL_CASE_RATES_SUMMED_SQL = _PREPARED + _max_rollup("panel", "total_cases_per_million")
+
+TOTAL_CASES_PER_MILLION_SQL = _PREPARED + _kept_max_rollup("panel", "population")
+
+GDP_CHANGE_SQL = _PREPARED + _panel_change("current_prices_gdp")
+
+GDP_PER_CAPITA_CHANGE_SQL = _PREPARED + _panel_change("gdp_per_capita")
+
+RANK_AVG_SQL = _PREPARED + """
+    SELECT region, avg(new_cases_per_million) AS new_cases_per_million FROM cases_r GROUP BY region"""
+
+RANK_LATEST_SQL = _PREPARED + """
+    SELECT region, total_cases FROM cases_r WHERE date = (SELECT max(date) FROM cases_r)"""
+
+RANK_MAX_SQL = _PREPARED + """
     SELECT region, max(total_cases_per_million) AS total_cases_per_million
-    FROM cases_r GROUP BY region""",
-    "rank_sum": "SELECT region, sum(new_cases) AS new_cases FROM cases_r GROUP BY region",
-    "rollup_avg": _mean_rollup("cases_r", "new_cases", "new_cases"),
-    "rollup_max": _max_rollup("cases_r", "total_cases"),
-    "rollup_avg_per_million": _per_population(
-        _mean_rollup("cases_r", "new_cases", "new_cases"), "new_cases", "case_population"),
-    "rollup_max_per_million": _kept_max_rollup("cases_r", "case_population"),
-    "period_change": """
+    FROM cases_r GROUP BY region"""
+
+RANK_SUM_SQL = _PREPARED + "SELECT region, sum(new_cases) AS new_cases FROM cases_r GROUP BY region"
+
+ROLLUP_AVG_SQL = _PREPARED + _mean_rollup("cases_r", "new_cases", "new_cases")
+
+ROLLUP_MAX_SQL = _PREPARED + _max_rollup("cases_r", "total_cases")
+
+ROLLUP_AVG_PER_MILLION_SQL = _PREPARED + _per_population(
+        _mean_rollup("cases_r", "new_cases", "new_cases"), "new_cases", "case_population")
+
+ROLLUP_MAX_PER_MILLION_SQL = _PREPARED + _kept_max_rollup("cases_r", "case_population")
+
+PERIOD_CHANGE_SQL = _PREPARED + """
     SELECT region, (s_later - s_base) / nullif(s_base, 0) * 100 AS change_pct FROM (
         SELECT region,
                sum(CASE WHEN year = 2019 THEN current_prices_gdp END) AS s_base,
@@ -264,8 +288,9 @@ _STATEMENTS = {
                sum(CASE WHEN year = 2020 THEN current_prices_gdp END) AS s_later,
                count(CASE WHEN year = 2020 THEN current_prices_gdp END) AS n_later
         FROM economy_r GROUP BY region)
-    WHERE n_base > 0 AND n_later > 0""",
-    "pair_years": """
+    WHERE n_base > 0 AND n_later > 0"""
+
+PAIR_YEARS_SQL = _PREPARED + """
     SELECT region, gdp_2019, gdp_2020 FROM (
         SELECT region,
                sum(CASE WHEN year = 2019 THEN gdp_per_capita END) AS gdp_2019,
@@ -273,44 +298,52 @@ _STATEMENTS = {
                sum(CASE WHEN year = 2020 THEN gdp_per_capita END) AS gdp_2020,
                count(CASE WHEN year = 2020 THEN gdp_per_capita END) AS n_later
         FROM economy_r GROUP BY region)
-    WHERE n_base > 0 AND n_later > 0""",
-    "daily_normalized": """
+    WHERE n_base > 0 AND n_later > 0"""
+
+DAILY_NORMALIZED_SQL = _PREPARED + """
     SELECT c.region, c.date,
            round(sum(c.new_cases / nullif(p.population / 1.0, 0)), 2) AS new_cases_per_million
     FROM cases_r c JOIN population p ON c.region = p.region
     WHERE p.population IS NOT NULL
-    GROUP BY c.region, c.date""",
-    "daily_scaled": """
+    GROUP BY c.region, c.date"""
+
+DAILY_SCALED_SQL = _PREPARED + """
     SELECT region, date,
            CAST(round(CAST(sum(new_cases) AS DECIMAL(38, 6)) * CAST(0.001 AS DECIMAL(4, 3)), 2)
                 AS DOUBLE) AS new_cases_thousands
-    FROM cases_r GROUP BY region, date""",
-    "region_series": """
+    FROM cases_r GROUP BY region, date"""
+
+REGION_SERIES_SQL = _PREPARED + """
     SELECT region, date, CAST(date - DATE '2020-01-01' AS INTEGER) AS day,
            sum(new_cases) AS new_cases
-    FROM cases_r WHERE date < DATE '2020-11-20' GROUP BY region, date""",
-    "region_series_per_million": """
+    FROM cases_r WHERE date < DATE '2020-11-20' GROUP BY region, date"""
+
+REGION_SERIES_PER_MILLION_SQL = _PREPARED + """
     SELECT s.region, s.date, s.day, s.new_cases / nullif(p.population, 0) AS new_cases_per_million
     FROM (SELECT region, date, CAST(date - DATE '2020-01-01' AS INTEGER) AS day,
                  sum(new_cases) AS new_cases
           FROM cases_r WHERE date < DATE '2020-11-20' GROUP BY region, date) s
     JOIN population p ON s.region = p.region
-    WHERE p.population IS NOT NULL""",
-    "first_major_peak": _major_peaks(_peak_points(
+    WHERE p.population IS NOT NULL"""
+
+FIRST_MAJOR_PEAK_SQL = _PREPARED + _major_peaks(_peak_points(
         "(SELECT DISTINCT region, country, date, new_cases, new_cases AS y FROM cases_r "
-        "WHERE new_cases IS NOT NULL)", "new_cases")),
-    "first_local_peak": _local_peaks(_peak_points(
+        "WHERE new_cases IS NOT NULL)", "new_cases"))
+
+FIRST_LOCAL_PEAK_SQL = _PREPARED + _local_peaks(_peak_points(
         "(SELECT DISTINCT region, country, date, new_cases, new_cases AS y FROM cases_r "
-        "WHERE new_cases IS NOT NULL)", "new_cases")),
-    "days_to_first_peak": f"""
+        "WHERE new_cases IS NOT NULL)", "new_cases"))
+
+DAYS_TO_FIRST_PEAK_SQL = _PREPARED + f"""
     SELECT r.region, k.avg_days FROM (SELECT DISTINCT region FROM panel) r
     LEFT JOIN (
         SELECT region, avg(peak_day) FILTER (WHERE found) AS avg_days
         FROM ({_major_peaks(_peak_points(
             "(SELECT DISTINCT region, country, date, new_cases, new_cases AS y FROM panel "
             "WHERE new_cases IS NOT NULL)", "new_cases"))})
-        GROUP BY region) k ON r.region = k.region""",
-    "gdp_peak_correlation": f"""
+        GROUP BY region) k ON r.region = k.region"""
+
+GDP_PEAK_CORRELATION_SQL = _PREPARED + f"""
     SELECT r.region, c.correlation FROM (SELECT DISTINCT region FROM panel) r
     LEFT JOIN (
         SELECT region, {_CORR} AS correlation FROM (
@@ -326,14 +359,16 @@ _STATEMENTS = {
                         AND gdp_per_capita IS NOT NULL)
                   GROUP BY region, country) g
               ON p.region = g.region AND p.country = g.country)
-        GROUP BY region) c ON r.region = c.region""",
-    "country_mean_gdp": """
+        GROUP BY region) c ON r.region = c.region"""
+
+COUNTRY_MEAN_GDP_SQL = _PREPARED + """
     SELECT region, country, avg(gdp_per_capita) AS gdp_per_capita FROM (
         SELECT DISTINCT region, country, date, new_cases_per_million, gdp_per_capita
         FROM panel WHERE year = 2020 AND new_cases_per_million IS NOT NULL
           AND gdp_per_capita IS NOT NULL)
-    GROUP BY region, country""",
-    "grouped_correlation": f"""
+    GROUP BY region, country"""
+
+GROUPED_CORRELATION_SQL = _PREPARED + f"""
     SELECT r.region, c.correlation, coalesce(c.countries, 0) AS countries
     FROM (SELECT DISTINCT region FROM panel) r
     LEFT JOIN (
@@ -348,13 +383,18 @@ _STATEMENTS = {
                   GROUP BY region, country) m
               ON g.region = m.region AND g.country = m.country
             WHERE m.y IS NOT NULL)
-        GROUP BY region) c ON r.region = c.region""",
-    "distinct_observations": "SELECT DISTINCT region, country, date, new_cases FROM panel",
-    "list_regions": "SELECT DISTINCT name AS region FROM region_dict",
-    "region_countries": "SELECT DISTINCT region, country FROM panel",
-    "country_series": """
-    SELECT DISTINCT date, new_cases FROM panel WHERE country = 'Port d''Ambre'""",
-    "unknown_countries": """
+        GROUP BY region) c ON r.region = c.region"""
+
+DISTINCT_OBSERVATIONS_SQL = _PREPARED + "SELECT DISTINCT region, country, date, new_cases FROM panel"
+
+LIST_REGIONS_SQL = _PREPARED + "SELECT DISTINCT name AS region FROM region_dict"
+
+REGION_COUNTRIES_SQL = _PREPARED + "SELECT DISTINCT region, country FROM panel"
+
+COUNTRY_SERIES_SQL = _PREPARED + """
+    SELECT DISTINCT date, new_cases FROM panel WHERE country = 'Port d''Ambre'"""
+
+UNKNOWN_COUNTRIES_SQL = _PREPARED + """
     SELECT 'daily_cases' AS source, country, count(*) AS rows FROM daily_cases
     WHERE country NOT IN (SELECT country FROM dim) GROUP BY country
     UNION ALL
@@ -364,24 +404,31 @@ _STATEMENTS = {
     SELECT 'posts', place.country, count(*) FROM posts
     WHERE place IS NOT NULL AND place.country IS NOT NULL
       AND place.country NOT IN (SELECT country FROM dim)
-    GROUP BY place.country""",
-    "regional_scorecard": "",
-    "ingest_posts": "SELECT id, created_at, country, tags, located FROM posts_flat",
-    "post_regions": "SELECT id, created_at, country, region, tags FROM post_regions",
-    "tag_counts": """
+    GROUP BY place.country"""
+
+INGEST_POSTS_SQL = _PREPARED + "SELECT id, created_at, country, tags, located FROM posts_flat"
+
+POST_REGIONS_SQL = _PREPARED + "SELECT id, created_at, country, region, tags FROM post_regions"
+
+TAG_COUNTS_SQL = _PREPARED + """
     SELECT hashtag, count(*) AS count FROM (SELECT unnest(tags) AS hashtag FROM posts_flat)
-    GROUP BY hashtag""",
-    "tag_counts_by_region": """
+    GROUP BY hashtag"""
+
+TAG_COUNTS_BY_REGION_SQL = _PREPARED + """
     SELECT region, hashtag, count(*) AS count FROM (
         SELECT region, unnest(tags) AS hashtag FROM post_regions)
-    GROUP BY region, hashtag""",
-    "multi_tag_posts": "SELECT id, len(tags) AS n_tags FROM posts_flat WHERE len(tags) >= 2",
-    "posts_with_topic": "SELECT id, created_at, n_topic AS topic_tags FROM topic_flags WHERE n_topic > 0",
-    "hashtags_by_region": """
+    GROUP BY region, hashtag"""
+
+MULTI_TAG_POSTS_SQL = _PREPARED + "SELECT id, len(tags) AS n_tags FROM posts_flat WHERE len(tags) >= 2"
+
+POSTS_WITH_TOPIC_SQL = _PREPARED + "SELECT id, created_at, n_topic AS topic_tags FROM topic_flags WHERE n_topic > 0"
+
+HASHTAGS_BY_REGION_SQL = _PREPARED + """
     SELECT region, hashtag, count(*) AS count FROM (
         SELECT region, unnest(tags) AS hashtag FROM post_regions)
-    GROUP BY region, hashtag ORDER BY count DESC, region, hashtag LIMIT 100""",
-    "hashtags_each_region": """
+    GROUP BY region, hashtag ORDER BY count DESC, region, hashtag LIMIT 100"""
+
+HASHTAGS_EACH_REGION_SQL = _PREPARED + """
     , counts AS (
         SELECT region, hashtag, count(*) AS count FROM (
             SELECT region, unnest(tags) AS hashtag FROM post_regions)
@@ -391,46 +438,54 @@ _STATEMENTS = {
     UNION ALL
     SELECT region AS scope, region, hashtag, count FROM counts
     WHERE region IN (SELECT name FROM region_dict)
-    QUALIFY row_number() OVER (PARTITION BY region ORDER BY count DESC, hashtag) <= 100""",
-    "cooccurring_hashtags": f"""
+    QUALIFY row_number() OVER (PARTITION BY region ORDER BY count DESC, hashtag) <= 100"""
+
+COOCCURRING_HASHTAGS_SQL = _PREPARED + f"""
     SELECT hashtag, count(*) AS count FROM (
         SELECT unnest(list_filter(tags, lambda t: NOT {_TOPIC})) AS hashtag
         FROM topic_flags WHERE len(tags) >= 2 AND n_topic > 0)
-    GROUP BY hashtag ORDER BY count DESC, hashtag LIMIT 100""",
-    "daily_topic_posts": """
+    GROUP BY hashtag ORDER BY count DESC, hashtag LIMIT 100"""
+
+DAILY_TOPIC_POSTS_SQL = _PREPARED + """
     SELECT day, count(DISTINCT id) AS posts, count(DISTINCT id) FILTER (WHERE n_topic > 0) AS topic_posts,
            100.0 * count(DISTINCT id) FILTER (WHERE n_topic > 0) / count(DISTINCT id) AS share_pct
-    FROM topic_flags GROUP BY day""",
-    "topic_share_by_region": f"""
+    FROM topic_flags GROUP BY day"""
+
+TOPIC_SHARE_BY_REGION_SQL = _PREPARED + f"""
     SELECT region, count(DISTINCT id) AS posts,
            count(DISTINCT id) FILTER (WHERE len(list_filter(tags, lambda t: {_TOPIC})) > 0) AS topic_posts,
            100.0 * count(DISTINCT id) FILTER (WHERE len(list_filter(tags, lambda t: {_TOPIC})) > 0)
                / count(DISTINCT id) AS share_pct
-    FROM post_regions GROUP BY region""",
-    "weekly_tag_trend_by_region": """
+    FROM post_regions GROUP BY region"""
+
+WEEKLY_TAG_TREND_BY_REGION_SQL = _PREPARED + """
     SELECT region, CAST(date_trunc('week', day) AS DATE) AS week, hashtag, count(*) AS count FROM (
         SELECT region, day, unnest(tags) AS hashtag FROM post_regions)
-    GROUP BY region, week, hashtag""",
-    "discussion_trend": """
+    GROUP BY region, week, hashtag"""
+
+DISCUSSION_TREND_SQL = _PREPARED + """
     SELECT CASE WHEN count(*) >= 2 THEN regr_slope(y, x) END AS slope,
            CASE WHEN count(*) >= 2 AND regr_slope(y, x) > 0 THEN 'rising'
                 WHEN count(*) >= 2 AND regr_slope(y, x) < 0 THEN 'falling'
                 ELSE 'flat' END AS trend,
            count(*) AS days
     FROM (SELECT CAST(day - DATE '2020-01-01' AS DOUBLE) AS x, CAST(count(DISTINCT id) AS DOUBLE) AS y
-          FROM topic_flags WHERE n_topic > 0 GROUP BY day)""",
-    "peak_discussion_days": """
+          FROM topic_flags WHERE n_topic > 0 GROUP BY day)"""
+
+PEAK_DISCUSSION_DAYS_SQL = _PREPARED + """
     SELECT day, count(DISTINCT id) AS topic_posts FROM topic_flags WHERE n_topic > 0
-    GROUP BY day ORDER BY topic_posts DESC, day LIMIT 10""",
-    "cohort_discussion_correlation": f"""
+    GROUP BY day ORDER BY topic_posts DESC, day LIMIT 10"""
+
+COHORT_DISCUSSION_CORRELATION_SQL = _PREPARED + f"""
     SELECT {_CORR.replace('(y, x)', '(t, c)')} AS correlation, count(*) AS weeks FROM (
         SELECT a.c, CAST(p.t AS DOUBLE) AS t FROM (
             SELECT date AS week, sum(new_cases) AS c FROM age_cases
             WHERE age BETWEEN 5 AND 30 GROUP BY date) a
         JOIN (SELECT CAST(date_trunc('week', day) AS DATE) AS week, count(DISTINCT id) AS t
               FROM topic_flags WHERE n_topic > 0 GROUP BY week) p ON a.week = p.week
-        WHERE a.c IS NOT NULL)""",
-    "share_rising": """
+        WHERE a.c IS NOT NULL)"""
+
+SHARE_RISING_SQL = _PREPARED + """
     SELECT count(*) AS countries, count(*) FILTER (WHERE last7 > prev7) AS rising,
            100.0 * count(*) FILTER (WHERE last7 > prev7) / nullif(count(*), 0) AS share_pct
     FROM (
@@ -441,8 +496,9 @@ _STATEMENTS = {
               FROM (SELECT DISTINCT region, country, date, new_cases FROM cases_r
                     WHERE new_cases IS NOT NULL))
         GROUP BY region, country)
-    WHERE n >= 14""",
-    "case_discussion_daily": f"""
+    WHERE n >= 14"""
+
+CASE_DISCUSSION_DAILY_SQL = _PREPARED + f"""
     SELECT coalesce(c.region, p.region) AS region, coalesce(c.date, p.date) AS date,
            c.new_cases, coalesce(p.topic_posts, 0) AS topic_posts
     FROM (SELECT region, date, sum(new_cases) AS new_cases FROM cases_r GROUP BY region, date) c
@@ -451,29 +507,32 @@ _STATEMENTS = {
                count(DISTINCT id) FILTER (WHERE len(list_filter(tags, lambda t: {_TOPIC})) > 0)
                    AS topic_posts
         FROM post_regions GROUP BY region, day) p
-      ON c.region = p.region AND c.date = p.date""",
-    "border_rate_gaps": f"""
+      ON c.region = p.region AND c.date = p.date"""
+
+BORDER_RATE_GAPS_SQL = _PREPARED + f"""
     , {_LATEST_RATE.strip()}
     SELECT a AS country_a, b AS country_b, abs(la.rate - lb.rate) AS gap
     FROM pairs JOIN latest la ON la.country = a JOIN latest lb ON lb.country = b
-    ORDER BY gap DESC, country_a, country_b LIMIT 5""",
-    "landlocked_rate_gaps": f"""
+    ORDER BY gap DESC, country_a, country_b LIMIT 5"""
+
+LANDLOCKED_RATE_GAPS_SQL = _PREPARED + f"""
     , {_LATEST_RATE.strip()},
     edges AS (SELECT a AS country, b AS neighbor FROM pairs UNION SELECT b, a FROM pairs)
     SELECT e.country, max(abs(lo.rate - ln.rate)) AS max_gap
     FROM edges e JOIN latest lo ON lo.country = e.country JOIN latest ln ON ln.country = e.neighbor
     WHERE e.country IN (SELECT country FROM landlocked)
-    GROUP BY e.country ORDER BY max_gap DESC, e.country LIMIT 5""",
-    "live_region_totals": """
+    GROUP BY e.country ORDER BY max_gap DESC, e.country LIMIT 5"""
+
+LIVE_REGION_TOTALS_SQL = _PREPARED + """
     SELECT region, sum(latest) AS total_cases FROM (
         SELECT region, country, arg_max(total_cases, (date, total_cases)) AS latest
         FROM cases_r WHERE total_cases IS NOT NULL GROUP BY region, country)
-    GROUP BY region""",
-    "live_hashtag_counts": """
+    GROUP BY region"""
+
+LIVE_HASHTAG_COUNTS_SQL = _PREPARED + """
     SELECT region, hashtag, count(*) AS count FROM (
         SELECT region, unnest(tags) AS hashtag FROM post_regions)
-    GROUP BY region, hashtag""",
-}
+    GROUP BY region, hashtag"""
 
 _SCORECARD = ("avg_new_cases", "avg_new_case_rates_summed", "avg_new_cases_per_million",
               "total_cases", "total_case_rates_summed", "total_cases_per_million",
@@ -483,17 +542,19 @@ _SCORECARD = ("avg_new_cases", "avg_new_case_rates_summed", "avg_new_cases_per_m
 def _scorecard() -> str:
     parts = []
     for name in _SCORECARD:
-        parts.append(f"SELECT '{name}' AS report, s.* FROM ({_STATEMENTS[name]}) s(region, value)")
-    return "\nUNION ALL\n".join(parts)
+        body = globals()[f"{name.upper()}_SQL"][len(_PREPARED):]
+        parts.append(f"SELECT '{name}' AS report, s.* FROM ({body}) s(region, value)")
+    return _PREPARED + "\nUNION ALL\n".join(parts)
 
 
-_STATEMENTS["regional_scorecard"] = _scorecard()
+REGIONAL_SCORECARD_SQL = _scorecard()
 
 
 def reference_sql(name: str) -> str:
-    """The complete DuckDB statement for job ``name``."""
-    return _PREPARED + _STATEMENTS[name]
+    """The DuckDB statement for job ``name``."""
+    return globals()[f"{name.upper()}_SQL"]
 
 
 def reference_names() -> list[str]:
-    return list(_STATEMENTS)
+    """Names of the jobs that have a statement here."""
+    return [key[:-4].lower() for key in globals() if key.endswith("_SQL") and key.isupper()]
