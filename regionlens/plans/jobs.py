@@ -450,9 +450,9 @@ def live_region_totals(spark, tables_dir):
     from regionlens.streaming.live_totals import read_region_totals, start_live_region_totals
     inputs = Inputs(spark, tables_dir)
     work = new_work_dir(spark, "live-region-totals")
-    query = start_live_region_totals(spark, inputs.tables.folder, inputs.dimension,
-                                     f"{work}/totals", f"{work}/checkpoint",
-                                     file_glob=inputs.tables.file_name("daily_cases"))
+    source, file_glob = inputs.tables.stream_source("daily_cases")
+    query = start_live_region_totals(spark, source, inputs.dimension,
+                                     f"{work}/totals", f"{work}/checkpoint", file_glob=file_glob)
     query.awaitTermination()
     return read_region_totals(spark, f"{work}/totals")
 
@@ -462,8 +462,8 @@ def live_hashtag_counts(spark, tables_dir):
     from regionlens.streaming.live_hashtags import read_hashtag_counts, start_live_hashtag_counts
     inputs = Inputs(spark, tables_dir)
     work = new_work_dir(spark, "live-hashtag-counts")
-    query = start_live_hashtag_counts(spark, inputs.tables.folder, inputs.dimension,
-                                      f"{work}/counts", f"{work}/checkpoint",
-                                      file_glob=inputs.tables.file_name("posts"))
+    source, file_glob = inputs.tables.stream_source("posts")
+    query = start_live_hashtag_counts(spark, source, inputs.dimension,
+                                      f"{work}/counts", f"{work}/checkpoint", file_glob=file_glob)
     query.awaitTermination()
     return read_hashtag_counts(spark, f"{work}/counts")

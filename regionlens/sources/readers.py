@@ -84,6 +84,18 @@ class TableSet:
     def path(self, name: str) -> str:
         return f"{self.folder}/{self.file_name(name)}"
 
+    def stream_source(self, name: str) -> tuple[str, str | None]:
+        """(folder, file-name filter) for streaming a table: a table stored as
+        a folder of part files streams that folder; a single file streams its
+        parent folder filtered to that file's name."""
+        path = self.path(name)
+        jvm = self.spark.sparkContext._jvm
+        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if fs.getFileStatus(hadoop_path).isDirectory():
+            return path, None
+        return self.folder, self.file_name(name)
+
     def raw_cases(self) -> DataFrame:
         return read_case_reports(self.spark, self.path("daily_cases"), self.fmt)
 

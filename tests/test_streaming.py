@@ -65,3 +65,14 @@ def test_live_hashtag_counts_restart_matches_batch(spark, sf001):
     batch = tag_counts(post_regions(flatten_posts(spark.read.parquet(os.path.join(sf001, "posts.parquet"))),
                                     dimension), ["region"])
     assert same_rows(read_hashtag_counts(spark, out).collect(), batch.collect()) is None
+
+
+def test_stream_jobs_read_tables_stored_as_folders(spark, sf0001):
+    folder = tempfile.mkdtemp(prefix="folder-tables-")
+    for name in ("daily_cases", "region_dict", "posts"):
+        spark.read.parquet(os.path.join(sf0001, f"{name}.parquet")).repartition(3) \
+            .write.parquet(os.path.join(folder, f"{name}.parquet"))
+    assert same_rows(jobs.live_region_totals(spark, folder).collect(),
+                     jobs.live_region_totals(spark, sf0001).collect()) is None
+    assert same_rows(jobs.live_hashtag_counts(spark, folder).collect(),
+                     jobs.live_hashtag_counts(spark, sf0001).collect()) is None
