@@ -47,7 +47,8 @@ def hashtags_each_region(post_regions_df: DataFrame, regions: DataFrame,
     applied after the union, so the count is not split into two plans."""
     counts = tag_counts(post_regions_df, ["region"])
     overall = top_n(counts, ranking(), n).select(F.lit(ALL_SCOPE).alias("scope"), "*")
-    each = (top_n_per_group(counts, ["region"], ranking()[::2], n)
+    within_region = (F.col("count").desc(), F.col("hashtag").asc())
+    each = (top_n_per_group(counts, ["region"], within_region, n)
             .select(F.col("region").alias("scope"), "region", "hashtag", "count"))
     listed = regions.select(F.col("region").alias("scope"), F.lit(True).alias("_listed")).distinct()
     return (overall.unionByName(each).join(listed, "scope", "left")

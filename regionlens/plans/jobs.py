@@ -6,6 +6,7 @@ named by ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -140,11 +141,13 @@ def case_economy_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
     return inputs.panel.orderBy("region", "gdp_per_capita")
 
 
-def stage_panel_table(spark: SparkSession, tables_dir: str, name: str = "panel_stage") -> DataFrame:
+def stage_panel_table(spark: SparkSession, tables_dir: str, name: str | None = None) -> DataFrame:
     """Stage the panel as a table partitioned by region and bucketed by
     country, read it back, and drop it; returns the rows read back, saved to
-    the checkpoint folder before the drop."""
+    the checkpoint folder before the drop.  Without ``name`` each run stages
+    under a table name of its own; a given name replaces that table."""
     ensure_checkpoint_dir(spark)
+    name = name or f"panel_stage_{uuid.uuid4().hex}"
     with catalog.staged_table(Inputs(spark, tables_dir).panel, name, "region", "country") as table:
         return table.checkpoint(eager=True)
 

@@ -1,6 +1,5 @@
 """Approximate jobs stay within their stated bounds of the exact answers."""
 
-import math
 
 from regionlens.plans import jobs
 from tests.compare import duck
