@@ -386,6 +386,13 @@ def hashtags_each_region(spark, tables_dir, out_dir=None):
         ranked, out_dir or new_work_dir(spark, "hashtags-each-region"))
 
 
+def hashtags_by_builtin_region(spark, tables_dir):
+    """Top 100 (region, hashtag) counts of located posts placed with the
+    built-in dictionary instead of the data set's dictionary file."""
+    located = hashtags.post_regions(Inputs(spark, tables_dir).flat_posts, builtin_dimension(spark))
+    return hashtag_reports.hashtags_by_region(located)
+
+
 def cooccurring_hashtags(spark, tables_dir, out_dir=None):
     """Top 100 non-topic tags of topic posts, exported as one header-less CSV."""
     top = hashtag_reports.cooccurring_hashtags(Inputs(spark, tables_dir).flat_posts)

@@ -74,3 +74,11 @@ def test_hashtags_each_region(spark, located):
 def test_cooccurring_hashtags(flat):
     got = {r.hashtag: r["count"] for r in hashtag_reports.cooccurring_hashtags(flat).collect()}
     assert got == {"masks": 2, "lockdown": 1}
+
+
+def test_hashtags_by_builtin_region_places_posts_with_builtin_dictionary(spark, sf0001):
+    from regionlens.plans import jobs
+    rows = jobs.hashtags_by_builtin_region(spark, sf0001).collect()
+    assert 0 < len(rows) <= 100
+    counts = [r["count"] for r in rows]
+    assert counts == sorted(counts, reverse=True)
