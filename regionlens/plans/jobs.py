@@ -27,9 +27,12 @@ COUNTRY_SERIES_SQL = (
 class Inputs:
     """Prepared inputs of one data set, built lazily from ``TableSet``."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str):
+    def __init__(self, spark: SparkSession, tables_dir: str,
+                 cases: DataFrame | None = None, economy: DataFrame | None = None):
         self.spark = spark
         self.tables = TableSet(spark, tables_dir)
+        self._typed_cases = cases
+        self._typed_economy = economy
 
     @classmethod
     def from_typed(cls, spark: SparkSession, tables_dir: str, cases_path: str,
@@ -37,10 +40,8 @@ class Inputs:
         """Inputs whose cases and economy come from typed tables written once
         by ``ingest_daily_cases`` and ``ingest_gdp_years``, so reports scan
         compact typed columns instead of parsing raw text every time."""
-        inputs = cls(spark, tables_dir)
-        inputs.__dict__["cases"] = spark.read.parquet(cases_path)
-        inputs.__dict__["economy"] = spark.read.parquet(economy_path)
-        return inputs
+        return cls(spark, tables_dir, cases=spark.read.parquet(cases_path),
+                   economy=spark.read.parquet(economy_path))
 
     @cached_property
     def dimension(self) -> DataFrame:
@@ -48,10 +49,14 @@ class Inputs:
 
     @cached_property
     def cases(self) -> DataFrame:
+        if self._typed_cases is not None:
+            return self._typed_cases
         return prepare.typed_cases(self.tables.raw_cases())
 
     @cached_property
     def economy(self) -> DataFrame:
+        if self._typed_economy is not None:
+            return self._typed_economy
         return prepare.typed_economy(self.tables.raw_economy())
 
     @cached_property
@@ -107,10 +112,12 @@ def ingest_gdp_years(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def region_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per distinct (region, country) of the dictionary."""
     return Inputs(spark, tables_dir).dimension
 
 
 def multi_region_countries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dictionary check: countries listed under more than one region."""
     return prepare.multi_region_countries(Inputs(spark, tables_dir).dimension)
 
 
@@ -125,10 +132,12 @@ def builtin_region_dim(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cases_with_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid case reports with their dictionary region, newest date first."""
     return Inputs(spark, tables_dir).cases_r.orderBy(F.col("date").desc_nulls_first())
 
 
 def economy_with_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed GDP rows with their dictionary region."""
     return Inputs(spark, tables_dir).economy_r
 
 
@@ -161,19 +170,23 @@ def country_series(spark: SparkSession, tables_dir: str, country: str = "Port d'
 
 
 def distinct_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct daily (region, country, date, new_cases) observations of the panel."""
     return prepare.distinct_observations(Inputs(spark, tables_dir).panel_cases_r)
 
 
 def list_regions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct region names of the dictionary, ascending."""
     return prepare.list_regions(TableSet(spark, tables_dir).region_dict()).orderBy("region")
 
 
 def region_countries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(region, country) pairs present on both sides of the panel."""
     inputs = Inputs(spark, tables_dir)
     return prepare.region_countries(inputs.cases_r, inputs.economy_r)
 
 
 def unknown_countries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Country names in cases, economy and posts that the dictionary lacks, with row counts."""
     inputs = Inputs(spark, tables_dir)
     t = inputs.tables
     return validation.unknown_countries(t.raw_cases(), t.raw_economy(), t.posts(), inputs.dimension)
@@ -197,69 +210,85 @@ def _case_report(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def avg_new_cases(spark, tables_dir):
+    """Per region, the sum of its countries' mean daily new cases."""
     return _panel_report(spark, tables_dir, "avg_new_cases")
 
 
 def avg_new_case_rates_summed(spark, tables_dir):
+    """Per region, the sum of its countries' mean daily new cases per million."""
     return _panel_report(spark, tables_dir, "avg_new_case_rates_summed")
 
 
 def avg_new_cases_per_million(spark, tables_dir):
+    """Per region, summed mean daily new cases over the region's population."""
     return _panel_report(spark, tables_dir, "avg_new_cases_per_million")
 
 
 def total_cases(spark, tables_dir):
+    """Per region, the sum of its countries' highest running totals."""
     return _panel_report(spark, tables_dir, "total_cases")
 
 
 def total_case_rates_summed(spark, tables_dir):
+    """Per region, the sum of its countries' highest totals per million."""
     return _panel_report(spark, tables_dir, "total_case_rates_summed")
 
 
 def total_cases_per_million(spark, tables_dir):
+    """Per region, summed highest rounded totals over the region's population."""
     return _panel_report(spark, tables_dir, "total_cases_per_million")
 
 
 def region_population(spark, tables_dir):
+    """Per region, the population in millions inferred from its countries' totals."""
     return Inputs(spark, tables_dir).region_population()
 
 
 def panel_with_population(spark, tables_dir):
+    """Every panel row with its region's inferred population."""
     inputs = Inputs(spark, tables_dir)
     return rollups.with_population(inputs.panel, inputs.region_population())
 
 
 def gdp_change(spark, tables_dir):
+    """Per region, case-weighted percent change of GDP from 2019 to 2020."""
     report = rollups.gdp_change(Inputs(spark, tables_dir).panel_measures(), "current_prices_gdp")
     return rankings.order_ranking(report, "delta_gdp")
 
 
 def gdp_per_capita_change(spark, tables_dir):
+    """Per region, case-weighted percent change of summed GDP per capita."""
     report = rollups.gdp_change(Inputs(spark, tables_dir).panel_measures(), "gdp_per_capita")
     return rankings.order_ranking(report, "delta_gdp")
 
 
 def rollup_avg(spark, tables_dir):
+    """avg_new_cases over every reporting dictionary country."""
     return _case_report(spark, tables_dir, "avg_new_cases")
 
 
 def rollup_max(spark, tables_dir):
+    """total_cases over every reporting dictionary country."""
     return _case_report(spark, tables_dir, "total_cases")
 
 
 def rollup_avg_per_million(spark, tables_dir):
+    """rollup_avg over the population of every reporting dictionary country."""
     return _case_report(spark, tables_dir, "avg_new_cases_per_million")
 
 
 def rollup_max_per_million(spark, tables_dir):
+    """Summed highest rounded totals over every reporting country's population."""
     return _case_report(spark, tables_dir, "total_cases_per_million")
 
 
 def period_change(spark, tables_dir):
+    """Per region, unweighted percent change of GDP from 2019 to 2020 over 2019."""
     return rollups.period_change(Inputs(spark, tables_dir).economy_r)
 
 
 def pair_years(spark, tables_dir):
+    """Per region, summed GDP per capita of 2019 and 2020 side by side."""
     return rollups.pair_years(Inputs(spark, tables_dir).economy_r)
 
 
@@ -271,37 +300,45 @@ def _ranking(spark, tables_dir, metric, op):
 
 
 def rank_avg(spark, tables_dir):
+    """Regions by mean daily new cases per million over all rows, highest first."""
     return _ranking(spark, tables_dir, "new_cases_per_million", "avg")
 
 
 def rank_latest(spark, tables_dir):
+    """Every row on the latest date with its region and running total, highest first."""
     return _ranking(spark, tables_dir, "total_cases", "latest")
 
 
 def rank_max(spark, tables_dir):
+    """Regions by the largest total cases per million, highest first."""
     return _ranking(spark, tables_dir, "total_cases_per_million", "max")
 
 
 def rank_sum(spark, tables_dir):
+    """Regions by the sum of all daily new cases, highest first."""
     return _ranking(spark, tables_dir, "new_cases", "sum")
 
 
 # Daily series
 
 def daily_normalized(spark, tables_dir):
+    """Per region and day, new cases over the region's population, two decimals."""
     inputs = Inputs(spark, tables_dir)
     return series.daily_normalized(inputs.cases_r, inputs.region_population())
 
 
 def daily_scaled(spark, tables_dir):
+    """Per region and day, new cases in thousands, two decimals."""
     return series.daily_scaled(Inputs(spark, tables_dir).cases_r)
 
 
 def region_series(spark, tables_dir):
+    """Daily new cases per region before the cutoff, with the day index."""
     return series.region_series(Inputs(spark, tables_dir).cases_r)
 
 
 def region_series_per_million(spark, tables_dir):
+    """region_series over the region's population."""
     inputs = Inputs(spark, tables_dir)
     return series.series_per_million(series.region_series(inputs.cases_r),
                                      inputs.region_population())
@@ -310,37 +347,45 @@ def region_series_per_million(spark, tables_dir):
 # Peaks and correlations
 
 def first_major_peak(spark, tables_dir):
+    """Each country's first major peak of daily new cases."""
     return peak_reports.country_major_peaks(Inputs(spark, tables_dir).cases_r)
 
 
 def first_local_peak(spark, tables_dir):
+    """Each country's first strict local peak of daily new cases, 50 above its neighbours."""
     return peak_reports.country_local_peaks(Inputs(spark, tables_dir).cases_r)
 
 
 def days_to_first_peak(spark, tables_dir):
+    """Per region, the mean day of its countries' first major peaks."""
     return peak_reports.days_to_first_peak(Inputs(spark, tables_dir).panel_cases_r)
 
 
 def gdp_peak_correlation(spark, tables_dir):
+    """Per region, correlation of 2020 GDP per capita with first-peak height."""
     inputs = Inputs(spark, tables_dir)
     return peak_reports.gdp_peak_correlation(inputs.panel_cases_r, inputs.economy_r)
 
 
 def country_mean_gdp(spark, tables_dir):
+    """Per country, mean 2020 GDP per capita over its distinct daily panel rows."""
     inputs = Inputs(spark, tables_dir)
     return peak_reports.country_mean_gdp(inputs.panel_cases_r, inputs.economy_r)
 
 
 def grouped_correlation(spark, tables_dir):
+    """Per region, correlation of 2020 GDP per capita with the highest rate."""
     inputs = Inputs(spark, tables_dir)
     return peak_reports.gdp_rate_correlation(inputs.panel_cases_r, inputs.economy_r)
 
 
 def share_rising(spark, tables_dir):
+    """Share of countries whose last week of new cases averages above the week before."""
     return peak_reports.share_rising(Inputs(spark, tables_dir).cases_r)
 
 
 def approx_new_cases_quantiles(spark, tables_dir):
+    """Per region, approximate median and 90th percentile of daily new cases."""
     return approx.approx_quantiles(Inputs(spark, tables_dir).cases_r, ["region"], "new_cases",
                                    (0.5, 0.9), ("median_new_cases", "p90_new_cases"))
 
@@ -348,26 +393,32 @@ def approx_new_cases_quantiles(spark, tables_dir):
 # Posts and hashtags
 
 def ingest_posts(spark, tables_dir):
+    """Posts flattened to id, time, country, lower-cased tags and located."""
     return Inputs(spark, tables_dir).flat_posts
 
 
 def post_regions(spark, tables_dir):
+    """Located posts with their region, or Country Not Found."""
     return Inputs(spark, tables_dir).post_regions
 
 
 def tag_counts(spark, tables_dir):
+    """Occurrences of every hashtag across all posts."""
     return hashtags.tag_counts(Inputs(spark, tables_dir).flat_posts)
 
 
 def tag_counts_by_region(spark, tables_dir):
+    """Occurrences of every hashtag per region of located posts."""
     return hashtags.tag_counts(Inputs(spark, tables_dir).post_regions, ["region"])
 
 
 def multi_tag_posts(spark, tables_dir):
+    """Posts with two or more tags, repeats counted."""
     return hashtags.multi_tag_posts(Inputs(spark, tables_dir).flat_posts)
 
 
 def posts_with_topic(spark, tables_dir):
+    """Posts carrying a topic tag, with how many."""
     return hashtags.posts_with_topic(Inputs(spark, tables_dir).flat_posts)
 
 
@@ -400,41 +451,50 @@ def cooccurring_hashtags(spark, tables_dir, out_dir=None):
 
 
 def daily_topic_posts(spark, tables_dir):
+    """Per day, distinct posts, distinct topic posts and their share."""
     return discussion.daily_topic_posts(Inputs(spark, tables_dir).flat_posts)
 
 
 def topic_share_by_region(spark, tables_dir):
+    """Per region, distinct located posts, topic posts and their share."""
     return discussion.topic_share_by_region(Inputs(spark, tables_dir).post_regions)
 
 
 def weekly_tag_trend_by_region(spark, tables_dir):
+    """Hashtag occurrences per region and ISO week."""
     return discussion.weekly_tag_trend(Inputs(spark, tables_dir).post_regions)
 
 
 def discussion_trend(spark, tables_dir):
+    """Slope of daily topic-post counts and whether it rises or falls."""
     return discussion.discussion_trend(Inputs(spark, tables_dir).flat_posts)
 
 
 def peak_discussion_days(spark, tables_dir):
+    """The ten days with the most topic posts."""
     return discussion.peak_discussion_days(Inputs(spark, tables_dir).flat_posts)
 
 
 def cohort_discussion_correlation(spark, tables_dir):
+    """Correlation of weekly cases aged 5-30 with weekly topic posts."""
     inputs = Inputs(spark, tables_dir)
     return discussion.cohort_discussion_correlation(inputs.tables.age_cases(), inputs.flat_posts)
 
 
 def case_discussion_daily(spark, tables_dir):
+    """Per region and day, new cases beside located topic posts."""
     inputs = Inputs(spark, tables_dir)
     return discussion.case_discussion_daily(inputs.cases_r, inputs.post_regions)
 
 
 def approx_distinct_tags_by_region(spark, tables_dir):
+    """Per region, an estimate of distinct hashtags within a few percent."""
     occurrences = hashtags.tag_occurrences(Inputs(spark, tables_dir).post_regions, ["region"])
     return approx.approx_distinct(occurrences, ["region"], "hashtag", "distinct_tags")
 
 
 def approx_top_hashtags(spark, tables_dir):
+    """Hashtags above 0.1% of all occurrences, with counts."""
     occurrences = hashtags.tag_occurrences(Inputs(spark, tables_dir).flat_posts)
     return approx.heavy_hitters(occurrences, "hashtag")
 
@@ -442,11 +502,13 @@ def approx_top_hashtags(spark, tables_dir):
 # Borders
 
 def border_rate_gaps(spark, tables_dir):
+    """The five bordering pairs with the largest gap in latest cases per million."""
     inputs = Inputs(spark, tables_dir)
     return borders.border_rate_gaps(inputs.cases_r, inputs.tables.borders())
 
 
 def landlocked_rate_gaps(spark, tables_dir):
+    """The five landlocked countries with the largest gap to a neighbour."""
     inputs = Inputs(spark, tables_dir)
     return borders.landlocked_rate_gaps(inputs.cases_r, inputs.tables.borders(),
                                         inputs.tables.landlocked())
