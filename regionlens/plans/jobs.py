@@ -112,8 +112,13 @@ def ingest_gdp_years(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def region_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per distinct (region, country) of the dictionary."""
-    return Inputs(spark, tables_dir).dimension
+    """One row per distinct (region, country) of the dictionary.  Countries
+    listed under more than one region are written as a finding under the
+    checkpoint folder and logged."""
+    dimension = Inputs(spark, tables_dir).dimension
+    validation.report_multi_region_countries(
+        prepare.multi_region_countries(dimension), new_work_dir(spark, "dictionary-findings"))
+    return dimension
 
 
 def multi_region_countries(spark: SparkSession, tables_dir: str) -> DataFrame:

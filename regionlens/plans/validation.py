@@ -2,9 +2,23 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
+
+def report_multi_region_countries(findings: DataFrame, path: str) -> int:
+    """Write dictionary findings (countries under several regions) to
+    ``path`` as Parquet, log how many there are, and return that number."""
+    findings.write.mode("errorifexists").parquet(path)
+    count = findings.sparkSession.read.parquet(path).count()
+    if count:
+        log.warning("%d countries are listed under more than one region; see %s", count, path)
+    return count
+
 
 def unknown_countries(raw_cases: DataFrame, raw_economy: DataFrame, posts: DataFrame,
                       dimension: DataFrame) -> DataFrame:

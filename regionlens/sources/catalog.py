@@ -6,6 +6,7 @@ import contextlib
 from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def register_views(views: Mapping[str, DataFrame]) -> None:
@@ -22,6 +23,9 @@ def sql(spark: SparkSession, query: str, **params) -> DataFrame:
     return spark.sql(query, args=params or None)
 
 
+_AUTO_BUCKETED_SCAN = "spark.sql.sources.bucketing.autoBucketedScan.enabled"
+
+
 @contextlib.contextmanager
 def staged_table(df: DataFrame, name: str, partition_by: str, bucket_by: str,
                  buckets: int = 40) -> Iterator[DataFrame]:
@@ -34,7 +38,10 @@ def staged_table(df: DataFrame, name: str, partition_by: str, bucket_by: str,
     AQE splits a partition that a hot key makes too large and merges small
     ones, so one country holding much of the data does not land in one task.
     Equality filters on ``bucket_by`` then read one bucket file per partition,
-    and joins or aggregations keyed on it skip the shuffle."""
+    and joins or aggregations keyed on it skip the shuffle.  While the
+    context is open, Spark's automatic choice to read bucketed tables as
+    plain files is switched off (and restored on exit), because that choice
+    would also give up the bucket pruning of such filters."""
     spark = df.sparkSession
     columns = df.columns
     (df.hint("rebalance", partition_by, bucket_by)
@@ -42,11 +49,26 @@ def staged_table(df: DataFrame, name: str, partition_by: str, bucket_by: str,
        .partitionBy(partition_by)
        .bucketBy(buckets, bucket_by)
        .saveAsTable(name))
+    previous = spark.conf.get(_AUTO_BUCKETED_SCAN, None)
+    spark.conf.set(_AUTO_BUCKETED_SCAN, "false")
     try:
         yield spark.table(name).select(*columns)
     finally:
+        if previous is None:
+            spark.conf.unset(_AUTO_BUCKETED_SCAN)
+        else:
+            spark.conf.set(_AUTO_BUCKETED_SCAN, previous)
         spark.sql(f"DROP TABLE IF EXISTS {_quoted(name)}")
 
 
 def _quoted(name: str) -> str:
     return ".".join(f"`{part.replace('`', '``')}`" for part in name.split("."))
+
+
+def staged_series(table: DataFrame, key: str, value: str, columns: tuple[str, ...] = ("date",),
+                  order: tuple[str, ...] = ("date",), **match) -> DataFrame:
+    """Distinct (columns..., value) rows of one key from a staged table, e.g.
+    one country's daily series.  An equality filter on the bucket column
+    lets the scan read a single bucket file per partition."""
+    rows = table.where(F.col(key) == F.lit(match[key]))
+    return rows.select(*columns, value).distinct().orderBy(*order, value)

@@ -85,3 +85,25 @@ def test_reports_from_typed_tables_equal_reports_from_raw(spark, sf0001):
     a = rollups.scorecard(typed.panel_measures())
     b = rollups.scorecard(raw.panel_measures())
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_staged_series_reads_one_bucket(spark, sf0001):
+    panel = jobs.Inputs(spark, sf0001).panel
+    with catalog.staged_table(panel, "stage_series_test", "region", "country") as table:
+        series = catalog.staged_series(table, "country", "new_cases", country="Port d'Ambre")
+        plan = series._jdf.queryExecution().executedPlan().toString()
+        rows = series.collect()
+    assert "SelectedBucketsCount: 1 out of 40" in plan
+    expected = jobs.country_series(spark, sf0001).collect()
+    assert [tuple(r) for r in rows] == [tuple(r) for r in expected]
+
+
+def test_region_dimension_reports_countries_in_two_regions(spark, tmp_path):
+    from regionlens.operators.prepare import multi_region_countries, region_dimension
+    from regionlens.plans.validation import report_multi_region_countries
+    # Made-up dictionary with one country under two regions.
+    records = spark.createDataFrame([("North", ["Aland", "Borea"]), ("South", ["Borea", None, ""])],
+                                    "name string, countries array<string>")
+    dim = region_dimension(records)
+    assert sorted(tuple(r) for r in dim.collect()) == [("North", "Aland"), ("North", "Borea"), ("South", "Borea")]
+    assert report_multi_region_countries(multi_region_countries(dim), str(tmp_path / "findings")) == 1
