@@ -22,7 +22,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regionlens.functions.numeric import nonzero, percent_change, safe_ratio
-from regionlens.operators.prepare import economy_countries
 
 KEYS = ("region", "country")
 
@@ -232,7 +231,3 @@ def with_population(df: DataFrame, population: DataFrame) -> DataFrame:
     return (df.join(population.select("region", "population"), "region")
             .select(*df.columns, "population"))
 
-
-def panel_key_filter(cases_r: DataFrame, economy_r: DataFrame) -> DataFrame:
-    """Case rows of countries present on the economy side (see prepare.panel_cases)."""
-    return cases_r.join(economy_countries(economy_r), list(KEYS), "left_semi")

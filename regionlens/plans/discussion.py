@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from regionlens.functions.tags import DEFAULT_TOPIC_TERMS, has_topic
 from regionlens.functions.time import day_index, utc_date, week_start
 from regionlens.functions.numeric import pearson
+from regionlens.operators.stats import slope
 from regionlens.operators.topk import top_n
 
 
@@ -69,14 +70,12 @@ def weekly_tag_trend(post_regions_df: DataFrame) -> DataFrame:
 def discussion_trend(flat_posts: DataFrame, terms: Sequence[str] = DEFAULT_TOPIC_TERMS) -> DataFrame:
     """Least-squares slope of daily topic-post counts over the day index
     -> one row (slope, trend, days); trend is rising, falling or flat."""
-    daily = daily_topic_counts(flat_posts, terms)
-    fit = daily.agg(
-        F.regr_slope(F.col("topic_posts").cast("double"), day_index(F.col("day")).cast("double"))
-        .alias("slope"),
-        F.count(F.lit(1)).alias("days"))
+    daily = daily_topic_counts(flat_posts, terms).select(
+        day_index(F.col("day")).cast("double").alias("x"),
+        F.col("topic_posts").cast("double").alias("y"))
     trend = (F.when(F.col("slope") > 0, "rising").when(F.col("slope") < 0, "falling")
              .otherwise("flat"))
-    return fit.select("slope", trend.alias("trend"), "days")
+    return slope(daily, "x", "y").select("slope", trend.alias("trend"), F.col("n").alias("days"))
 
 
 def peak_discussion_days(flat_posts: DataFrame, n: int = 10,

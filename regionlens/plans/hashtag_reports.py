@@ -16,7 +16,7 @@ from regionlens.functions.tags import DEFAULT_TOPIC_TERMS
 from regionlens.operators.hashtags import cooccurring_tags, tag_counts
 from regionlens.operators.topk import top_n, top_n_per_group
 from regionlens.settings import ensure_checkpoint_dir
-from regionlens.sources.sinks import write_csv_by_region
+from regionlens.sources.sinks import write_csv_by_region, write_single_csv
 
 
 
@@ -63,17 +63,13 @@ def cooccurring_hashtags(flat_posts: DataFrame, terms: Sequence[str] = DEFAULT_T
                  (F.col("count").desc(), F.col("hashtag").asc()), n)
 
 
-def _single_csv(df: DataFrame, path: str) -> None:
-    df.coalesce(1).write.mode("errorifexists").csv(path, header=False)
-
-
 def export_top(top: DataFrame, path: str) -> DataFrame:
     """Materialize a bounded, ordered top-N result once and write it as one
     header-less CSV under ``path`` (which must not exist); returns the
     materialized rows."""
     ensure_checkpoint_dir(top.sparkSession)
     saved = top.checkpoint(eager=True)
-    _single_csv(saved, path)
+    write_single_csv(saved, path)
     return saved
 
 
@@ -86,7 +82,7 @@ def export_each_region(ranked: DataFrame, path: str) -> DataFrame:
     order = (F.col("count").desc(), F.col("hashtag").asc())
     overall = (saved.where(F.col("scope") == ALL_SCOPE)
                .orderBy(*ranking()).select("region", "hashtag", "count"))
-    _single_csv(overall, f"{path}/all")
+    write_single_csv(overall, f"{path}/all")
     regional = saved.where(F.col("scope") != ALL_SCOPE).select("region", "hashtag", "count")
     write_csv_by_region(regional, f"{path}/regions", "region", order)
     return saved

@@ -38,7 +38,7 @@ def build_session(app_name: str = "regionlens", master: str | None = None, conf:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``."""
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
+    if not root and not _is_remote(spark):
         root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
@@ -52,6 +52,14 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint`` write under the configured root."""
+    """Make ``DataFrame.checkpoint`` write under the configured root.  A
+    Spark Connect session checkpoints where its server is configured to."""
+    if _is_remote(spark):
+        return
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
+
+
+def _is_remote(spark: SparkSession) -> bool:
+    """True for a Spark Connect session, which has no local SparkContext."""
+    return not hasattr(spark, "_jsparkSession")

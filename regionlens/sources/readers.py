@@ -89,6 +89,10 @@ class TableSet:
         a folder of part files streams that folder; a single file streams its
         parent folder filtered to that file's name."""
         path = self.path(name)
+        if not hasattr(self.spark, "_jsparkSession"):
+            # Spark Connect: no client-side file system access; a folder
+            # filter on the table name covers the single-file layout.
+            return self.folder, self.file_name(name)
         jvm = self.spark.sparkContext._jvm
         hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
         fs = hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())

@@ -15,12 +15,18 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     df.write.mode(mode).parquet(path)
 
 
+def write_single_csv(df: DataFrame, path: str) -> None:
+    """Write a small, bounded result as one header-less CSV file in the new
+    folder ``path``; fails if the folder exists."""
+    df.coalesce(1).write.mode("errorifexists").csv(path, header=False)
+
+
 def write_top_csv(df: DataFrame, path: str, order: Sequence[Column], n: int = 100) -> None:
     """Write the first ``n`` rows under ``order`` as one header-less CSV file.
 
     Fails if ``path`` exists.  The limit leaves at most ``n`` rows in a single
     sorted partition, so one file keeps the order."""
-    df.orderBy(*order).limit(n).coalesce(1).write.mode("errorifexists").csv(path, header=False)
+    write_single_csv(df.orderBy(*order).limit(n), path)
 
 
 def write_csv_by_region(df: DataFrame, path: str, region: str = "region",

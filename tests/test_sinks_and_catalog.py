@@ -107,3 +107,12 @@ def test_region_dimension_reports_countries_in_two_regions(spark, tmp_path):
     dim = region_dimension(records)
     assert sorted(tuple(r) for r in dim.collect()) == [("North", "Aland"), ("North", "Borea"), ("South", "Borea")]
     assert report_multi_region_countries(multi_region_countries(dim), str(tmp_path / "findings")) == 1
+
+
+def test_write_top_csv_keeps_order(spark):
+    from regionlens.sources.sinks import write_top_csv
+    out = os.path.join(tempfile.mkdtemp(prefix="export-"), "top")
+    df = spark.createDataFrame([(f"t{i}", i % 7) for i in range(50)], "hashtag string, count long")
+    write_top_csv(df, out, [F.col("count").desc(), F.col("hashtag")], n=10)
+    back = [tuple(r) for r in spark.read.schema("hashtag string, count long").csv(out).collect()]
+    assert back == sorted(((f"t{i}", i % 7) for i in range(50)), key=lambda t: (-t[1], t[0]))[:10]
