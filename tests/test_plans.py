@@ -1,24 +1,31 @@
 """Plan shape: no Python evaluation, pruned scans, no unpartitioned windows."""
 
+import inspect
+import re
+
 import pytest
 
 from regionlens.plans import jobs
 
-BATCH_JOBS = ["regional_scorecard", "total_cases", "first_major_peak", "gdp_peak_correlation",
-              "days_to_first_peak", "hashtags_each_region", "tag_counts_by_region",
-              "case_discussion_daily", "share_rising", "border_rate_gaps", "unknown_countries",
-              "rank_latest", "weekly_tag_trend_by_region", "approx_top_hashtags"]
+# Jobs that write or stream as they run; their plans are checked elsewhere.
+SIDE_EFFECTS = {"ingest_daily_cases", "ingest_gdp_years", "stage_panel_table", "hashtags_by_region",
+                "hashtags_each_region", "cooccurring_hashtags", "live_region_totals",
+                "live_hashtag_counts", "region_dimension"}
+BATCH_JOBS = sorted(name for name, fn in inspect.getmembers(jobs, inspect.isfunction)
+                    if fn.__module__ == jobs.__name__ and not name.startswith("_")
+                    and name not in SIDE_EFFECTS)
 
 
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("name", [n for n in BATCH_JOBS if n != "hashtags_each_region"])
-def test_no_python_evaluation(spark, sf0001, name):
+@pytest.mark.parametrize("name", BATCH_JOBS)
+def test_no_python_evaluation_and_partitioned_windows(spark, sf0001, name):
     plan = _plan(getattr(jobs, name)(spark, sf0001))
-    assert "EvalPython" not in plan and "PythonUDF" not in plan
-    assert "Window [" not in plan or "partition" in plan.lower()
+    assert "EvalPython" not in plan and "PythonUDF" not in plan and "BatchEvalPython" not in plan
+    for partition_spec in re.findall(r"\bWindow \[.*?\], \[(.*?)\], \[", plan):
+        assert partition_spec.strip(), f"unpartitioned window in {name}"
 
 
 def test_case_scan_reads_only_used_columns(spark, sf0001):
