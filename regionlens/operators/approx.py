@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -16,20 +17,52 @@ def approx_distinct(df: DataFrame, keys: Sequence[str], value: str, name: str,
     return df.groupBy(*keys).agg(F.approx_count_distinct(value, rsd).cast("double").alias(name))
 
 
+def _misra_gries(item: str, capacity: int):
+    """Per-partition Misra-Gries summary over Arrow batches of ``item``.
+
+    Batches are counted with pandas and merged into the summary; whenever it
+    holds more than ``capacity`` items, the (capacity+1)-th largest count is
+    subtracted from all and non-positive items are dropped.  Each reduction
+    removes at least (capacity+1) times what it subtracts, so no count is
+    under-estimated by more than n / (capacity+1) for a partition of n items,
+    and memory stays at ``capacity`` counters plus one batch.  A final row
+    with a NULL item carries n."""
+    import pandas as pd
+
+    def summarize(batches):
+        counts = pd.Series(dtype="int64")
+        seen = 0
+        for batch in batches:
+            values = batch[item].dropna()
+            seen += len(values)
+            counts = counts.add(values.value_counts(), fill_value=0).astype("int64")
+            if len(counts) > capacity:
+                cut = counts.nlargest(capacity + 1).iloc[-1]
+                counts = counts[counts > cut] - cut
+        yield pd.DataFrame({item: list(counts.index) + [None],
+                            "est_count": list(counts.to_numpy(dtype="int64")) + [seen]})
+
+    return summarize
+
+
 def heavy_hitters(df: DataFrame, item: str, support: float = 0.001,
                   tolerance: float = 0.0005) -> DataFrame:
-    """Items whose count is at least ``support`` of all occurrences, with
-    counts -> (item, est_count).
-
-    Counts come from a partial-then-final aggregate, which spills rather than
-    growing memory, and a hot item costs one row per task before the shuffle.
-    The cut is placed halfway between ``support - tolerance`` and ``support``,
-    so every item at or above ``support`` is kept and none under
-    ``support - tolerance``; the reported counts are exact."""
-    counts = df.groupBy(item).agg(F.count(F.lit(1)).alias("est_count"))
-    total = counts.select(F.sum("est_count")).scalar()
+    """Items whose count may reach ``support`` of all occurrences, with
+    estimated counts -> (item, est_count), in bounded memory.
+
+    Every task keeps a Misra-Gries summary of 2 / tolerance counters; Spark
+    then sums the summaries per item (at most that many rows per task reach
+    the shuffle, whatever the vocabulary).  Estimates under-count by at most
+    tolerance / 2 of all occurrences, so with the cut at support - tolerance / 2:
+    every item at or above ``support`` is kept, none under
+    ``support - tolerance``, and every estimate is within ``tolerance``."""
+    capacity = int(math.ceil(2.0 / tolerance))
+    summaries = df.select(item).mapInPandas(
+        _misra_gries(item, capacity), f"{item} string, est_count long")
+    merged = summaries.groupBy(item).agg(F.sum("est_count").alias("est_count"))
+    total = merged.where(F.col(item).isNull()).select(F.sum("est_count")).scalar()
     cut = support - tolerance / 2.0
-    return counts.where(F.col("est_count") >= total * F.lit(cut))
+    return merged.where(F.col(item).isNotNull() & (F.col("est_count") >= total * F.lit(cut)))
 
 
 def approx_quantiles(df: DataFrame, keys: Sequence[str], value: str,

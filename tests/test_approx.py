@@ -43,3 +43,26 @@ def test_quantile_ranks(spark, sf001):
         for q, got in ((0.5, row.median_new_cases), (0.9, row.p90_new_cases)):
             ranks = [i + 1 for i, x in enumerate(v) if x == got]
             assert ranks and min(abs(r - q * n) for r in ranks) <= 0.01 * n + 1
+
+
+def test_heavy_hitter_sketch_bounds_when_summaries_overflow(spark):
+    import collections
+    import random
+
+    from regionlens.operators.approx import heavy_hitters
+    rng = random.Random(7)
+    # Made-up skewed stream: a few hot items over a long tail of rare ones.
+    items = [f"hot{rng.randint(0, 4)}" if rng.random() < 0.5 else f"tail{rng.randint(0, 5000)}"
+             for _ in range(40_000)]
+    df = spark.createDataFrame([(t,) for t in items], "tag string").repartition(6)
+    support, tolerance = 0.05, 0.02   # 100 counters per task, far fewer than distinct items
+    got = {r.tag: r.est_count for r in heavy_hitters(df, "tag", support, tolerance).collect()}
+    exact = collections.Counter(items)
+    n = len(items)
+    for tag, c in exact.items():
+        if c >= support * n:
+            assert tag in got
+        if c < (support - tolerance) * n:
+            assert tag not in got
+    for tag, est in got.items():
+        assert exact[tag] - tolerance * n <= est <= exact[tag]
