@@ -25,22 +25,19 @@ def _misra_gries(item: str, capacity: int):
     subtracted from all and non-positive items are dropped.  Each reduction
     removes at least (capacity+1) times what it subtracts, so no count is
     under-estimated by more than n / (capacity+1) for a partition of n items,
-    and memory stays at ``capacity`` counters plus one batch.  A final row
-    with a NULL item carries n."""
+    and memory stays at ``capacity`` counters plus one batch."""
     import pandas as pd
 
     def summarize(batches):
         counts = pd.Series(dtype="int64")
-        seen = 0
         for batch in batches:
             values = batch[item].dropna()
-            seen += len(values)
             counts = counts.add(values.value_counts(), fill_value=0).astype("int64")
             if len(counts) > capacity:
                 cut = counts.nlargest(capacity + 1).iloc[-1]
                 counts = counts[counts > cut] - cut
-        yield pd.DataFrame({item: list(counts.index) + [None],
-                            "est_count": list(counts.to_numpy(dtype="int64")) + [seen]})
+        yield pd.DataFrame({item: list(counts.index),
+                            "est_count": counts.to_numpy(dtype="int64")})
 
     return summarize
 
@@ -60,9 +57,12 @@ def heavy_hitters(df: DataFrame, item: str, support: float = 0.001,
     summaries = df.select(item).mapInPandas(
         _misra_gries(item, capacity), f"{item} string, est_count long")
     merged = summaries.groupBy(item).agg(F.sum("est_count").alias("est_count"))
-    total = merged.where(F.col(item).isNull()).select(F.sum("est_count")).scalar()
+    # The total comes from a plain count over the same column: a scan the
+    # JVM finishes quickly, where taking it from the summaries would run the
+    # sketch a second time for the scalar subquery.
+    total = df.select(F.count(item)).scalar()
     cut = support - tolerance / 2.0
-    return merged.where(F.col(item).isNotNull() & (F.col("est_count") >= total * F.lit(cut)))
+    return merged.where(F.col("est_count") >= total * F.lit(cut))
 
 
 def approx_quantiles(df: DataFrame, keys: Sequence[str], value: str,
