@@ -36,8 +36,9 @@ def _misra_gries(item: str, capacity: int):
             if len(counts) > capacity:
                 cut = counts.nlargest(capacity + 1).iloc[-1]
                 counts = counts[counts > cut] - cut
-        yield pd.DataFrame({item: list(counts.index),
-                            "est_count": counts.to_numpy(dtype="int64")})
+        if len(counts):  # an empty partition (e.g. a split with no row group) adds nothing
+            yield pd.DataFrame({item: pd.Series(counts.index, dtype="object"),
+                                "est_count": counts.to_numpy(dtype="int64")})
 
     return summarize
 

@@ -66,3 +66,11 @@ def test_heavy_hitter_sketch_bounds_when_summaries_overflow(spark):
             assert tag not in got
     for tag, est in got.items():
         assert exact[tag] - tolerance * n <= est <= exact[tag]
+
+
+def test_heavy_hitters_with_empty_partitions(spark):
+    from regionlens.operators.approx import heavy_hitters
+    df = spark.createDataFrame([("a",), ("a",), ("b",)], "tag string").repartition(8)
+    assert sorted(tuple(r) for r in heavy_hitters(df, "tag", 0.5, 0.2).collect()) == [("a", 2)]
+    empty = spark.createDataFrame([], "tag string").repartition(3)
+    assert heavy_hitters(empty, "tag").count() == 0
