@@ -12,9 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regionlens.functions.text import decimal_or_null, iso_date, metric_or_zero, whole_number
-from regionlens.schemas import CASE_METRICS, PANEL_COLUMNS
-
-NOT_FOUND = "Country Not Found"
+from regionlens.schemas import CASE_METRICS, NOT_FOUND, PANEL_COLUMNS
 
 
 def typed_cases(raw: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regionlens.schemas import REGION_DICT
+from regionlens.schemas import NOT_FOUND, REGION_DICT
 
 # Built-in dictionary: eight regions and their 231 countries, in published
 # order, spelled exactly as lookups must match them (case and spaces count).
@@ -70,8 +70,6 @@ BUILTIN_REGIONS = (
     )),
 )
 
-# Region given to a located post whose country no dictionary lists.
-NOT_FOUND = "Country Not Found"
 
 
 def builtin_region_dict(spark: SparkSession) -> DataFrame:
