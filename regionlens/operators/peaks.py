@@ -8,7 +8,9 @@ however large the input grows; the de-duplication that builds them is a
 partial aggregation that collapses repeats before the shuffle.
 
 Both finders return one row per non-empty series:
-(keys..., found, peak_x, peak_value, first_x, first_value).
+(keys..., found, peak_x, peak_value, first_x, first_value).  With a
+``member`` column, ``first_major_peak`` returns a row for every key, so a
+caller can list all keys from the same pass.
 """
 
 from __future__ import annotations
