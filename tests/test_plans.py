@@ -53,3 +53,13 @@ def test_rankings_are_ordered(spark, sf001, name, column, descending):
     rows = getattr(jobs, name)(spark, sf001).collect()
     values = [r[column] for r in rows if r[column] is not None]
     assert values == sorted(values, reverse=descending)
+
+
+def test_ordered_outputs(spark, sf001):
+    dates = [r.date for r in jobs.cases_with_region(spark, sf001).select("date").collect()]
+    assert dates == sorted(dates, reverse=True)
+    panel = [(r.region, r.gdp_per_capita) for r in
+             jobs.case_economy_panel(spark, sf001).select("region", "gdp_per_capita").collect()]
+    assert panel == sorted(panel, key=lambda t: (t[0], t[1] is not None, t[1] or 0.0))
+    regions = [r.region for r in jobs.list_regions(spark, sf001).collect()]
+    assert regions == sorted(regions)

@@ -116,3 +116,19 @@ def test_write_top_csv_keeps_order(spark):
     write_top_csv(df, out, [F.col("count").desc(), F.col("hashtag")], n=10)
     back = [tuple(r) for r in spark.read.schema("hashtag string, count long").csv(out).collect()]
     assert back == sorted(((f"t{i}", i % 7) for i in range(50)), key=lambda t: (-t[1], t[0]))[:10]
+
+
+def test_region_dictionary_from_json_lines(spark, tmp_path):
+    import json
+
+    from regionlens.operators.prepare import region_dimension
+    from regionlens.sources.readers import read_region_dict
+    path = tmp_path / "regions.json"
+    # Made-up dictionary records, one region split over two records.
+    records = [{"name": "North Reach", "countries": ["Aland", "Cote d'Ivoire"]},
+               {"name": "North Reach", "countries": ["Borea", None]},
+               {"name": "Empty", "countries": []}, {"name": "Lost", "countries": None}]
+    path.write_text("\n".join(json.dumps(r) for r in records))
+    dim = region_dimension(read_region_dict(spark, str(path), fmt="json"))
+    assert sorted(tuple(r) for r in dim.collect()) == [
+        ("North Reach", "Aland"), ("North Reach", "Borea"), ("North Reach", "Cote d'Ivoire")]
