@@ -5,7 +5,8 @@ count of every (region, hashtag) it touched.  foreachBatch writes those rows
 to ``<out>/epoch=<id>``, replacing that folder, so a replayed batch rewrites
 the same rows; readers keep, per key, the row of the latest epoch.  No row is
 dropped for lateness: there is no watermark, and the state holds one counter
-per (region, hashtag).
+per (region, hashtag).  The log grows with the number of batches; writing
+``read_hashtag_counts`` out as a new table compacts it.
 """
 
 from __future__ import annotations
