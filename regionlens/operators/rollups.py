@@ -132,31 +132,34 @@ def _weighted_change(value: str) -> tuple[Column, Column]:
     return percent_change(base, later, later), present
 
 
-def _case_reports() -> dict[str, Report]:
+def _case_report_definition(name: str) -> Report:
+    """The definition of one case report of ``regional_measures``."""
     new = F.col("new_cases_mean_sum")
     kept = F.col("total_cases_kept_max_sum")
     pop = F.col("population")
-    return {
-        "avg_new_cases": Report("new_cases", new, new.isNotNull()),
-        "avg_new_case_rates_summed": Report(
-            "new_cases_per_million", F.col("new_cases_per_million_mean_sum"),
-            F.col("new_cases_per_million_mean_sum").isNotNull()),
-        "avg_new_cases_per_million": Report(
-            "new_cases_per_million", safe_ratio(new, pop), new.isNotNull()),
-        "total_cases": Report(
-            "total_cases", F.col("total_cases_max_sum"), F.col("total_cases_max_sum").isNotNull()),
-        "total_case_rates_summed": Report(
-            "total_cases_per_million", F.col("total_cases_per_million_max_sum"),
-            F.col("total_cases_per_million_max_sum").isNotNull()),
-        "total_cases_per_million": Report(
-            "total_cases_per_million", safe_ratio(kept, pop), kept.isNotNull()),
-        "region_population": Report("population", pop, pop.isNotNull()),
-    }
+    if name == "avg_new_cases":
+        return Report("new_cases", new, new.isNotNull())
+    if name == "avg_new_case_rates_summed":
+        rates = F.col("new_cases_per_million_mean_sum")
+        return Report("new_cases_per_million", rates, rates.isNotNull())
+    if name == "avg_new_cases_per_million":
+        return Report("new_cases_per_million", safe_ratio(new, pop), new.isNotNull())
+    if name == "total_cases":
+        totals = F.col("total_cases_max_sum")
+        return Report("total_cases", totals, totals.isNotNull())
+    if name == "total_case_rates_summed":
+        rates = F.col("total_cases_per_million_max_sum")
+        return Report("total_cases_per_million", rates, rates.isNotNull())
+    if name == "total_cases_per_million":
+        return Report("total_cases_per_million", safe_ratio(kept, pop), kept.isNotNull())
+    if name == "region_population":
+        return Report("population", pop, pop.isNotNull())
+    raise ValueError(f"unknown case report: {name}")
 
 
 def case_report(measures: DataFrame, name: str) -> DataFrame:
     """One case report of ``regional_measures`` -> (region, <column>)."""
-    report = _case_reports()[name]
+    report = _case_report_definition(name)
     return measures.where(report.present).select("region", report.value.alias(report.column))
 
 
@@ -176,7 +179,6 @@ SCORECARD = ("avg_new_cases", "avg_new_case_rates_summed", "avg_new_cases_per_mi
 def scorecard(measures: DataFrame) -> DataFrame:
     """The eight scorecard reports stacked as (report, region, value), from
     one pass over the panel measures."""
-    reports = _case_reports()
     entries = []
     for name in SCORECARD:
         if name == "gdp_change":
@@ -184,7 +186,8 @@ def scorecard(measures: DataFrame) -> DataFrame:
         elif name == "gdp_per_capita_change":
             value, present = _weighted_change("gdp_per_capita")
         else:
-            value, present = reports[name].value, reports[name].present
+            report = _case_report_definition(name)
+            value, present = report.value, report.present
         entries.append(F.struct(F.lit(name).alias("report"), present.alias("present"),
                                 value.cast("double").alias("value")))
     return (measures.select("region", F.inline(F.array(*entries)))
