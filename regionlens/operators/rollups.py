@@ -201,7 +201,9 @@ def year_totals(economy_r: DataFrame, value: str, years: YearPair = YearPair())
     -> (region, base, later)."""
     base = F.when(F.col("year") == F.lit(years.base), F.col(value))
     later = F.when(F.col("year") == F.lit(years.later), F.col(value))
-    return (economy_r.groupBy("region")
+    # Other years add nothing; filtering them lets typed tables skip them at the scan.
+    return (economy_r.where(F.col("year").isin(years.base, years.later))
+            .groupBy("region")
             .agg(F.sum(base).alias("base"), F.count(base).alias("base_n"),
                  F.sum(later).alias("later"), F.count(later).alias("later_n"))
             .where((F.col("base_n") > 0) & (F.col("later_n") > 0))
