@@ -63,3 +63,18 @@ def test_ordered_outputs(spark, sf001):
     assert panel == sorted(panel, key=lambda t: (t[0], t[1] is not None, t[1] or 0.0))
     regions = [r.region for r in jobs.list_regions(spark, sf001).collect()]
     assert regions == sorted(regions)
+
+
+def test_typed_tables_take_predicates_at_the_scan(spark, sf0001):
+    from regionlens.operators import rollups, series
+    from regionlens.settings import new_work_dir
+    from regionlens.sources.sinks import write_table
+    raw = jobs.Inputs(spark, sf0001)
+    cases_path, economy_path = new_work_dir(spark, "typed-cases"), new_work_dir(spark, "typed-econ")
+    write_table(raw.cases, cases_path)
+    write_table(raw.economy, economy_path)
+    typed = jobs.Inputs.from_typed(spark, sf0001, cases_path, economy_path)
+    series_plan = _plan(series.region_series(typed.cases_r))
+    change_plan = _plan(rollups.period_change(typed.economy_r))
+    assert re.search(r"PushedFilters: \[[^\]]*LessThan\(date,", series_plan)
+    assert re.search(r"PushedFilters: \[[^\]]*In\(year, \[2019,2020\]\)", change_plan)
