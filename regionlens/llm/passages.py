@@ -13,9 +13,9 @@ that puts both on the cover, so two equal windows always share an aligned
 anchor.  Only around anchors that occur twice are whole windows hashed (with
 128 bits) and the earliest one found.
 
-Each task first settles repeats among its own texts, so that a passage shared
-by many documents sends one row per slice of text to the shuffle, not one per
-copy.
+Exact copies of a document are settled whole before any hashing.  Each task
+then settles repeats among its own texts first, so that a passage shared by
+many documents sends one row per slice of text to the shuffle, not one per copy.
 """
 
 from __future__ import annotations
@@ -36,6 +36,7 @@ COVER = (0, 1, 3, 9)
 
 _ON_COVER = np.isin(np.arange(PERIOD), COVER)
 _SPANS = "_repeated_spans"
+_TO_THE_END = 2**31 - 1
 
 
 def _placed(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -117,14 +118,16 @@ def _window_rows(window: int):
 def repeated_windows(docs: DataFrame, window: int = 20) -> DataFrame:
     """Per document with repeats: ``doc_id``, and the arrays ``places`` and
     ``runs``, where windows ``places[i]`` to ``places[i] + runs[i] - 1`` (by
-    their first word, from 0) also start earlier in the corpus.
+    their first word, from 0) also start earlier in the corpus.  A run may
+    reach beyond the last window.
 
     ``docs`` has ``doc_id`` (long, not null) and ``text``.
     """
     if window < PERIOD:
         raise ValueError(f"a window has at least {PERIOD} words")
     utf8 = F.col("text").cast("binary").alias("text")
-    anchors = docs.select("doc_id", utf8).mapInArrow(
+    copies = _later_copies(docs)
+    anchors = docs.join(copies, "doc_id", "left_anti").select("doc_id", utf8).mapInArrow(
         _anchor_rows(window), "anchor long, doc_id long, place int, known boolean")
     shared = F.count(F.lit(1)).over(Window.partitionBy("anchor")) > 1
     candidates = (anchors.withColumn("shared", shared).where("known or shared")
@@ -132,8 +135,16 @@ def repeated_windows(docs: DataFrame, window: int = 20) -> DataFrame:
     windows = docs.join(candidates, "doc_id").select("doc_id", utf8, "places").mapInArrow(
         _window_rows(window), "one long, two long, doc_id long, place int, run int, known boolean")
     earlier = F.rank().over(Window.partitionBy("one", "two").orderBy("doc_id", "place")) > 1
-    return (windows.withColumn("earlier", earlier).where("known or earlier")
-            .groupBy("doc_id").agg(F.collect_list("place").alias("places"), F.collect_list("run").alias("runs")))
+    found = (windows.withColumn("earlier", earlier).where("known or earlier")
+             .groupBy("doc_id").agg(F.collect_list("place").alias("places"), F.collect_list("run").alias("runs")))
+    return found.union(copies.select("doc_id", F.array(F.lit(0)), F.array(F.lit(_TO_THE_END))))
+
+
+def _later_copies(docs: DataFrame) -> DataFrame:
+    """Ids of documents whose whole text is that of a smaller id."""
+    digest = docs.select("doc_id", F.xxhash64("text").alias("one"), F.xxhash64("text", F.lit(1)).alias("two"))
+    first = digest.groupBy("one", "two").agg(F.min("doc_id").alias("first"))
+    return digest.join(first, ["one", "two"]).where("doc_id > first").select("doc_id").distinct()
 
 
 def _cut(window: int):
@@ -149,9 +160,14 @@ def _cut(window: int):
                 continue
             starts = np.array([m.start() for m in word.finditer(text)] + [len(text)])
             edges = np.zeros(len(starts), np.int64)
-            np.add.at(edges, place, 1)
-            np.add.at(edges, np.asarray(place) + np.asarray(run) + window - 1, -1)
+            last = np.minimum(np.asarray(place, np.int64) + run, len(starts) - window)
+            real = last > place
+            np.add.at(edges, np.asarray(place)[real], 1)
+            np.add.at(edges, last[real] + window - 1, -1)
             gone = np.cumsum(edges[:-1]) > 0
+            if not gone.any():
+                out.append((text, len(gone), 0))
+                continue
             turns = np.flatnonzero(np.diff(np.r_[True, gone, True]))
             kept = [text[starts[a]:starts[b]] for a, b in zip(turns[::2], turns[1::2])]
             lead = "" if gone[0] else text[:starts[0]]
