@@ -28,6 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from regionlens.llm.components import first_with_same
 from regionlens.llm.words import gram_hashes, mix, signed, slices, word_hashes
 
 # {0, 1, 3, 9} modulo 13: every difference from 0 to 12 occurs between two members.
@@ -142,9 +143,8 @@ def repeated_windows(docs: DataFrame, window: int = 20) -> DataFrame:
 
 def _later_copies(docs: DataFrame) -> DataFrame:
     """Ids of documents whose whole text is that of a smaller id."""
-    digest = docs.select("doc_id", F.xxhash64("text").alias("one"), F.xxhash64("text", F.lit(1)).alias("two"))
-    first = digest.groupBy("one", "two").agg(F.min("doc_id").alias("first"))
-    return digest.join(first, ["one", "two"]).where("doc_id > first").select("doc_id").distinct()
+    digests = docs.select("doc_id", F.xxhash64("text").alias("one"), F.xxhash64("text", F.lit(1)).alias("two"))
+    return first_with_same(digests, ["one", "two"]).select("doc_id")
 
 
 def _cut(window: int):

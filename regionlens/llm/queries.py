@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regionlens.llm import passages
+from regionlens.llm import near_copies, passages
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -24,3 +24,10 @@ def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
     kept = passages.remove_repeated_passages(docs, window=20)
     words = F.btrim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+
+
+def near_copy_components(spark: SparkSession, tables: str) -> DataFrame:
+    """The group of near-identical documents each document belongs to: sets of
+    3-word runs that overlap by at least 85 % of their union."""
+    docs = _table(spark, tables, "documents").select("doc_id", "text")
+    return near_copies.near_copy_groups(spark, docs, shingle_words=3, percent=85)
