@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regionlens.llm import near_copies, passages
+from regionlens.llm import bitslices, near_copies, passages
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -31,3 +31,10 @@ def near_copy_components(spark: SparkSession, tables: str) -> DataFrame:
     3-word runs that overlap by at least 85 % of their union."""
     docs = _table(spark, tables, "documents").select("doc_id", "text")
     return near_copies.near_copy_groups(spark, docs, shingle_words=3, percent=85)
+
+
+def top_quantised_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """The 20 highest integer inner products of every 20th vector with all
+    others, components quantised to 1/64."""
+    return bitslices.top_by_inner_product(
+        _table(spark, tables, "embeddings"), F.col("vec_id") % 20 == 0, k=20, scale=64)
