@@ -105,18 +105,20 @@ def _compare_with_first(n: int, percent: int):
     """For one first document and up to about ``CHUNK`` others: which are
     linked, and how each differs from the first."""
 
-    def compare(others: pd.DataFrame, firsts: pd.DataFrame) -> pd.DataFrame:
-        base = _shingle_sets([firsts["text"].iloc[0]], n)[0]
+    def compare(group: pd.DataFrame) -> pd.DataFrame:
+        is_first = group["doc_id"] == group["first"]
+        first = group[is_first].iloc[0]
+        base = _shingle_sets([first["text"]], n)[0]
+        others = group[~is_first]
         out = []
         for start in range(0, len(others), 64):
             part = others.iloc[start:start + 64]
             for doc_id, own in zip(part["doc_id"], _shingle_sets(list(part["text"]), n)):
                 both = len(np.intersect1d(own, base, assume_unique=True))
-                union = len(own) + len(base) - both
-                linked = 100 * both >= percent * union
+                linked = 100 * both >= percent * (len(own) + len(base) - both)
                 apart = np.setxor1d(own, base, assume_unique=True).view(np.int64)
-                out.append((firsts["first"].iloc[0], doc_id, linked, len(own), len(base), apart))
-        return pd.DataFrame(out, columns=["first", "doc_id", "linked", "size", "base", "apart"])
+                out.append((first["doc_id"], doc_id, linked, len(own), apart))
+        return pd.DataFrame(out, columns=["first", "doc_id", "linked", "size", "apart"])
 
     return compare
 
@@ -218,10 +220,9 @@ def _checked(pairs: DataFrame, utf8: DataFrame, shingle_words: int, percent: int
     copied once for every ``CHUNK`` of them, and so shared by several tasks."""
     chunks = pairs.groupBy("first").agg(F.ceil(F.count(F.lit(1)) / F.lit(CHUNK)).cast("int").alias("n"))
     chunk = F.pmod(F.xxhash64("doc_id"), F.col("n")).cast("int")
-    others = pairs.join(chunks, "first").select("first", "doc_id", chunk.alias("chunk")).join(utf8, "doc_id")
-    firsts = (chunks.select(F.col("first").alias("doc_id"), F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("chunk"))
-              .join(utf8, "doc_id").select(F.col("doc_id").alias("first"), F.col("chunk").alias("chunk"),
-                                           F.col("text").alias("text")))
-    return others.groupBy("first", "chunk").cogroup(firsts.groupBy("first", "chunk")).applyInPandas(
+    others = pairs.join(chunks, "first").select("first", "doc_id", chunk.alias("chunk"))
+    firsts = chunks.select("first", F.col("first").alias("doc_id"), F.explode(F.sequence(F.lit(0), F.col("n") - 1)))
+    # Candidates grow with the corpus, so the texts meet them in a merge join at every size.
+    return others.union(firsts).join(utf8.hint("merge"), "doc_id").groupBy("first", "chunk").applyInPandas(
         _compare_with_first(shingle_words, percent),
-        "first long, doc_id long, linked boolean, size long, base long, apart array<long>")
+        "first long, doc_id long, linked boolean, size long, apart array<long>")
