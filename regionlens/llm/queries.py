@@ -6,10 +6,12 @@ Each function takes ``(spark, tables)``, where ``tables`` is the folder with
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regionlens.llm import bitslices, near_copies, passages
+from regionlens.llm import bitslices, near_copies, packing, passages, shards
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -38,3 +40,18 @@ def top_quantised_scores(spark: SparkSession, tables: str) -> DataFrame:
     others, components quantised to 1/64."""
     return bitslices.top_by_inner_product(
         _table(spark, tables, "embeddings"), F.col("vec_id") % 20 == 0, k=20, scale=64)
+
+
+def text_shards(spark: SparkSession, tables: str) -> DataFrame:
+    """All documents in 40 shards of near-equal bytes, equal texts together."""
+    docs = _table(spark, tables, "documents").select("doc_id", "text")
+    return shards.sharded(spark, docs, shards=40).withColumns(
+        {"law": F.lit("bytes"), "grown_shard": F.lit(None).cast("int")})
+
+
+def packed_sequences(spark: SparkSession, tables: str, tokenizers: str | None = None) -> DataFrame:
+    """All documents as pieces of sequences of at most 1,024 byte-BPE tokens.
+    ``tokenizers`` is the folder of vocabularies, by default $TOKENIZER_DIR."""
+    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    docs = _table(spark, tables, "documents").select("doc_id", "text")
+    return packing.packed_pieces(docs, os.path.join(folder, "byte_bpe_50k.json"), end_id=2, size=1024)
