@@ -100,8 +100,9 @@ def shard_starts(groups: DataFrame, shards: int, range_bits: int = RANGE_BITS) -
         # so can the groups in them.
         low = max(-(-sum(sizes) // shards), max(p[3] for p in parts))
         high = smallest_capacity(sizes, shards)
-        unsure = [i for i in _where_cuts_fall(sizes, shards, low, high) if parts[i][2] > 1]
-        if not unsure:
+        # At most one run of neighbouring parts for each cut.
+        unsure = _where_cuts_fall(sizes, shards, low, high)
+        if all(parts[i][2] == 1 for i in unsure):
             return [parts[i][0] for i in even_cuts(sizes, shards, high)]
         bits = min(64, bits + FINER_BITS)
         ranges = F.lit(False)
