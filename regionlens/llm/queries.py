@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regionlens.llm import bitslices, near_copies, packing, passages, shards
+from regionlens.llm import bitslices, language, near_copies, nearest, packing, page_text, passages, shards
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -55,3 +55,27 @@ def packed_sequences(spark: SparkSession, tables: str, tokenizers: str | None =
     folder = tokenizers or os.environ["TOKENIZER_DIR"]
     docs = _table(spark, tables, "documents").select("doc_id", "text")
     return packing.packed_pieces(docs, os.path.join(folder, "byte_bpe_50k.json"), end_id=2, size=1024)
+
+
+def page_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """The main text of every page, and its length in characters."""
+    texts = page_text.with_main_text(_table(spark, tables, "pages").select("page_id", "url", "html"))
+    return texts.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def languages(spark: SparkSession, tables: str, tokenizers: str | None = None) -> DataFrame:
+    """The language of every document.  A quarter of the documents, by a
+    checksum of their id, is held out of learning."""
+    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    docs = _table(spark, tables, "documents").select("doc_id", "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    model = language.learn_languages(
+        spark, docs.where(~held_out), os.path.join(folder, "piece_bpe_32k.model"), docs_per_language=500)
+    return model.predict(docs.select("doc_id", "text")).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """The 20 nearest others of every 20th vector, by inner product."""
+    return nearest.nearest_by_inner_product(
+        spark, _table(spark, tables, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
