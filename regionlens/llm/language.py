@@ -13,10 +13,12 @@ size the vocabulary bounds, reach the driver.
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
 from collections.abc import Iterator
 
+import ahocorasick
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -49,21 +51,25 @@ class Segmenter:
 
     def __init__(self, pieces: list[str], probabilities: np.ndarray):
         """``probabilities``: a row for each language."""
-        self.number = {piece: i for i, piece in enumerate(pieces)}
-        self.longest = max(map(len, pieces), default=1)
+        self.automaton = ahocorasick.Automaton()
+        for i, piece in enumerate(pieces):
+            self.automaton.add_word(piece, (len(piece), i))
+        self.automaton.make_automaton()
         self.tables = [row.tolist() for row in probabilities]
 
     def found(self, word: str) -> list[tuple[int, int, int]]:
         """(start, end, piece) of all pieces in the word, -1 for a character
         that isn't one, in the order of their ends."""
-        number, longest, out = self.number, self.longest, []
-        for end in range(1, len(word) + 1):
-            for start in range(max(0, end - longest), end):
-                piece = number.get(word[start:end])
-                if piece is not None:
-                    out.append((start, end, piece))
-                elif start == end - 1:
-                    out.append((start, end, -1))
+        out, single = [], 0
+        for last, (length, piece) in self.automaton.iter(word):
+            # The shortest piece comes last at its end; characters without one lie between.
+            while single < last:
+                out.append((single, single + 1, -1))
+                single += 1
+            out.append((last + 1 - length, last + 1, piece))
+            if length == 1:
+                single = last + 1
+        out += [(at, at + 1, -1) for at in range(single, len(word))]
         return out
 
     def log_scores(self, word: str) -> list[float]:
@@ -74,7 +80,7 @@ class Segmenter:
             forward = [1.0] + [0.0] * len(word)
             for start, end, piece in found:
                 forward[end] += forward[start] * (table[piece] if piece >= 0 else UNSEEN_CHARACTER)
-            out.append(np.log(max(forward[-1], 1e-300)))
+            out.append(math.log(max(forward[-1], 1e-300)))
         return out
 
     def expected(self, word: str, language: int) -> Iterator[tuple[int, float]]:

@@ -11,7 +11,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regionlens.llm import bitslices, language, near_copies, nearest, packing, page_text, passages, shards
+from regionlens.llm import (
+    bitslices,
+    language,
+    licences,
+    near_copies,
+    nearest,
+    packing,
+    page_text,
+    passages,
+    pieces,
+    shards,
+)
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -79,3 +90,16 @@ def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
     """The 20 nearest others of every 20th vector, by inner product."""
     return nearest.nearest_by_inner_product(
         spark, _table(spark, tables, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def piece_ids(spark: SparkSession, tables: str, tokenizers: str | None = None) -> DataFrame:
+    """Every document as SentencePiece ids, and the text decoded from them."""
+    model = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    docs = _table(spark, tables, "documents").select("doc_id", "text")
+    return pieces.with_decoded(pieces.encode(docs, model), model)
+
+
+def licence_notices(spark: SparkSession, tables: str) -> DataFrame:
+    """The licences whose notices stand in each document."""
+    docs = _table(spark, tables, "documents").select("doc_id", "text")
+    return licences.with_licences(docs).select("doc_id", "licences", "licence_sentences")
