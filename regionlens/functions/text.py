@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The patterns end in \z: $ would let a final line feed pass.
 # Optional sign, digits, optional fraction: '12', '-3', '45.500', '7.0'.
-DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 # Exactly YYYY-MM-DD; the calendar check is the cast.
-ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-DIGITS_TEXT = r"^[0-9]+$"
+ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+DIGITS_TEXT = r"^[0-9]+\z"
 # The literal text that marks a missing case metric counted as zero.
 MISSING_AS_ZERO = "NULL"
 

@@ -26,11 +26,10 @@ def daily_normalized(cases_r: DataFrame, population: DataFrame, metric: str = "n
 
 def daily_scaled(cases_r: DataFrame, metric: str = "new_cases", k: int = 1000,
                  name: str = "new_cases_thousands") -> DataFrame:
-    """Per (region, date): round(sum(metric) / k, 2), the quotient taken as an
-    exact decimal so halves round away from zero (1005 / 1000 -> 1.01)."""
-    total = F.sum(metric).cast("decimal(38,6)")
+    """Per (region, date): round(sum(metric) / k, 2), halves away from zero
+    (1005 / 1000 -> 1.01)."""
     return (cases_r.groupBy("region", "date")
-            .agg(F.round(total / F.lit(k).cast("decimal(10,0)"), 2).cast("double").alias(name)))
+            .agg(F.round(F.sum(metric) / F.lit(k), 2).alias(name)))
 
 
 def region_series(cases_r: DataFrame, metric: str = "new_cases",

@@ -75,7 +75,7 @@ def export_top(top: DataFrame, path: str) -> DataFrame:
 
 def export_each_region(ranked: DataFrame, path: str) -> DataFrame:
     """Write the 'all' scope of ``hashtags_each_region`` to ``path/all`` and
-    each region's rows under ``path/regions/region=<label>``; one
+    each region's rows under ``path/regions/<label>``; one
     materialization feeds every output."""
     ensure_checkpoint_dir(ranked.sparkSession)
     saved = ranked.checkpoint(eager=True)

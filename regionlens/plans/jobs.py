@@ -137,8 +137,9 @@ def builtin_region_dim(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cases_with_region(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Valid case reports with their dictionary region, newest date first."""
-    return Inputs(spark, tables_dir).cases_r.orderBy(F.col("date").desc_nulls_first())
+    """Valid case reports with their dictionary region, newest date first.
+    The other keys let the sort split a day with very many rows."""
+    return Inputs(spark, tables_dir).cases_r.orderBy(F.col("date").desc_nulls_first(), "region", "country")
 
 
 def economy_with_region(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -152,7 +153,7 @@ def case_economy_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
     inputs = Inputs(spark, tables_dir)
     catalog.register_views({"cases": inputs.cases_r, "economy": inputs.economy_r,
                             "panel": inputs.panel})
-    return inputs.panel.orderBy("region", "gdp_per_capita")
+    return inputs.panel.orderBy("region", "gdp_per_capita", "country", "date", "new_cases")
 
 
 def stage_panel_table(spark: SparkSession, tables_dir: str, name: str | None = None) -> DataFrame:

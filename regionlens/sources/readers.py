@@ -85,20 +85,11 @@ class TableSet:
         return f"{self.folder}/{self.file_name(name)}"
 
     def stream_source(self, name: str) -> tuple[str, str | None]:
-        """(folder, file-name filter) for streaming a table: a table stored as
-        a folder of part files streams that folder; a single file streams its
-        parent folder filtered to that file's name."""
+        """(path, file-name filter) for streaming a table.  The path is a glob
+        that only this table matches, so a single file and a folder of part
+        files are read the same way."""
         path = self.path(name)
-        if not hasattr(self.spark, "_jsparkSession"):
-            # Spark Connect: no client-side file system access; a folder
-            # filter on the table name covers the single-file layout.
-            return self.folder, self.file_name(name)
-        jvm = self.spark.sparkContext._jvm
-        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if fs.getFileStatus(hadoop_path).isDirectory():
-            return path, None
-        return self.folder, self.file_name(name)
+        return f"{path[:-1]}[{path[-1]}]", None
 
     def raw_cases(self) -> DataFrame:
         return read_case_reports(self.spark, self.path("daily_cases"), self.fmt)

@@ -31,12 +31,11 @@ def write_top_csv(df: DataFrame, path: str, order: Sequence[Column], n: int = 10
 
 def write_csv_by_region(df: DataFrame, path: str, region: str = "region",
                         order: Sequence[Column] = ()) -> None:
-    """Write header-less CSV under ``path/region=<label>/``, one folder per
-    region present, where the label is the region name without whitespace.
-    The files hold the other columns; the folder names the region.
-
-    One distributed write covers every region; rows are sorted within each."""
-    out = df.withColumn(region, region_label(F.col(region))).repartition(region)
-    if order:
-        out = out.sortWithinPartitions(region, *order)
-    out.write.mode("errorifexists").partitionBy(region).csv(path, header=False)
+    """Write a small, bounded result as header-less CSV under ``path/<label>/``,
+    one folder per region present, where the label is the region name without
+    whitespace.  The rows keep their region, so regions whose names differ
+    only in whitespace share a folder and stay apart in it."""
+    labelled = df.withColumn("_label", region_label(F.col(region)))
+    for row in labelled.select("_label").distinct().collect():
+        own = labelled.where(F.col("_label").eqNullSafe(row["_label"])).drop("_label")
+        write_single_csv(own.orderBy(region, *order), f"{path}/{row['_label']}")

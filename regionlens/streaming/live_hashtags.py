@@ -53,6 +53,6 @@ def start_live_hashtag_counts(spark: SparkSession, source: str, dimension: DataF
 
 def read_hashtag_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     """Current counts: per (region, hashtag), the count of the latest epoch."""
-    log = spark.read.schema(COUNTS.add("epoch", T.LongType())).parquet(out_dir)
+    log = spark.read.schema(T.StructType([*COUNTS, T.StructField("epoch", T.LongType())])).parquet(out_dir)
     return (log.groupBy("region", "hashtag")
             .agg(F.max_by("count", "epoch").alias("count")))

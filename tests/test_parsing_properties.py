@@ -35,16 +35,16 @@ def year_plain(text):
 
 
 numbers = st.one_of(
-    st.none(), st.just("NULL"), st.just("null"), st.just(""), st.just(" 5"),
+    st.none(), st.just("NULL"), st.just("null"), st.just(""), st.just(" 5"), st.just("12\n"),
     st.from_regex(r"[+-]?[0-9]{1,6}(\.[0-9]{1,3})?", fullmatch=True),
     st.from_regex(r"[0-9]{1,3}[.,eE][0-9]{0,2}", fullmatch=True),
     st.text(alphabet="0123456789.-+ aN", max_size=6))
 dates = st.one_of(
-    st.none(), st.just("null"), st.just("NULL"), st.just("2021-06-31"), st.just("2020-1-2"),
+    st.none(), st.just("null"), st.just("NULL"), st.just("2021-06-31"), st.just("2021-01-01\n"), st.just("2020-1-2"),
     st.dates(dt.date(1990, 1, 1), dt.date(2030, 12, 31)).map(lambda d: d.isoformat()),
     st.dates(dt.date(2019, 1, 1), dt.date(2022, 12, 31)).map(lambda d: d.strftime("%d/%m/%Y")),
     st.from_regex(r"20[0-9]{2}-[0-9]{2}-[0-9]{2}", fullmatch=True))
-years = st.one_of(st.none(), st.from_regex(r"[0-9]{1,12}", fullmatch=True), st.just("2020 "),
+years = st.one_of(st.none(), st.from_regex(r"[0-9]{1,12}", fullmatch=True), st.just("2020 "), st.just("2020\n"),
                   st.just("-2020"), st.just("20.0"))
 
 

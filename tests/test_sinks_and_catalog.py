@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from regionlens.plans import jobs
+from regionlens.sources.sinks import write_csv_by_region
 from regionlens.plans.hashtag_reports import export_each_region, export_top
 from regionlens.sources import catalog
 from regionlens.sources.readers import read_case_reports, read_gdp_years
@@ -31,11 +32,20 @@ def test_export_each_region_folders(spark):
          ("all", "Country Not Found", "y", 4)],
         "scope string, region string, hashtag string, count long")
     export_each_region(ranked, out)
-    assert sorted(os.listdir(os.path.join(out, "regions")))[-1] == "region=AmberCoast"
+    assert sorted(os.listdir(os.path.join(out, "regions")))[-1] == "AmberCoast"
     assert not any("Country" in d for d in os.listdir(os.path.join(out, "regions")))
     assert spark.read.csv(os.path.join(out, "all")).count() == 2
 
 
+def test_regions_that_differ_in_spaces_share_a_folder_and_stay_apart(spark):
+    out = os.path.join(tempfile.mkdtemp(prefix="export-"), "each")
+    rows = [("North America", 2), ("NorthAmerica", 1), ("Europe", 3)]
+    write_csv_by_region(spark.createDataFrame(rows, "region string, n int"), out)
+    assert sorted(os.listdir(out)) == ["Europe", "NorthAmerica"]
+    assert {tuple(r) for r in spark.read.csv(f"{out}/NorthAmerica").collect()} == {
+        ("North America", "2"), ("NorthAmerica", "1")}
+
+
 def test_staged_panel_reads_back_and_is_dropped(spark, sf0001):
     staged = jobs.stage_panel_table(spark, sf0001, name="panel_stage_test")
     panel = jobs.case_economy_panel(spark, sf0001)
