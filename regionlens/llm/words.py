@@ -61,7 +61,7 @@ def gram_hashes(words: np.ndarray, n: int, seed: int = 0) -> np.ndarray:
     size = len(words)
     if size < n:
         return np.empty(0, np.uint64)
-    level, width, result, covered = mix(words ^ (_ODD * np.uint64(seed))), 1, None, 0
+    level, width, result, covered = mix(words ^ np.uint64(int(_ODD) * seed % 2**64)), 1, None, 0
     while True:
         if n & width:
             if result is None:
