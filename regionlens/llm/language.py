@@ -17,6 +17,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -34,7 +35,9 @@ LETTERS = re.compile(r"[^\W\d_]{1,30}")
 # Of a character that no piece covers, and what a piece counts at least.
 UNSEEN_CHARACTER = 1e-8
 LEAST_COUNT = 0.05
-KNOWN_WORDS = 200_000
+KNOWN_WORDS = 400_000
+# Words scored in one pass: bounds its arrays.
+TOGETHER = 10_000
 
 
 def vocabulary(path: str) -> list[str]:
@@ -53,15 +56,19 @@ class Segmenter:
         """``probabilities``: a row for each language."""
         self.automaton = ahocorasick.Automaton()
         for i, piece in enumerate(pieces):
-            self.automaton.add_word(piece, (len(piece), i))
+            self.automaton.add_word(piece, i)
         self.automaton.make_automaton()
+        self.lengths = np.array([len(piece) for piece in pieces], np.int64)
         self.tables = [row.tolist() for row in probabilities]
+        # By piece; the last row is that of a character without one.
+        self.weights = np.vstack([probabilities.T, np.full(len(probabilities), UNSEEN_CHARACTER)])
 
     def found(self, word: str) -> list[tuple[int, int, int]]:
         """(start, end, piece) of all pieces in the word, -1 for a character
         that isn't one, in the order of their ends."""
         out, single = [], 0
-        for last, (length, piece) in self.automaton.iter(word):
+        for last, piece in self.automaton.iter(word):
+            length = int(self.lengths[piece])
             # The shortest piece comes last at its end; characters without one lie between.
             while single < last:
                 out.append((single, single + 1, -1))
@@ -72,16 +79,36 @@ class Segmenter:
         out += [(at, at + 1, -1) for at in range(single, len(word))]
         return out
 
-    def log_scores(self, word: str) -> list[float]:
-        """Log-probability of the word in each language."""
-        word = "▁" + word
-        found, out = self.found(word), []
-        for table in self.tables:
-            forward = [1.0] + [0.0] * len(word)
-            for start, end, piece in found:
-                forward[end] += forward[start] * (table[piece] if piece >= 0 else UNSEEN_CHARACTER)
-            out.append(math.log(max(forward[-1], 1e-300)))
-        return out
+    def log_scores(self, words: list[str]) -> np.ndarray:
+        """Log-probabilities of the words (letters only): a row for each word, a
+        column for each language.  One forward pass advances all words together,
+        character by character."""
+        # No piece holds a ▁ but at its start, so none crosses into the next word.
+        joined = "▁" + "▁".join(words)
+        last, pieces = np.fromiter(chain.from_iterable(self.automaton.iter(joined)), np.int64).reshape(-1, 2).T
+        ends, lengths = last + 1, self.lengths[pieces]
+        alone = np.ones(len(joined) + 1, bool)
+        alone[0] = False
+        alone[ends[lengths == 1]] = False
+        alone = np.flatnonzero(alone)
+        ends, lengths = np.r_[ends, alone], np.r_[lengths, np.ones(len(alone), np.int64)]
+        pieces = np.r_[pieces, np.full(len(alone), -1)]
+
+        sizes = np.array([len(word) + 1 for word in words])
+        starts = np.cumsum(sizes) - sizes
+        word = np.repeat(np.arange(len(words)), sizes)[ends - 1]
+        reached = ends - starts[word]
+        order = np.argsort(reached * len(words) + word)
+        word, reached, lengths, pieces = word[order], reached[order], lengths[order], pieces[order]
+        forward = np.zeros((sizes.max() + 1, len(words), self.weights.shape[1]))
+        forward[0] = 1.0
+        levels = np.searchsorted(reached, np.arange(1, len(forward) + 1))
+        for end, (low, high) in enumerate(zip(levels[:-1], levels[1:]), 1):
+            own = word[low:high]
+            heads = np.flatnonzero(np.diff(own, prepend=-1))
+            steps = forward[end - lengths[low:high], own] * self.weights[pieces[low:high]]
+            forward[end, own[heads]] = np.add.reduceat(steps, heads)
+        return np.log(np.maximum(forward[sizes, np.arange(len(words))], 1e-300))
 
     def expected(self, word: str, language: int) -> Iterator[tuple[int, float]]:
         """How often each piece is used, on average over the segmentations."""
@@ -147,32 +174,53 @@ class LanguageModel:
             {"lang_pred": F.col("_guess.lang_pred"), "score": F.col("_guess.score")}).drop("_guess")
 
 
+def _runs(texts: pd.Series) -> Iterator[tuple[np.ndarray, list[str]]]:
+    """The words of all texts, up to ``KNOWN_WORDS`` at a time, and the number
+    of the text that each stands in."""
+    words: list[str] = []
+    lengths = np.zeros(len(texts), np.int64)
+    for i, text in enumerate(texts):
+        own = _words(text)
+        lengths[i] = len(own)
+        words += own
+        if len(words) >= KNOWN_WORDS or i == len(texts) - 1:
+            owner = np.repeat(np.arange(len(texts)), lengths)
+            for start in range(0, len(words), KNOWN_WORDS):
+                yield owner[start:start + KNOWN_WORDS], words[start:start + KNOWN_WORDS]
+            words = []
+            lengths[:] = 0
+
+
 def _guesses(model: LanguageModel):
+    n_languages = len(model.languages)
+
     def guess(texts):
         segmenter = Segmenter(model.pieces, model.probabilities)
-        scores = np.zeros((KNOWN_WORDS, max(1, len(model.languages))))
+        scores = np.zeros((KNOWN_WORDS, n_languages))
         row_of: dict[str, int] = {}
         for part in texts:
-            out = []
-            for text in part:
-                words = _words(text) if model.languages else []
-                if not words:
-                    out.append((UNKNOWN, 0.0))
-                    continue
-                total = np.zeros(len(model.languages))
-                for start in range(0, len(words), KNOWN_WORDS):
-                    some = words[start:start + KNOWN_WORDS]
-                    new = set(some).difference(row_of)
-                    if len(row_of) + len(new) > KNOWN_WORDS:
-                        row_of.clear()
-                        new = set(some)
-                    for word in new:
-                        scores[len(row_of)] = segmenter.log_scores(word)
-                        row_of[word] = len(row_of)
-                    total += scores[[row_of[w] for w in some]].sum(axis=0)
-                best = int(total.argmax())
-                out.append((model.languages[best], float(1 / np.exp(total - total[best]).sum())))
-            yield pd.DataFrame(out, columns=["lang_pred", "score"])
+            totals, n_words = np.zeros((len(part), n_languages)), np.zeros(len(part), np.int64)
+            for owner, words in _runs(part) if n_languages else ():
+                new = list(set(words).difference(row_of))
+                if len(row_of) + len(new) > KNOWN_WORDS:
+                    row_of.clear()
+                    new = list(set(words))
+                for start in range(0, len(new), TOGETHER):
+                    some = new[start:start + TOGETHER]
+                    rows = range(len(row_of), len(row_of) + len(some))
+                    scores[rows.start:rows.stop] = segmenter.log_scores(some)
+                    row_of.update(zip(some, rows))
+                found = np.fromiter(map(row_of.__getitem__, words), np.int64, len(words))
+                n_words += np.bincount(owner, minlength=len(part))
+                for language in range(n_languages):
+                    totals[:, language] += np.bincount(owner, scores[found, language], len(part))
+            known = n_words > 0
+            names, shares = np.full(len(part), UNKNOWN, object), np.zeros(len(part))
+            if known.any():
+                own = totals[known]
+                names[known] = np.array(model.languages, object)[own.argmax(axis=1)]
+                shares[known] = 1 / np.exp(own - own.max(axis=1, keepdims=True)).sum(axis=1)
+            yield pd.DataFrame({"lang_pred": names, "score": shares})
 
     return guess
 

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from regionlens.llm.language import Segmenter, learn_languages
+from regionlens.llm.language import UNSEEN_CHARACTER, Segmenter, learn_languages
 
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
@@ -17,14 +17,17 @@ def test_forward_sum_equals_listing_all_segmentations():
     table = np.array([[0.2, 0.1, 0.15, 0.05, 0.1, 0.3, 0.1]])
 
     def total(word):
-        return 1.0 if not word else sum(
-            table[0, i] * total(word[len(p):]) for i, p in enumerate(pieces) if word.startswith(p))
+        if not word:
+            return 1.0
+        unseen = UNSEEN_CHARACTER * total(word[1:]) if word[0] not in pieces else 0.0
+        return unseen + sum(table[0, i] * total(word[len(p):]) for i, p in enumerate(pieces) if word.startswith(p))
 
     segmenter = Segmenter(pieces, table)
-    for word in ("a", "abab", "babaab"):
-        assert math.isclose(segmenter.log_scores(word)[0], math.log(total("▁" + word)))
+    words = ["a", "abab", "x", "babaab", "abxxa"]
+    for word, (score,) in zip(words, segmenter.log_scores(words)):
+        assert math.isclose(score, math.log(total("▁" + word)))
         used = list(segmenter.expected(word, 0))
-        assert math.isclose(sum(share * len(pieces[p]) for p, share in used), len(word) + 1)
+        assert math.isclose(sum(share * len(pieces[p]) for p, share in used), len(word) + 1 - word.count("x"))
 
 
 @pytest.fixture(scope="module")
