@@ -2,9 +2,9 @@
 
 All case roll-ups come from one aggregation pass:
 
-1. per (region, country, date): distinct rounded daily values, maxima and
-   row counts, so repeated reports collapse in the map-side partial
-   aggregation before anything is shuffled;
+1. per (region, country, date, value): maxima and row counts, so repeated
+   reports collapse in the map-side partial aggregation before anything is
+   shuffled (skipped by reports that average nothing);
 2. per (region, country): means over distinct (date, value) pairs, maxima,
    the inferred population and the row count (the panel's GDP weight);
 3. per region: sums of the country figures.
@@ -26,47 +26,43 @@ from regionlens.functions.numeric import nonzero, percent_change, safe_ratio
 KEYS = ("region", "country")
 
 
-def country_case_stats(cases_r: DataFrame) -> DataFrame:
+AVERAGED = ("new_cases", "new_cases_per_million")
+
+
+def country_case_stats(cases_r: DataFrame, averages: Sequence[str] = AVERAGED) -> DataFrame:
     """Per (region, country) statistics of case rows.
 
     new_cases_mean / new_cases_per_million_mean: mean of the value rounded
     half away from zero over distinct (date, value) pairs, after dropping
-    NULL and 0.  total_cases_max / total_cases_per_million_max: numeric
-    maxima.  total_cases_kept_max: maximum of rounded, non-zero totals.
-    population: largest total_cases / total_cases_per_million (millions).
-    rows: number of case rows, repeats counted."""
-    new_v = nonzero(F.round("new_cases"))
-    rate_v = nonzero(F.round("new_cases_per_million"))
-    # The distinct rounded values of one country-day: a handful of reports at
-    # most, however many times they repeat, so the sets stay tiny and are
-    # merged map-side before the shuffle on (region, country, date).
-    daily = cases_r.groupBy(*KEYS, "date").agg(
-        F.collect_set(new_v).alias("new_set"),
-        F.collect_set(rate_v).alias("rate_set"),
-        F.max("total_cases").alias("total_max"),
-        F.max("total_cases_per_million").alias("total_rate_max"),
-        F.max(nonzero(F.round("total_cases"))).alias("total_kept_max"),
-        F.max(safe_ratio(F.col("total_cases"), F.col("total_cases_per_million"))).alias("population"),
-        F.count(F.lit(1)).alias("rows"))
-    daily = daily.select(
-        *KEYS, "total_max", "total_rate_max", "total_kept_max", "population", "rows",
-        _array_sum("new_set").alias("new_sum"), F.size("new_set").alias("new_n"),
-        _array_sum("rate_set").alias("rate_sum"), F.size("rate_set").alias("rate_n"))
-    return daily.groupBy(*KEYS).agg(
-        safe_ratio(F.sum("new_sum"), F.sum("new_n")).alias("new_cases_mean"),
-        safe_ratio(F.sum("rate_sum"), F.sum("rate_n")).alias("new_cases_per_million_mean"),
-        F.max("total_max").alias("total_cases_max"),
-        F.max("total_rate_max").alias("total_cases_per_million_max"),
-        F.max("total_kept_max").alias("total_cases_kept_max"),
-        F.max("population").alias("population"),
-        F.sum("rows").alias("rows"))
-
-
-def _array_sum(name: str) -> Column:
-    """Sum of a double array; NULL when it is empty."""
-    values = F.col(name)
-    return F.when(F.size(values) > 0,
-                  F.aggregate(values, F.lit(0.0).cast("double"), lambda acc, v: acc + v))
+    NULL and 0; NULL for a metric not in ``averages``.  total_cases_max /
+    total_cases_per_million_max: numeric maxima.  total_cases_kept_max:
+    maximum of rounded, non-zero totals.  population: largest total_cases /
+    total_cases_per_million (millions).  rows: number of case rows, repeats
+    counted."""
+    largest = {
+        "total_cases_max": F.col("total_cases"),
+        "total_cases_per_million_max": F.col("total_cases_per_million"),
+        "total_cases_kept_max": nonzero(F.round("total_cases")),
+        "population": safe_ratio(F.col("total_cases"), F.col("total_cases_per_million")),
+    }
+    maxima = [F.max(value).alias(name) for name, value in largest.items()]
+    missing = {f"{m}_mean": F.lit(None).cast("double") for m in AVERAGED if m not in averages}
+    if not averages:
+        return cases_r.groupBy(*KEYS).agg(*maxima, F.count(F.lit(1)).alias("rows")).withColumns(missing)
+    # One row per case row and averaged metric, so that plain hash aggregation
+    # finds the distinct values, however many times they repeat.
+    values = F.array(*[F.struct(F.lit(m).alias("metric"), nonzero(F.round(m)).alias("value")) for m in averages])
+    distinct = (cases_r.select("*", F.inline(values))
+                .groupBy(*KEYS, "date", "metric", "value")
+                .agg(*maxima, F.count(F.lit(1)).alias("rows")))
+
+    def of(metric: str, column: str) -> Column:
+        return F.when(F.col("metric") == F.lit(metric), F.col(column))
+
+    return distinct.groupBy(*KEYS).agg(
+        *[safe_ratio(F.sum(of(m, "value")), F.count(of(m, "value"))).alias(f"{m}_mean") for m in averages],
+        *[F.max(name).alias(name) for name in largest],
+        F.sum(of(averages[0], "rows")).alias("rows")).withColumns(missing)
 
 
 @dataclass(frozen=True)
@@ -93,13 +89,14 @@ def economy_year_sums(economy_r: DataFrame, years: YearPair = YearPair(),
 
 
 def regional_measures(cases_r: DataFrame, economy_r: DataFrame | None = None,
-                      years: YearPair = YearPair()) -> DataFrame:
-    """Region-level sums of ``country_case_stats``.
+                      years: YearPair = YearPair(), averages: Sequence[str] = AVERAGED) -> DataFrame:
+    """Region-level sums of ``country_case_stats``; the sums of means that are
+    not in ``averages`` are NULL.
 
     With ``economy_r`` the countries are those of the case/economy panel and
     GDP sums weighted by each country's case-row count are added, which
     equals summing the panel's repeated rows without building the panel."""
-    stats = country_case_stats(cases_r)
+    stats = country_case_stats(cases_r, averages)
     sums = [
         F.sum("new_cases_mean").alias("new_cases_mean_sum"),
         F.sum("new_cases_per_million_mean").alias("new_cases_per_million_mean_sum"),
@@ -157,6 +154,13 @@ def _case_report_definition(name: str) -> Report:
     raise ValueError(f"unknown case report: {name}")
 
 
+def averages_of(name: str) -> tuple[str, ...]:
+    """The metrics that the case report averages."""
+    if name == "avg_new_case_rates_summed":
+        return ("new_cases_per_million",)
+    return ("new_cases",) if name.startswith("avg_") else ()
+
+
 def case_report(measures: DataFrame, name: str) -> DataFrame:
     """One case report of ``regional_measures`` -> (region, <column>)."""
     report = _case_report_definition(name)

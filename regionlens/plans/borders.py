@@ -12,6 +12,8 @@ def latest_rate(cases_r: DataFrame, metric: str = "total_cases_per_million") ->
     """Per country, ``metric`` on its newest date with a non-null value; the
     largest value when that date has several -> (country, rate)."""
     return (cases_r.where(F.col(metric).isNotNull())
+            # A plain maximum first: it hashes the raw rows, a struct would have them sorted.
+            .groupBy("country", "date").agg(F.max(metric).alias(metric))
             .groupBy("country")
             .agg(F.max(F.struct("date", metric)).alias("_latest"))
             .select("country", F.col(f"_latest.{metric}").alias("rate")))

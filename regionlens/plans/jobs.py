@@ -7,6 +7,7 @@ named by ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from regionlens.operators import approx, hashtags, prepare, rankings, rollups, series
 from regionlens.plans import borders, discussion, hashtag_reports, peak_reports, validation
-from regionlens.settings import ensure_checkpoint_dir, new_work_dir
+from regionlens.settings import new_work_dir
 from regionlens.sources import catalog, sinks
 from regionlens.sources.builtin import builtin_dimension
 from regionlens.sources.readers import TableSet
@@ -83,11 +84,11 @@ class Inputs:
     def post_regions(self) -> DataFrame:
         return hashtags.post_regions(self.flat_posts, self.dimension)
 
-    def panel_measures(self) -> DataFrame:
-        return rollups.regional_measures(self.cases_r, self.economy_r)
+    def panel_measures(self, averages: Sequence[str] = ()) -> DataFrame:
+        return rollups.regional_measures(self.cases_r, self.economy_r, averages=averages)
 
-    def case_measures(self) -> DataFrame:
-        return rollups.regional_measures(self.cases_r)
+    def case_measures(self, averages: Sequence[str] = ()) -> DataFrame:
+        return rollups.regional_measures(self.cases_r, averages=averages)
 
     def region_population(self) -> DataFrame:
         return rollups.case_report(self.panel_measures(), "region_population")
@@ -158,13 +159,15 @@ def case_economy_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stage_panel_table(spark: SparkSession, tables_dir: str, name: str | None = None) -> DataFrame:
     """Stage the panel as a table partitioned by region and bucketed by
-    country, read it back, and drop it; returns the rows read back, saved to
-    the checkpoint folder before the drop.  Without ``name`` each run stages
+    country, read it back, and drop it; returns the rows read back, saved as
+    Parquet under the checkpoint folder before the drop.  Without ``name`` each run stages
     under a table name of its own; a given name replaces that table."""
-    ensure_checkpoint_dir(spark)
+    copy = new_work_dir(spark, "staged-panel")
     name = name or f"panel_stage_{uuid.uuid4().hex}"
-    with catalog.staged_table(Inputs(spark, tables_dir).panel, name, "region", "country") as table:
-        return table.checkpoint(eager=True)
+    with catalog.staged_table(Inputs(spark, tables_dir).panel, name, "region", "country",
+                              by_bucket=False) as table:
+        table.write.parquet(copy)
+        return spark.read.schema(table.schema).parquet(copy)
 
 
 def country_series(spark: SparkSession, tables_dir: str, country: str = "Port d'Ambre") -> DataFrame:
@@ -202,16 +205,16 @@ def unknown_countries(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def regional_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All eight scorecard reports as (report, region, value), one pass."""
-    return rollups.scorecard(Inputs(spark, tables_dir).panel_measures())
+    return rollups.scorecard(Inputs(spark, tables_dir).panel_measures(rollups.AVERAGED))
 
 
 def _panel_report(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    report = rollups.case_report(Inputs(spark, tables_dir).panel_measures(), name)
+    report = rollups.case_report(Inputs(spark, tables_dir).panel_measures(rollups.averages_of(name)), name)
     return rankings.order_ranking(report, report.columns[1], descending=False)
 
 
 def _case_report(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    report = rollups.case_report(Inputs(spark, tables_dir).case_measures(), name)
+    report = rollups.case_report(Inputs(spark, tables_dir).case_measures(rollups.averages_of(name)), name)
     return rankings.order_ranking(report, report.columns[1], descending=False)
 
 
@@ -522,26 +525,33 @@ def landlocked_rate_gaps(spark, tables_dir):
 
 # Streams
 
-def live_region_totals(spark, tables_dir):
+FILES_PER_BATCH = 1000
+
+
+def live_region_totals(spark, tables_dir, max_files_per_trigger=FILES_PER_BATCH):
     """Consume the case reports as a stream to the end; returns the region
-    totals it leaves behind."""
+    totals it leaves behind.  A batch takes up to ``max_files_per_trigger``
+    files, so a failure repeats no more than those."""
     from regionlens.streaming.live_totals import read_region_totals, start_live_region_totals
     inputs = Inputs(spark, tables_dir)
     work = new_work_dir(spark, "live-region-totals")
     source, file_glob = inputs.tables.stream_source("daily_cases")
     query = start_live_region_totals(spark, source, inputs.dimension,
-                                     f"{work}/totals", f"{work}/checkpoint", file_glob=file_glob)
+                                     f"{work}/totals", f"{work}/checkpoint", file_glob=file_glob,
+                                     max_files_per_trigger=max_files_per_trigger)
     query.awaitTermination()
     return read_region_totals(spark, f"{work}/totals")
 
 
-def live_hashtag_counts(spark, tables_dir):
-    """Consume the posts as a stream to the end; returns the counts table."""
+def live_hashtag_counts(spark, tables_dir, max_files_per_trigger=FILES_PER_BATCH):
+    """Consume the posts as a stream to the end, up to ``max_files_per_trigger``
+    files in a batch; returns the counts table."""
     from regionlens.streaming.live_hashtags import read_hashtag_counts, start_live_hashtag_counts
     inputs = Inputs(spark, tables_dir)
     work = new_work_dir(spark, "live-hashtag-counts")
     source, file_glob = inputs.tables.stream_source("posts")
     query = start_live_hashtag_counts(spark, source, inputs.dimension,
-                                      f"{work}/counts", f"{work}/checkpoint", file_glob=file_glob)
+                                      f"{work}/counts", f"{work}/checkpoint", file_glob=file_glob,
+                                      max_files_per_trigger=max_files_per_trigger)
     query.awaitTermination()
     return read_hashtag_counts(spark, f"{work}/counts")

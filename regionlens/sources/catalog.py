@@ -28,7 +28,7 @@ _AUTO_BUCKETED_SCAN = "spark.sql.sources.bucketing.autoBucketedScan.enabled"
 
 @contextlib.contextmanager
 def staged_table(df: DataFrame, name: str, partition_by: str, bucket_by: str,
-                 buckets: int = 40) -> Iterator[DataFrame]:
+                 buckets: int = 40, by_bucket: bool = True) -> Iterator[DataFrame]:
     """Save ``df`` as a catalog table partitioned by ``partition_by`` and
     bucketed on ``bucket_by``, yield it as read back, and drop it on exit,
     also after a failure.  An existing table of that name is replaced.
@@ -38,10 +38,11 @@ def staged_table(df: DataFrame, name: str, partition_by: str, bucket_by: str,
     AQE splits a partition that a hot key makes too large and merges small
     ones, so one country holding much of the data does not land in one task.
     Equality filters on ``bucket_by`` then read one bucket file per partition,
-    and joins or aggregations keyed on it skip the shuffle.  While the
-    context is open, Spark's automatic choice to read bucketed tables as
-    plain files is switched off (and restored on exit), because that choice
-    would also give up the bucket pruning of such filters."""
+    and joins or aggregations keyed on it skip the shuffle.  For them, Spark's
+    automatic choice to read bucketed tables as plain files is switched off
+    while the context is open (and restored on exit).  A bucketed read has one
+    task per bucket: pass ``by_bucket=False`` to read the whole table back in
+    as many tasks as its size calls for."""
     spark = df.sparkSession
     columns = df.columns
     (df.hint("rebalance", partition_by, bucket_by)
@@ -50,7 +51,7 @@ def staged_table(df: DataFrame, name: str, partition_by: str, bucket_by: str,
        .bucketBy(buckets, bucket_by)
        .saveAsTable(name))
     previous = spark.conf.get(_AUTO_BUCKETED_SCAN, None)
-    spark.conf.set(_AUTO_BUCKETED_SCAN, "false")
+    spark.conf.set(_AUTO_BUCKETED_SCAN, str(not by_bucket).lower())
     try:
         yield spark.table(name).select(*columns)
     finally:

@@ -4,19 +4,27 @@ State is one row per (region, country): the newest date with a total and the
 largest total on that date.  A late report for an older date loses the
 comparison and changes nothing.  Spark cannot chain a second aggregate after
 the first in complete mode, so the region sums are computed in foreachBatch
-from the (country-sized) state table and the result folder is overwritten,
-which makes a replayed batch harmless.
+from the (country-sized) state table.  Every batch writes them to a folder of its
+own, ``<out>/epoch=<id>``, so a replayed batch replaces its own rows and readers
+always find the totals of the batch before.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from regionlens.operators.prepare import attach_region, typed_cases
 from regionlens.schemas import RAW_CASES
 
+TOTALS = T.StructType([
+    T.StructField("region", T.StringType()),
+    T.StructField("total_cases", T.DoubleType()),
+    T.StructField("epoch", T.LongType()),
+])
+
 
 def latest_totals(prepared: DataFrame) -> DataFrame:
     """Per (region, country): struct(date, total_cases) of the newest date,
@@ -37,7 +45,7 @@ def start_live_region_totals(spark: SparkSession, source: str, dimension: DataFr
                              file_glob: str | None = None) -> StreamingQuery:
     """Start the stream over the Parquet files in the folder ``source``
     (only names matching ``file_glob`` when given).  Region totals
-    are rewritten under ``out_dir`` after every batch; progress is kept in
+    are written under ``out_dir`` after every batch; progress is kept in
     ``checkpoint``."""
     reader = spark.readStream.schema(RAW_CASES)
     if max_files_per_trigger:
@@ -47,7 +55,8 @@ def start_live_region_totals(spark: SparkSession, source: str, dimension: DataFr
     prepared = attach_region(typed_cases(reader.parquet(source)), dimension)
 
     def write_batch(batch: DataFrame, epoch_id: int) -> None:
-        region_totals(batch).write.mode("overwrite").parquet(out_dir)
+        # A row per region: one file, which appears whole.
+        region_totals(batch).repartition(1).write.mode("overwrite").parquet(f"{out_dir}/epoch={epoch_id}")
 
     writer = (latest_totals(prepared).writeStream
               .outputMode("complete")
@@ -58,4 +67,6 @@ def start_live_region_totals(spark: SparkSession, source: str, dimension: DataFr
 
 
 def read_region_totals(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(out_dir)
+    """Current totals: per region, that of the latest epoch."""
+    log = spark.read.schema(TOTALS).parquet(out_dir)
+    return log.groupBy("region").agg(F.max_by("total_cases", "epoch").alias("total_cases"))

@@ -78,3 +78,18 @@ def test_typed_tables_take_predicates_at_the_scan(spark, sf0001):
     change_plan = _plan(rollups.period_change(typed.economy_r))
     assert re.search(r"PushedFilters: \[[^\]]*LessThan\(date,", series_plan)
     assert re.search(r"PushedFilters: \[[^\]]*In\(year, \[2019,2020\]\)", change_plan)
+
+
+AVERAGE_JOBS = ["avg_new_cases", "avg_new_case_rates_summed", "avg_new_cases_per_million", "rollup_avg",
+                "rollup_avg_per_million", "regional_scorecard", "border_rate_gaps", "landlocked_rate_gaps"]
+
+
+@pytest.mark.parametrize("name", AVERAGE_JOBS)
+def test_raw_case_rows_are_hashed_not_sorted(spark, sf0001, name):
+    lines = _plan(getattr(jobs, name)(spark, sf0001)).splitlines()
+    scans = [i for i, line in enumerate(lines) if "FileScan" in line and "daily_cases" in line]
+    assert scans
+    for scan in scans:
+        nearest = next(line for line in reversed(lines[:scan]) if "Aggregate" in line)
+        assert re.search(r"[ -]HashAggregate", nearest), nearest
+    assert "ObjectHashAggregate" not in "".join(lines)
