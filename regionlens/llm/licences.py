@@ -99,9 +99,10 @@ def with_licences(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``docs`` with ``licences``, the sorted names of the licences whose notices
     stand in the text, and ``licence_sentences``, the identifiers found in order.
     A null or empty text has none.  Both columns are replaced where they exist."""
-    # The same normal form as the texts', worked out by Spark when it plans the query.
+    # The same normal form as the texts'.  Spark folds it into a constant when it plans the
+    # query; it wouldn't fold a transform, and would build the map again for every sentence.
     known = F.map_from_arrays(
-        F.transform(F.array(*map(F.lit, SENTENCES.values())), _normal), F.array(*map(F.lit, SENTENCES)))
+        F.array(*[_normal(F.lit(sentence)) for sentence in SENTENCES.values()]), F.array(*map(F.lit, SENTENCES)))
     text = F.coalesce(F.col(text_col), F.lit(""))
     by_sentence, by_line = (_identifiers(text, ends, known) for ends in (SENTENCE_END, LINE_END))
 
