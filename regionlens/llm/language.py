@@ -38,6 +38,8 @@ LEAST_COUNT = 0.05
 KNOWN_WORDS = 400_000
 # Words scored in one pass: bounds its arrays.
 TOGETHER = 10_000
+# Parts of a language whose ids are ranked apart when its sample is chosen.
+GROUPS = 16
 
 
 def vocabulary(path: str) -> list[str]:
@@ -225,15 +227,26 @@ def _guesses(model: LanguageModel):
     return guess
 
 
+def smallest_hashes(labelled: DataFrame, per_language: int) -> DataFrame:
+    """``doc_id`` and ``lang`` of the rows with the smallest hashes of their id,
+    ``per_language`` of each language.  A language is ranked in ``GROUPS`` parts
+    first, so that the task that ranks all of it reads a bounded number of rows."""
+
+    def first(ids: DataFrame, *keys: str) -> DataFrame:
+        by_hash = Window.partitionBy(*keys).orderBy(F.xxhash64("doc_id"), "doc_id")
+        return ids.withColumn("n", F.row_number().over(by_hash)).where(F.col("n") <= per_language)
+
+    ids = labelled.select("doc_id", "lang", F.pmod(F.xxhash64("doc_id"), F.lit(GROUPS)).alias("part"))
+    return first(first(ids, "lang", "part"), "lang").select("doc_id", "lang")
+
+
 def learn_languages(spark: SparkSession, labelled: DataFrame, vocabulary_path: str, docs_per_language: int = 500,
                     rounds: int = 3) -> LanguageModel:
     """A model of the languages in ``labelled`` (``doc_id``, ``text``, ``lang``),
     from ``docs_per_language`` documents of each: those with the smallest hash
     of their id.  Rows with a null text or language are not used."""
     usable = labelled.where("lang is not null and text is not null and doc_id is not null")
-    by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = usable.select("doc_id", "lang").withColumn("n", F.row_number().over(by_hash)).where(
-        F.col("n") <= docs_per_language).select("doc_id").distinct()
+    chosen = smallest_hashes(usable, docs_per_language).select("doc_id").distinct()
     # At most docs_per_language ids for each language.
     sample = usable.select("doc_id", "text", "lang").join(F.broadcast(chosen), "doc_id").select(
         F.col("text"), "lang")

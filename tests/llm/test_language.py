@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from regionlens.llm.language import UNSEEN_CHARACTER, Segmenter, learn_languages
+from regionlens.llm.language import UNSEEN_CHARACTER, Segmenter, learn_languages, smallest_hashes
 
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
@@ -52,3 +52,12 @@ def test_odd_rows(spark, learned):
     assert got[5][0] in model.languages and 0 <= got[5][1] <= 1
     nothing = learn_languages(spark, docs.withColumns({"doc_id": F.lit(1), "lang": F.lit(None).cast("string")}), VOCABULARY)
     assert {r.lang_pred for r in nothing.predict(docs).collect()} == {"und"}
+
+
+def test_sample_holds_the_smallest_hashes_of_each_language(spark):
+    docs = spark.range(3000).select(
+        F.col("id").alias("doc_id"), F.when(F.col("id") % 100 == 0, "fr").otherwise("de").alias("lang"))
+    by_hash = docs.withColumn("h", F.xxhash64("doc_id")).orderBy("h", "doc_id").collect()
+    expected = {r.doc_id for lang in ("de", "fr") for r in [r for r in by_hash if r.lang == lang][:50]}
+    got = [r.doc_id for r in smallest_hashes(docs, 50).collect()]
+    assert len(got) == 80 and set(got) == expected
