@@ -1,10 +1,12 @@
 """Run one job from the command line.
 
     python -m regionlens <job> <tables_folder> [--out FOLDER] [--show N]
+        [--typed-cases PATH --typed-economy PATH]
 
 The job's result is written as Parquet to ``--out`` when given (the folder
-must not exist), otherwise its first ``--show`` rows are printed.  Use
-``--list`` to see the job names.  Session settings come from the usual Spark
+must not exist), otherwise its first ``--show`` rows are printed.  With
+typed tables, as ``ingest_daily_cases`` and ``ingest_gdp_years`` write them, a
+report doesn't parse the raw ones.  Use ``--list`` to see the job names.  Session settings come from the usual Spark
 configuration (spark-submit options or spark-defaults.conf).
 """
 
@@ -29,6 +31,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("tables", nargs="?", help="folder holding the input tables")
     parser.add_argument("--out", help="write the result here as Parquet")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing")
+    parser.add_argument("--typed-cases", help="typed case table to read instead of the raw one")
+    parser.add_argument("--typed-economy", help="typed economy table to read instead of the raw one")
     parser.add_argument("--list", action="store_true", help="list the job names")
     args = parser.parse_args(argv)
     if args.list:
@@ -36,9 +40,14 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in job_names() or not args.tables:
         parser.error("give a job name (see --list) and a tables folder")
+    if bool(args.typed_cases) != bool(args.typed_economy):
+        parser.error("give both typed tables or none")
     from regionlens.plans import jobs
     spark = build_session(f"regionlens-{args.job}")
-    result = getattr(jobs, args.job)(spark, args.tables)
+    tables = args.tables
+    if args.typed_cases:
+        tables = jobs.Inputs.from_typed(spark, tables, args.typed_cases, args.typed_economy)
+    result = getattr(jobs, args.job)(spark, tables)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     else:

@@ -1,6 +1,6 @@
 """Ready-made jobs: one function per report, each taking a SparkSession and
-the folder that holds the input tables (``TableSet`` names), returning a
-DataFrame.  Jobs that export or stage data write under the shared folder
+the folder that holds the input tables (``TableSet`` names) or ``Inputs``
+prepared from it, returning a DataFrame.  Jobs that export or stage data write under the shared folder
 named by ``spark.checkpoint.dir``.
 """
 
@@ -94,431 +94,435 @@ class Inputs:
         return rollups.case_report(self.panel_measures(), "region_population")
 
 
+def _inputs(spark: SparkSession, tables: str | Inputs) -> Inputs:
+    return tables if isinstance(tables, Inputs) else Inputs(spark, tables)
+
+
 # Ingest and preparation
 
-def ingest_daily_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ingest_daily_cases(spark: SparkSession, tables: str | Inputs) -> DataFrame:
     """Type the raw case reports and write them as a Parquet table; returns
     the table as written."""
     out = new_work_dir(spark, "daily_cases")
-    sinks.write_table(Inputs(spark, tables_dir).cases, out)
+    sinks.write_table(_inputs(spark, tables).cases, out)
     return spark.read.parquet(out)
 
 
-def ingest_gdp_years(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ingest_gdp_years(spark: SparkSession, tables: str | Inputs) -> DataFrame:
     """Type the raw GDP rows and write them as a Parquet table; returns the
     table as written."""
     out = new_work_dir(spark, "gdp_years")
-    sinks.write_table(Inputs(spark, tables_dir).economy, out)
+    sinks.write_table(_inputs(spark, tables).economy, out)
     return spark.read.parquet(out)
 
 
-def region_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
+def region_dimension(spark: SparkSession, tables: str | Inputs) -> DataFrame:
     """One row per distinct (region, country) of the dictionary.  Countries
     listed under more than one region are written as a finding under the
     checkpoint folder and logged."""
-    dimension = Inputs(spark, tables_dir).dimension
+    dimension = _inputs(spark, tables).dimension
     validation.report_multi_region_countries(
         prepare.multi_region_countries(dimension), new_work_dir(spark, "dictionary-findings"))
     return dimension
 
 
-def multi_region_countries(spark: SparkSession, tables_dir: str) -> DataFrame:
+def multi_region_countries(spark: SparkSession, tables: str | Inputs) -> DataFrame:
     """Dictionary check: countries listed under more than one region."""
-    return prepare.multi_region_countries(Inputs(spark, tables_dir).dimension)
+    return prepare.multi_region_countries(_inputs(spark, tables).dimension)
 
 
-def builtin_region_dim(spark: SparkSession, tables_dir: str) -> DataFrame:
+def builtin_region_dim(spark: SparkSession, tables: str | Inputs) -> DataFrame:
     """The built-in dictionary as (region, country), with how many located
     posts of the data set name each country."""
-    inputs = Inputs(spark, tables_dir)
+    inputs = _inputs(spark, tables)
     located = (inputs.flat_posts.where(F.col("located")).groupBy("country")
                .agg(F.count(F.lit(1)).alias("posts")))
     return (builtin_dimension(spark).join(located, "country", "left")
             .select("region", "country", F.coalesce(F.col("posts"), F.lit(0)).alias("posts")))
 
 
-def cases_with_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+def cases_with_region(spark: SparkSession, tables: str | Inputs) -> DataFrame:
     """Valid case reports with their dictionary region, newest date first.
     The other keys let the sort split a day with very many rows."""
-    return Inputs(spark, tables_dir).cases_r.orderBy(F.col("date").desc_nulls_first(), "region", "country")
+    return _inputs(spark, tables).cases_r.orderBy(F.col("date").desc_nulls_first(), "region", "country")
 
 
-def economy_with_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+def economy_with_region(spark: SparkSession, tables: str | Inputs) -> DataFrame:
     """Typed GDP rows with their dictionary region."""
-    return Inputs(spark, tables_dir).economy_r
+    return _inputs(spark, tables).economy_r
 
 
-def case_economy_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
+def case_economy_panel(spark: SparkSession, tables: str | Inputs) -> DataFrame:
     """The panel, ordered by region then GDP per capita; the prepared cases,
     economy and panel are registered as the views cases, economy and panel."""
-    inputs = Inputs(spark, tables_dir)
+    inputs = _inputs(spark, tables)
     catalog.register_views({"cases": inputs.cases_r, "economy": inputs.economy_r,
                             "panel": inputs.panel})
     return inputs.panel.orderBy("region", "gdp_per_capita", "country", "date", "new_cases")
 
 
-def stage_panel_table(spark: SparkSession, tables_dir: str, name: str | None = None) -> DataFrame:
+def stage_panel_table(spark: SparkSession, tables: str | Inputs, name: str | None = None) -> DataFrame:
     """Stage the panel as a table partitioned by region and bucketed by
     country, read it back, and drop it; returns the rows read back, saved as
     Parquet under the checkpoint folder before the drop.  Without ``name`` each run stages
     under a table name of its own; a given name replaces that table."""
     copy = new_work_dir(spark, "staged-panel")
     name = name or f"panel_stage_{uuid.uuid4().hex}"
-    with catalog.staged_table(Inputs(spark, tables_dir).panel, name, "region", "country",
+    with catalog.staged_table(_inputs(spark, tables).panel, name, "region", "country",
                               by_bucket=False) as table:
         table.write.parquet(copy)
         return spark.read.schema(table.schema).parquet(copy)
 
 
-def country_series(spark: SparkSession, tables_dir: str, country: str = "Port d'Ambre") -> DataFrame:
+def country_series(spark: SparkSession, tables: str | Inputs, country: str = "Port d'Ambre") -> DataFrame:
     """One country's distinct daily new-case values from the panel view,
     through SQL with the name as a bound parameter."""
-    inputs = Inputs(spark, tables_dir)
+    inputs = _inputs(spark, tables)
     catalog.register_views({"panel": inputs.panel})
     return catalog.sql(spark, COUNTRY_SERIES_SQL, country=country)
 
 
-def distinct_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
+def distinct_observations(spark: SparkSession, tables: str | Inputs) -> DataFrame:
     """Distinct daily (region, country, date, new_cases) observations of the panel."""
-    return prepare.distinct_observations(Inputs(spark, tables_dir).panel_cases_r)
+    return prepare.distinct_observations(_inputs(spark, tables).panel_cases_r)
 
 
-def list_regions(spark: SparkSession, tables_dir: str) -> DataFrame:
+def list_regions(spark: SparkSession, tables: str | Inputs) -> DataFrame:
     """Distinct region names of the dictionary, ascending."""
-    return prepare.list_regions(TableSet(spark, tables_dir).region_dict()).orderBy("region")
+    return prepare.list_regions(_inputs(spark, tables).tables.region_dict()).orderBy("region")
 
 
-def region_countries(spark: SparkSession, tables_dir: str) -> DataFrame:
+def region_countries(spark: SparkSession, tables: str | Inputs) -> DataFrame:
     """(region, country) pairs present on both sides of the panel."""
-    inputs = Inputs(spark, tables_dir)
+    inputs = _inputs(spark, tables)
     return prepare.region_countries(inputs.cases_r, inputs.economy_r)
 
 
-def unknown_countries(spark: SparkSession, tables_dir: str) -> DataFrame:
+def unknown_countries(spark: SparkSession, tables: str | Inputs) -> DataFrame:
     """Country names in cases, economy and posts that the dictionary lacks, with row counts."""
-    inputs = Inputs(spark, tables_dir)
+    inputs = _inputs(spark, tables)
     t = inputs.tables
     return validation.unknown_countries(t.raw_cases(), t.raw_economy(), t.posts(), inputs.dimension)
 
 
 # Scorecard and roll-ups
 
-def regional_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+def regional_scorecard(spark: SparkSession, tables: str | Inputs) -> DataFrame:
     """All eight scorecard reports as (report, region, value), one pass."""
-    return rollups.scorecard(Inputs(spark, tables_dir).panel_measures(rollups.AVERAGED))
+    return rollups.scorecard(_inputs(spark, tables).panel_measures(rollups.AVERAGED))
 
 
-def _panel_report(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    report = rollups.case_report(Inputs(spark, tables_dir).panel_measures(rollups.averages_of(name)), name)
+def _panel_report(spark: SparkSession, tables: str | Inputs, name: str) -> DataFrame:
+    report = rollups.case_report(_inputs(spark, tables).panel_measures(rollups.averages_of(name)), name)
     return rankings.order_ranking(report, report.columns[1], descending=False)
 
 
-def _case_report(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    report = rollups.case_report(Inputs(spark, tables_dir).case_measures(rollups.averages_of(name)), name)
+def _case_report(spark: SparkSession, tables: str | Inputs, name: str) -> DataFrame:
+    report = rollups.case_report(_inputs(spark, tables).case_measures(rollups.averages_of(name)), name)
     return rankings.order_ranking(report, report.columns[1], descending=False)
 
 
-def avg_new_cases(spark, tables_dir):
+def avg_new_cases(spark, tables):
     """Per region, the sum of its countries' mean daily new cases."""
-    return _panel_report(spark, tables_dir, "avg_new_cases")
+    return _panel_report(spark, tables, "avg_new_cases")
 
 
-def avg_new_case_rates_summed(spark, tables_dir):
+def avg_new_case_rates_summed(spark, tables):
     """Per region, the sum of its countries' mean daily new cases per million."""
-    return _panel_report(spark, tables_dir, "avg_new_case_rates_summed")
+    return _panel_report(spark, tables, "avg_new_case_rates_summed")
 
 
-def avg_new_cases_per_million(spark, tables_dir):
+def avg_new_cases_per_million(spark, tables):
     """Per region, summed mean daily new cases over the region's population."""
-    return _panel_report(spark, tables_dir, "avg_new_cases_per_million")
+    return _panel_report(spark, tables, "avg_new_cases_per_million")
 
 
-def total_cases(spark, tables_dir):
+def total_cases(spark, tables):
     """Per region, the sum of its countries' highest running totals."""
-    return _panel_report(spark, tables_dir, "total_cases")
+    return _panel_report(spark, tables, "total_cases")
 
 
-def total_case_rates_summed(spark, tables_dir):
+def total_case_rates_summed(spark, tables):
     """Per region, the sum of its countries' highest totals per million."""
-    return _panel_report(spark, tables_dir, "total_case_rates_summed")
+    return _panel_report(spark, tables, "total_case_rates_summed")
 
 
-def total_cases_per_million(spark, tables_dir):
+def total_cases_per_million(spark, tables):
     """Per region, summed highest rounded totals over the region's population."""
-    return _panel_report(spark, tables_dir, "total_cases_per_million")
+    return _panel_report(spark, tables, "total_cases_per_million")
 
 
-def region_population(spark, tables_dir):
+def region_population(spark, tables):
     """Per region, the population in millions inferred from its countries' totals."""
-    return Inputs(spark, tables_dir).region_population()
+    return _inputs(spark, tables).region_population()
 
 
-def panel_with_population(spark, tables_dir):
+def panel_with_population(spark, tables):
     """Every panel row with its region's inferred population."""
-    inputs = Inputs(spark, tables_dir)
+    inputs = _inputs(spark, tables)
     return rollups.with_population(inputs.panel, inputs.region_population())
 
 
-def gdp_change(spark, tables_dir):
+def gdp_change(spark, tables):
     """Per region, case-weighted percent change of GDP from 2019 to 2020."""
-    report = rollups.gdp_change(Inputs(spark, tables_dir).panel_measures(), "current_prices_gdp")
+    report = rollups.gdp_change(_inputs(spark, tables).panel_measures(), "current_prices_gdp")
     return rankings.order_ranking(report, "delta_gdp")
 
 
-def gdp_per_capita_change(spark, tables_dir):
+def gdp_per_capita_change(spark, tables):
     """Per region, case-weighted percent change of summed GDP per capita."""
-    report = rollups.gdp_change(Inputs(spark, tables_dir).panel_measures(), "gdp_per_capita")
+    report = rollups.gdp_change(_inputs(spark, tables).panel_measures(), "gdp_per_capita")
     return rankings.order_ranking(report, "delta_gdp")
 
 
-def rollup_avg(spark, tables_dir):
+def rollup_avg(spark, tables):
     """avg_new_cases over every reporting dictionary country."""
-    return _case_report(spark, tables_dir, "avg_new_cases")
+    return _case_report(spark, tables, "avg_new_cases")
 
 
-def rollup_max(spark, tables_dir):
+def rollup_max(spark, tables):
     """total_cases over every reporting dictionary country."""
-    return _case_report(spark, tables_dir, "total_cases")
+    return _case_report(spark, tables, "total_cases")
 
 
-def rollup_avg_per_million(spark, tables_dir):
+def rollup_avg_per_million(spark, tables):
     """rollup_avg over the population of every reporting dictionary country."""
-    return _case_report(spark, tables_dir, "avg_new_cases_per_million")
+    return _case_report(spark, tables, "avg_new_cases_per_million")
 
 
-def rollup_max_per_million(spark, tables_dir):
+def rollup_max_per_million(spark, tables):
     """Summed highest rounded totals over every reporting country's population."""
-    return _case_report(spark, tables_dir, "total_cases_per_million")
+    return _case_report(spark, tables, "total_cases_per_million")
 
 
-def period_change(spark, tables_dir):
+def period_change(spark, tables):
     """Per region, unweighted percent change of GDP from 2019 to 2020 over 2019."""
-    return rollups.period_change(Inputs(spark, tables_dir).economy_r)
+    return rollups.period_change(_inputs(spark, tables).economy_r)
 
 
-def pair_years(spark, tables_dir):
+def pair_years(spark, tables):
     """Per region, summed GDP per capita of 2019 and 2020 side by side."""
-    return rollups.pair_years(Inputs(spark, tables_dir).economy_r)
+    return rollups.pair_years(_inputs(spark, tables).economy_r)
 
 
 # Rankings over every case row
 
-def _ranking(spark, tables_dir, metric, op):
-    ranked = rankings.rank_by_metric(Inputs(spark, tables_dir).cases_r, metric, op)
+def _ranking(spark, tables, metric, op):
+    ranked = rankings.rank_by_metric(_inputs(spark, tables).cases_r, metric, op)
     return rankings.order_ranking(ranked, metric)
 
 
-def rank_avg(spark, tables_dir):
+def rank_avg(spark, tables):
     """Regions by mean daily new cases per million over all rows, highest first."""
-    return _ranking(spark, tables_dir, "new_cases_per_million", "avg")
+    return _ranking(spark, tables, "new_cases_per_million", "avg")
 
 
-def rank_latest(spark, tables_dir):
+def rank_latest(spark, tables):
     """Every row on the latest date with its region and running total, highest first."""
-    return _ranking(spark, tables_dir, "total_cases", "latest")
+    return _ranking(spark, tables, "total_cases", "latest")
 
 
-def rank_max(spark, tables_dir):
+def rank_max(spark, tables):
     """Regions by the largest total cases per million, highest first."""
-    return _ranking(spark, tables_dir, "total_cases_per_million", "max")
+    return _ranking(spark, tables, "total_cases_per_million", "max")
 
 
-def rank_sum(spark, tables_dir):
+def rank_sum(spark, tables):
     """Regions by the sum of all daily new cases, highest first."""
-    return _ranking(spark, tables_dir, "new_cases", "sum")
+    return _ranking(spark, tables, "new_cases", "sum")
 
 
 # Daily series
 
-def daily_normalized(spark, tables_dir):
+def daily_normalized(spark, tables):
     """Per region and day, new cases over the region's population, two decimals."""
-    inputs = Inputs(spark, tables_dir)
+    inputs = _inputs(spark, tables)
     return series.daily_normalized(inputs.cases_r, inputs.region_population())
 
 
-def daily_scaled(spark, tables_dir):
+def daily_scaled(spark, tables):
     """Per region and day, new cases in thousands, two decimals."""
-    return series.daily_scaled(Inputs(spark, tables_dir).cases_r)
+    return series.daily_scaled(_inputs(spark, tables).cases_r)
 
 
-def region_series(spark, tables_dir):
+def region_series(spark, tables):
     """Daily new cases per region before the cutoff, with the day index."""
-    return series.region_series(Inputs(spark, tables_dir).cases_r)
+    return series.region_series(_inputs(spark, tables).cases_r)
 
 
-def region_series_per_million(spark, tables_dir):
+def region_series_per_million(spark, tables):
     """region_series over the region's population."""
-    inputs = Inputs(spark, tables_dir)
+    inputs = _inputs(spark, tables)
     return series.series_per_million(series.region_series(inputs.cases_r),
                                      inputs.region_population())
 
 
 # Peaks and correlations
 
-def first_major_peak(spark, tables_dir):
+def first_major_peak(spark, tables):
     """Each country's first major peak of daily new cases."""
-    return peak_reports.country_major_peaks(Inputs(spark, tables_dir).cases_r)
+    return peak_reports.country_major_peaks(_inputs(spark, tables).cases_r)
 
 
-def first_local_peak(spark, tables_dir):
+def first_local_peak(spark, tables):
     """Each country's first strict local peak of daily new cases, 50 above its neighbours."""
-    return peak_reports.country_local_peaks(Inputs(spark, tables_dir).cases_r)
+    return peak_reports.country_local_peaks(_inputs(spark, tables).cases_r)
 
 
-def days_to_first_peak(spark, tables_dir):
+def days_to_first_peak(spark, tables):
     """Per region, the mean day of its countries' first major peaks."""
-    return peak_reports.days_to_first_peak(Inputs(spark, tables_dir).panel_cases_r)
+    return peak_reports.days_to_first_peak(_inputs(spark, tables).panel_cases_r)
 
 
-def gdp_peak_correlation(spark, tables_dir):
+def gdp_peak_correlation(spark, tables):
     """Per region, correlation of 2020 GDP per capita with first-peak height."""
-    inputs = Inputs(spark, tables_dir)
+    inputs = _inputs(spark, tables)
     return peak_reports.gdp_peak_correlation(inputs.panel_cases_r, inputs.economy_r)
 
 
-def country_mean_gdp(spark, tables_dir):
+def country_mean_gdp(spark, tables):
     """Per country, mean 2020 GDP per capita over its distinct daily panel rows."""
-    inputs = Inputs(spark, tables_dir)
+    inputs = _inputs(spark, tables)
     return peak_reports.country_mean_gdp(inputs.panel_cases_r, inputs.economy_r)
 
 
-def grouped_correlation(spark, tables_dir):
+def grouped_correlation(spark, tables):
     """Per region, correlation of 2020 GDP per capita with the highest rate."""
-    inputs = Inputs(spark, tables_dir)
+    inputs = _inputs(spark, tables)
     return peak_reports.gdp_rate_correlation(inputs.panel_cases_r, inputs.economy_r)
 
 
-def share_rising(spark, tables_dir):
+def share_rising(spark, tables):
     """Share of countries whose last week of new cases averages above the week before."""
-    return peak_reports.share_rising(Inputs(spark, tables_dir).cases_r)
+    return peak_reports.share_rising(_inputs(spark, tables).cases_r)
 
 
-def approx_new_cases_quantiles(spark, tables_dir):
+def approx_new_cases_quantiles(spark, tables):
     """Per region, approximate median and 90th percentile of daily new cases."""
-    return approx.approx_quantiles(Inputs(spark, tables_dir).cases_r, ["region"], "new_cases",
+    return approx.approx_quantiles(_inputs(spark, tables).cases_r, ["region"], "new_cases",
                                    (0.5, 0.9), ("median_new_cases", "p90_new_cases"))
 
 
 # Posts and hashtags
 
-def ingest_posts(spark, tables_dir):
+def ingest_posts(spark, tables):
     """Posts flattened to id, time, country, lower-cased tags and located."""
-    return Inputs(spark, tables_dir).flat_posts
+    return _inputs(spark, tables).flat_posts
 
 
-def post_regions(spark, tables_dir):
+def post_regions(spark, tables):
     """Located posts with their region, or Country Not Found."""
-    return Inputs(spark, tables_dir).post_regions
+    return _inputs(spark, tables).post_regions
 
 
-def tag_counts(spark, tables_dir):
+def tag_counts(spark, tables):
     """Occurrences of every hashtag across all posts."""
-    return hashtags.tag_counts(Inputs(spark, tables_dir).flat_posts)
+    return hashtags.tag_counts(_inputs(spark, tables).flat_posts)
 
 
-def tag_counts_by_region(spark, tables_dir):
+def tag_counts_by_region(spark, tables):
     """Occurrences of every hashtag per region of located posts."""
-    return hashtags.tag_counts(Inputs(spark, tables_dir).post_regions, ["region"])
+    return hashtags.tag_counts(_inputs(spark, tables).post_regions, ["region"])
 
 
-def multi_tag_posts(spark, tables_dir):
+def multi_tag_posts(spark, tables):
     """Posts with two or more tags, repeats counted."""
-    return hashtags.multi_tag_posts(Inputs(spark, tables_dir).flat_posts)
+    return hashtags.multi_tag_posts(_inputs(spark, tables).flat_posts)
 
 
-def posts_with_topic(spark, tables_dir):
+def posts_with_topic(spark, tables):
     """Posts carrying a topic tag, with how many."""
-    return hashtags.posts_with_topic(Inputs(spark, tables_dir).flat_posts)
+    return hashtags.posts_with_topic(_inputs(spark, tables).flat_posts)
 
 
-def hashtags_by_region(spark, tables_dir, region=None, out_dir=None):
+def hashtags_by_region(spark, tables, region=None, out_dir=None):
     """Top 100 (region, hashtag) counts, exported as one header-less CSV."""
-    top = hashtag_reports.hashtags_by_region(Inputs(spark, tables_dir).post_regions, region)
+    top = hashtag_reports.hashtags_by_region(_inputs(spark, tables).post_regions, region)
     return hashtag_reports.export_top(top, out_dir or new_work_dir(spark, "hashtags-by-region"))
 
 
-def hashtags_each_region(spark, tables_dir, out_dir=None):
+def hashtags_each_region(spark, tables, out_dir=None):
     """Overall and per-region top 100 hashtag counts, exported per region."""
-    inputs = Inputs(spark, tables_dir)
+    inputs = _inputs(spark, tables)
     regions = prepare.list_regions(inputs.tables.region_dict())
     ranked = hashtag_reports.hashtags_each_region(inputs.post_regions, regions)
     return hashtag_reports.export_each_region(
         ranked, out_dir or new_work_dir(spark, "hashtags-each-region"))
 
 
-def hashtags_by_builtin_region(spark, tables_dir):
+def hashtags_by_builtin_region(spark, tables):
     """Top 100 (region, hashtag) counts of located posts placed with the
     built-in dictionary instead of the data set's dictionary file."""
-    located = hashtags.post_regions(Inputs(spark, tables_dir).flat_posts, builtin_dimension(spark))
+    located = hashtags.post_regions(_inputs(spark, tables).flat_posts, builtin_dimension(spark))
     return hashtag_reports.hashtags_by_region(located)
 
 
-def cooccurring_hashtags(spark, tables_dir, out_dir=None):
+def cooccurring_hashtags(spark, tables, out_dir=None):
     """Top 100 non-topic tags of topic posts, exported as one header-less CSV."""
-    top = hashtag_reports.cooccurring_hashtags(Inputs(spark, tables_dir).flat_posts)
+    top = hashtag_reports.cooccurring_hashtags(_inputs(spark, tables).flat_posts)
     return hashtag_reports.export_top(top, out_dir or new_work_dir(spark, "cooccurring-hashtags"))
 
 
-def daily_topic_posts(spark, tables_dir):
+def daily_topic_posts(spark, tables):
     """Per day, distinct posts, distinct topic posts and their share."""
-    return discussion.daily_topic_posts(Inputs(spark, tables_dir).flat_posts)
+    return discussion.daily_topic_posts(_inputs(spark, tables).flat_posts)
 
 
-def topic_share_by_region(spark, tables_dir):
+def topic_share_by_region(spark, tables):
     """Per region, distinct located posts, topic posts and their share."""
-    return discussion.topic_share_by_region(Inputs(spark, tables_dir).post_regions)
+    return discussion.topic_share_by_region(_inputs(spark, tables).post_regions)
 
 
-def weekly_tag_trend_by_region(spark, tables_dir):
+def weekly_tag_trend_by_region(spark, tables):
     """Hashtag occurrences per region and ISO week."""
-    return discussion.weekly_tag_trend(Inputs(spark, tables_dir).post_regions)
+    return discussion.weekly_tag_trend(_inputs(spark, tables).post_regions)
 
 
-def discussion_trend(spark, tables_dir):
+def discussion_trend(spark, tables):
     """Slope of daily topic-post counts and whether it rises or falls."""
-    return discussion.discussion_trend(Inputs(spark, tables_dir).flat_posts)
+    return discussion.discussion_trend(_inputs(spark, tables).flat_posts)
 
 
-def peak_discussion_days(spark, tables_dir):
+def peak_discussion_days(spark, tables):
     """The ten days with the most topic posts."""
-    return discussion.peak_discussion_days(Inputs(spark, tables_dir).flat_posts)
+    return discussion.peak_discussion_days(_inputs(spark, tables).flat_posts)
 
 
-def cohort_discussion_correlation(spark, tables_dir):
+def cohort_discussion_correlation(spark, tables):
     """Correlation of weekly cases aged 5-30 with weekly topic posts."""
-    inputs = Inputs(spark, tables_dir)
+    inputs = _inputs(spark, tables)
     return discussion.cohort_discussion_correlation(inputs.tables.age_cases(), inputs.flat_posts)
 
 
-def case_discussion_daily(spark, tables_dir):
+def case_discussion_daily(spark, tables):
     """Per region and day, new cases beside located topic posts."""
-    inputs = Inputs(spark, tables_dir)
+    inputs = _inputs(spark, tables)
     return discussion.case_discussion_daily(inputs.cases_r, inputs.post_regions)
 
 
-def approx_distinct_tags_by_region(spark, tables_dir):
+def approx_distinct_tags_by_region(spark, tables):
     """Per region, an estimate of distinct hashtags within a few percent."""
-    occurrences = hashtags.tag_occurrences(Inputs(spark, tables_dir).post_regions, ["region"])
+    occurrences = hashtags.tag_occurrences(_inputs(spark, tables).post_regions, ["region"])
     return approx.approx_distinct(occurrences, ["region"], "hashtag", "distinct_tags")
 
 
-def approx_top_hashtags(spark, tables_dir):
+def approx_top_hashtags(spark, tables):
     """Hashtags above 0.1% of all occurrences, with counts."""
-    occurrences = hashtags.tag_occurrences(Inputs(spark, tables_dir).flat_posts)
+    occurrences = hashtags.tag_occurrences(_inputs(spark, tables).flat_posts)
     return approx.heavy_hitters(occurrences, "hashtag")
 
 
 # Borders
 
-def border_rate_gaps(spark, tables_dir):
+def border_rate_gaps(spark, tables):
     """The five bordering pairs with the largest gap in latest cases per million."""
-    inputs = Inputs(spark, tables_dir)
+    inputs = _inputs(spark, tables)
     return borders.border_rate_gaps(inputs.cases_r, inputs.tables.borders())
 
 
-def landlocked_rate_gaps(spark, tables_dir):
+def landlocked_rate_gaps(spark, tables):
     """The five landlocked countries with the largest gap to a neighbour."""
-    inputs = Inputs(spark, tables_dir)
+    inputs = _inputs(spark, tables)
     return borders.landlocked_rate_gaps(inputs.cases_r, inputs.tables.borders(),
                                         inputs.tables.landlocked())
 
@@ -528,12 +532,12 @@ def landlocked_rate_gaps(spark, tables_dir):
 FILES_PER_BATCH = 1000
 
 
-def live_region_totals(spark, tables_dir, max_files_per_trigger=FILES_PER_BATCH):
+def live_region_totals(spark, tables, max_files_per_trigger=FILES_PER_BATCH):
     """Consume the case reports as a stream to the end; returns the region
     totals it leaves behind.  A batch takes up to ``max_files_per_trigger``
     files, so a failure repeats no more than those."""
     from regionlens.streaming.live_totals import read_region_totals, start_live_region_totals
-    inputs = Inputs(spark, tables_dir)
+    inputs = _inputs(spark, tables)
     work = new_work_dir(spark, "live-region-totals")
     source, file_glob = inputs.tables.stream_source("daily_cases")
     query = start_live_region_totals(spark, source, inputs.dimension,
@@ -543,11 +547,11 @@ def live_region_totals(spark, tables_dir, max_files_per_trigger=FILES_PER_BATCH)
     return read_region_totals(spark, f"{work}/totals")
 
 
-def live_hashtag_counts(spark, tables_dir, max_files_per_trigger=FILES_PER_BATCH):
+def live_hashtag_counts(spark, tables, max_files_per_trigger=FILES_PER_BATCH):
     """Consume the posts as a stream to the end, up to ``max_files_per_trigger``
     files in a batch; returns the counts table."""
     from regionlens.streaming.live_hashtags import read_hashtag_counts, start_live_hashtag_counts
-    inputs = Inputs(spark, tables_dir)
+    inputs = _inputs(spark, tables)
     work = new_work_dir(spark, "live-hashtag-counts")
     source, file_glob = inputs.tables.stream_source("posts")
     query = start_live_hashtag_counts(spark, source, inputs.dimension,

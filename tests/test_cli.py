@@ -1,6 +1,9 @@
 """The command-line runner lists jobs and runs one."""
 
+import pytest
+
 from regionlens.__main__ import job_names, main
+from regionlens.plans import jobs
 
 
 def test_lists_every_job(capsys):
@@ -13,3 +16,14 @@ def test_runs_a_job_to_parquet(spark, sf0001, tmp_path):
     out = tmp_path / "total_cases"
     assert main(["total_cases", sf0001, "--out", str(out)]) == 0
     assert spark.read.parquet(str(out)).count() > 0
+
+
+def test_runs_a_report_from_typed_tables(spark, sf0001, tmp_path):
+    cases, economy, out = (str(tmp_path / name) for name in ("cases", "economy", "report"))
+    jobs.ingest_daily_cases(spark, sf0001).limit(0).write.parquet(cases)
+    jobs.ingest_gdp_years(spark, sf0001).write.parquet(economy)
+    typed = ["--typed-cases", cases, "--typed-economy", economy]
+    assert main(["rank_sum", sf0001, "--out", out, *typed]) == 0
+    assert spark.read.parquet(out).count() == 0, "the raw cases were read"
+    with pytest.raises(SystemExit):
+        main(["rank_sum", sf0001, *typed[:2]])

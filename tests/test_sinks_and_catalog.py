@@ -84,7 +84,6 @@ def test_delimited_readers_pick_columns_by_header(spark):
 
 
 def test_reports_from_typed_tables_equal_reports_from_raw(spark, sf0001):
-    from regionlens.operators import rollups
     from regionlens.settings import new_work_dir
     from regionlens.sources.sinks import write_table
     raw = jobs.Inputs(spark, sf0001)
@@ -92,8 +91,8 @@ def test_reports_from_typed_tables_equal_reports_from_raw(spark, sf0001):
     write_table(raw.cases, cases_path)
     write_table(raw.economy, economy_path)
     typed = jobs.Inputs.from_typed(spark, sf0001, cases_path, economy_path)
-    a = rollups.scorecard(typed.panel_measures())
-    b = rollups.scorecard(raw.panel_measures())
+    a = jobs.regional_scorecard(spark, typed)
+    b = jobs.regional_scorecard(spark, sf0001)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
