@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Sentences of licence notices, as people write them, by identifier.
+# Sentences of licence notices, as people write them, by identifier.  None holds a
+# sentence end: what a colon or semicolon divides has an identifier for each part.
 SENTENCES = {
     "mit-release": "Released under the MIT License",
     "mit-licensed": "Licensed under the MIT License",
@@ -30,14 +31,14 @@ SENTENCES = {
     "apache-header": "Licensed under the Apache License, Version 2.0 (the \"License\")",
     "apache-comply": "you may not use this file except in compliance with the License",
     "gpl3-work": "This work is licensed under the GNU General Public License, version 3",
-    "gpl-free": (
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-        "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
-        "option) any later version"),
-    "gpl2-free": (
-        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General "
-        "Public License as published by the Free Software Foundation; either version 2 of the License, or (at your "
-        "option) any later version"),
+    "gpl-program": "This program is free software",
+    "gpl3-terms": (
+        "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by "
+        "the Free Software Foundation, either version 3 of the License, or (at your option) any later version"),
+    "gpl2-terms": (
+        "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by "
+        "the Free Software Foundation"),
+    "gpl2-version": "either version 2 of the License, or (at your option) any later version",
     "bsd-grant": (
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
         "the following conditions are met"),
@@ -54,7 +55,14 @@ SENTENCES = {
     "cc-by-nc": "Licensed under CC BY-NC 4.0",
     "cc-by": "Licensed under CC BY 4.0",
     "cc-by-sa": "Licensed under CC BY-SA 4.0",
+    "cc-by-nc-work": (
+        "This work is licensed under the Creative Commons Attribution-NonCommercial 4.0 International License"),
+    "cc-by-work": "This work is licensed under the Creative Commons Attribution 4.0 International License",
+    "cc-by-sa-work": "This work is licensed under the Creative Commons Attribution-ShareAlike 4.0 International License",
     "cc0": "To the extent possible under law, the author has waived all copyright to this work",
+    "cc0-software": (
+        "To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring rights "
+        "to this software to the public domain worldwide"),
     "unlicense": "This is free and unencumbered software released into the public domain",
 }
 
@@ -67,22 +75,29 @@ RULES = [
     ("Apache-2.0", ["apache-licensed"]),
     ("Apache-2.0", ["apache-header", "apache-comply"]),
     ("GPL-3.0", ["gpl3-work"]),
-    ("GPL-3.0-or-later", ["gpl-free"]),
-    ("GPL-2.0-or-later", ["gpl2-free"]),
+    ("GPL-3.0-or-later", ["gpl-program", "gpl3-terms"]),
+    ("GPL-2.0-or-later", ["gpl-program", "gpl2-terms", "gpl2-version"]),
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-names"]),
     ("MPL-2.0", ["mpl-form"]),
     ("CC-BY-NC-4.0", ["cc-by-nc"]),
+    ("CC-BY-NC-4.0", ["cc-by-nc-work"]),
     ("CC-BY-4.0", ["cc-by"]),
+    ("CC-BY-4.0", ["cc-by-work"]),
     ("CC-BY-SA-4.0", ["cc-by-sa"]),
+    ("CC-BY-SA-4.0", ["cc-by-sa-work"]),
     ("CC0-1.0", ["cc0"]),
+    ("CC0-1.0", ["cc0-software"]),
     ("Unlicense", ["unlicense"]),
 ]
 
 # A notice's lines may be wrapped anywhere, and a notice may follow a line that
 # doesn't end in a full stop: texts are cut both at sentence ends and at lines.
-SENTENCE_END = r"[.:;!?]+(?:\s+|$)|\n\s*\n"
-LINE_END = r"[.:;!?]*\s*\n\s*|[.:;!?]+(?:\s+|$)"
+# The full stop of "v. 2.0" ends no sentence.  In a comment of source code, a line
+# without letters and digits is an empty one.
+STOP = r"(?!(?<=\b[vV])\.\s+\d)[.:;!?]+(?:\s+|$)"
+SENTENCE_END = STOP + r"|\n[^\p{L}\p{N}\n]*\n"
+LINE_END = r"[.:;!?]*\s*\n\s*|" + STOP
 
 
 def _normal(sentence: Column) -> Column:
