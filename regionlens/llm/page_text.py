@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 
 # Elements whose content is not text of the page.
 HIDDEN = frozenset("script style noscript template svg math iframe object canvas head title select textarea".split())
+# Elements that may stand in a head; any other one ends it.
+HEAD = frozenset("base basefont bgsound head html link meta noframes noscript script style template title".split())
 # Elements that hold something other than the main text.
 ASIDE = frozenset("nav header footer aside form button dialog menu".split())
 MAIN = frozenset(("article", "main"))
@@ -34,11 +36,14 @@ BLOCK = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure "
     "footer form h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol p pre section summary table tbody td tfoot th "
     "thead tr ul".split())
-VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-# Words in a class, id or role that mark an element as something other than the main text.
-ASIDE_WORDS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|menu|nav\w*|newsletter|"
-    r"notice|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
+VOID = frozenset("area base basefont bgsound br col embed hr img input link meta param source track wbr".split())
+# Classes, ids and roles that mark an element as something other than the main text: names
+# made up of these words only.  "cookie-banner" is one; "content-sidebar-wrap" and
+# "comments-open" say something about an element that may hold the article.
+ASIDE_WORD = (
+    r"(?:ads?|advert[a-z]*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|menu|nav[a-z]*|newsletter|notice|"
+    r"popup|promo[a-z]*|related|share|sharing|sidebar|social|sponsor[a-z]*|subscribe|toolbar|widget)")
+ASIDE_NAME = re.compile(rf"(?<!\S){ASIDE_WORD}(?:[_-]+{ASIDE_WORD})*(?!\S)", re.I)
 SPACE = re.compile(r"\s+")
 
 
@@ -65,7 +70,22 @@ class PageLines(HTMLParser):
         self.aside += by * (kind >> 1 & 1)
         self.main += by * (kind >> 2 & 1)
 
+    def end_head(self) -> None:
+        """Ends an open head, whose end tag may be left out."""
+        at = next((i for i, (name, _) in enumerate(self.open) if name == "head"), None)
+        if at is not None:
+            for _, kind in self.open[at:]:
+                self.count(kind, -1)
+            del self.open[at:]
+            self.end_line()
+
+    def in_head(self) -> bool:
+        """Whether a head is the innermost open element."""
+        return bool(self.open) and self.open[-1][0] == "head"
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        if tag == "body" or tag not in HEAD and self.in_head():
+            self.end_head()
         if tag in BLOCK:
             self.end_line()
         self.tags += 1
@@ -76,14 +96,19 @@ class PageLines(HTMLParser):
         if tag in MAIN and not self.main:
             self.part += 1
         kind = (tag in HIDDEN) + 2 * (tag in ASIDE) + 4 * (tag in MAIN)
-        if not kind & 2 and tag not in ("html", "body") and any(
-                value and name in ("class", "id", "role") and ASIDE_WORDS.search(value) for name, value in attrs):
+        if not kind & 2 and tag not in MAIN and tag not in ("html", "body") and any(
+                value and name in ("class", "id", "role") and ASIDE_NAME.search(value) for name, value in attrs):
             kind += 2
         if kind or self.open:
             self.open.append((tag, kind))
             self.count(kind, 1)
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
+        if tag in VOID:
+            self.handle_starttag(tag, attrs)
+            return
+        if tag not in HEAD and self.in_head():
+            self.end_head()
         if tag in BLOCK:
             self.end_line()
         self.tags += 1
@@ -103,6 +128,8 @@ class PageLines(HTMLParser):
                 break  # an inline end tag doesn't close a region around it
 
     def handle_data(self, data: str) -> None:
+        if self.in_head() and not data.isspace():
+            self.end_head()
         if not self.hidden:
             self.text.append(data)
 

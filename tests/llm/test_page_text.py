@@ -1,5 +1,7 @@
 """Main text of pages written for the test."""
 
+import pytest
+
 from regionlens.llm.page_text import main_text, with_main_text
 
 LONG = "A sentence of an article that has quite a few words in it, as articles do."
@@ -26,3 +28,28 @@ def test_odd_pages(spark):
     got = {r.page_id: r.text for r in with_main_text(pages).collect()}
     assert [got[i] for i in range(len(cases))] == list(cases.values())
     assert with_main_text(pages.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("start, end", [
+    ('<article class="post category-social">', "</article>"),
+    ('<article class="related">', "</article>"),
+    ('<main id="comments" class="comments-open">', "</main>"),
+    ('<div class="content-sidebar-wrap"><div class="has_menu">', "</div></div>"),
+])
+def test_wrappers_named_after_what_stands_beside_the_text(start, end):
+    aside = "".join(f'<div class="{name}"><p>{LONG}</p></div>' for name in ("sidebar left", "cookie-banner", "x social_share"))
+    assert main_text(f"<body>{start}<p>{LONG}</p>{aside}<p>{LONG}</p>{end}") == f"{LONG}\n{LONG}"
+
+
+@pytest.mark.parametrize("head", [
+    "<head><title>T</title>", "<head><meta charset=utf-8><link rel=x><title>T</title>\n<body>",
+    "<head><noscript><img src=x></noscript><style>p{}</style><script>1</script><body class=x>",
+    "<head><title>T</title></head>", "<head><title>T</title></head><body>",
+])
+def test_head_without_end_tag(head):
+    assert main_text(f"<!DOCTYPE html><html>{head}<p>{LONG}</p>") == LONG
+    assert main_text(f"<!DOCTYPE html><html>{head}{LONG}") == LONG
+
+
+def test_line_breaks_part_words():
+    assert main_text("<p>a<br/>b<br />c<br>d</p>") == "a b c d"
