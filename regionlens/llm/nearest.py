@@ -195,13 +195,26 @@ def nearest_by_inner_product(spark: SparkSession, vectors: DataFrame, is_query,
     some = queries.orderBy(by_hash, "vec_id").limit(CALIBRATION_QUERIES).select("vec_id", "embedding").toPandas()
     visits = _calibrated_visits(tree, leaves, some, k, recall) if len(some) else 1
 
+    # A leaf with very many vectors is split; its queries go to every part.
+    parts = leaves.groupBy("leaf").agg(F.count(F.lit(1)).alias("held")).withColumn(
+        "n", F.ceil(F.col("held") / F.lit(BLOCK_ROWS)).cast("int"))
+    held = {r.leaf: r.held for r in parts.collect()}
+
+    def visited(query: np.ndarray) -> list[int]:
+        """The calibrated number of leaves, and more until they hold ``k`` others."""
+        found, reached = [], 0
+        for leaf in tree.visits(query):
+            if len(found) >= visits and reached > k:
+                break
+            found.append(leaf)
+            reached += held.get(leaf, 0)
+        return found
+
     def walk(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
-            found = [[leaf for leaf, _ in zip(tree.visits(q), range(visits))] for q in map(np.asarray, part["embedding"])]
+            found = [visited(q) for q in map(np.asarray, part["embedding"])]
             yield part.assign(leaf=found).explode("leaf").astype({"leaf": "int32"}) if len(part) else part
 
-    # A leaf with very many vectors is split; its queries go to every part.
-    parts = leaves.groupBy("leaf").agg(F.ceil(F.count(F.lit(1)) / F.lit(BLOCK_ROWS)).cast("int").alias("n"))
     blocks = leaves.join(parts, "leaf").select(
         F.col("leaf").alias("leaf"), F.pmod(by_hash, F.col("n")).cast("int").alias("part"), "vec_id", "embedding")
     asked = queries.select("vec_id", "embedding", "leaf").mapInPandas(

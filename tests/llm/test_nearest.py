@@ -34,3 +34,11 @@ def test_few_rows_and_empty_table(spark):
     table = spark.createDataFrame([(0, [1.0, 0.0], "x"), (1, [0.5, 0.5], "x")], SCHEMA)
     assert [tuple(r) for r in nearest_by_inner_product(spark, table, F.col("vec_id") == 0).collect()] == [(0, 1, 1, 0.5)]
     assert nearest_by_inner_product(spark, table.limit(0), F.col("vec_id") == 0).count() == 0
+
+
+def test_outlying_query_among_copies_gets_all_its_rows(spark):
+    # The outlier is alone in its leaf, and all other queries find their copies in the first one.
+    vectors = np.r_[np.repeat(np.eye(9)[1:], 50, axis=0), 3 * np.eye(1, 9)]
+    table = spark.createDataFrame([(i, v.tolist(), "x") for i, v in enumerate(vectors)], SCHEMA)
+    got = nearest_by_inner_product(spark, table, F.col("vec_id") % 5 == 0).groupBy("query_id").count().collect()
+    assert {r.query_id: r["count"] for r in got} == {i: 20 for i in range(0, 401, 5)}
