@@ -22,7 +22,9 @@ from regionlens.llm import (
     passages,
     pieces,
     shards,
+    vector_codes,
 )
+from regionlens.llm.components import saved
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -103,3 +105,15 @@ def licence_notices(spark: SparkSession, tables: str) -> DataFrame:
     """The licences whose notices stand in each document."""
     docs = _table(spark, tables, "documents").select("doc_id", "text")
     return licences.with_licences(docs).select("doc_id", "licences", "licence_sentences")
+
+
+def vector_part_codes(spark: SparkSession, tables: str) -> DataFrame:
+    """Every vector as four bytes, with codebooks learned from all vectors:
+    the code in hex, its squared error in units of 1/1024, the summed error of
+    the vector's label, and the SHA-256 of the codebooks."""
+    vectors = _table(spark, tables, "embeddings")
+    coder = vector_codes.learn_codebooks(vectors)
+    coded = coder.encode(vectors.select("vec_id", "label", "embedding")).select(
+        "vec_id", "label", F.lower(F.hex("code")).alias("code"), "error")
+    return vector_codes.with_label_errors(saved(spark, coded, "vector-codes")).select(
+        "vec_id", "code", "error", "label_error", F.lit(coder.sha256).alias("codebooks_sha256"))
