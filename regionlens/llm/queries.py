@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regionlens.llm import (
@@ -21,6 +21,7 @@ from regionlens.llm import (
     page_text,
     passages,
     pieces,
+    secrets,
     shards,
     vector_codes,
 )
@@ -117,3 +118,21 @@ def vector_part_codes(spark: SparkSession, tables: str) -> DataFrame:
         "vec_id", "label", F.lower(F.hex("code")).alias("code"), "error")
     return vector_codes.with_label_errors(saved(spark, coded, "vector-codes")).select(
         "vec_id", "code", "error", "label_error", F.lit(coder.sha256).alias("codebooks_sha256"))
+
+
+def secret_spans(spark: SparkSession, tables: str) -> DataFrame:
+    """The credentials in every document.  ``n_assign``, ``n_access``,
+    ``n_hex`` and ``base_sha256`` cover those that fixed patterns find; ``spans``
+    also holds strings of a format learned from them."""
+    docs = _table(spark, tables, "documents").select("doc_id", "text")
+    found = secrets.with_secrets(docs, secrets.learn_formats(docs)).select(
+        "doc_id", "secrets", F.filter("secrets", lambda s: s["known"]).alias("known"))
+
+    def joined(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("known", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(count, secrets.KINDS), F.sha2(joined("known"), 256).alias("base_sha256"),
+                        joined("secrets").alias("spans"))
