@@ -1,12 +1,15 @@
 """Run one job from the command line.
 
     python -m regionlens <job> <tables_folder> [--out FOLDER] [--show N]
-        [--typed-cases PATH --typed-economy PATH]
+        [--format TABLE=FORMAT ...] [--typed-cases PATH --typed-economy PATH]
+        [--region NAME] [--country NAME] [--term TERM ...]
 
 The job's result is written as Parquet to ``--out`` when given (the folder
 must not exist), otherwise its first ``--show`` rows are printed.  With
 typed tables, as ``ingest_daily_cases`` and ``ingest_gdp_years`` write them, a
-report doesn't parse the raw ones.  Use ``--list`` to see the job names.  Session settings come from the usual Spark
+report doesn't parse the raw ones.  ``--format`` names the format (csv, tsv or
+json) of a table that isn't Parquet.  ``--region``, ``--country`` and ``--term``
+are passed to jobs that take them.  Use ``--list`` to see the job names.  Session settings come from the usual Spark
 configuration (spark-submit options or spark-defaults.conf).
 """
 
@@ -33,6 +36,11 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing")
     parser.add_argument("--typed-cases", help="typed case table to read instead of the raw one")
     parser.add_argument("--typed-economy", help="typed economy table to read instead of the raw one")
+    parser.add_argument("--format", action="append", default=[], metavar="TABLE=FORMAT",
+                        help="format of a table that isn't Parquet, such as posts=json")
+    parser.add_argument("--region", help="region to report on")
+    parser.add_argument("--country", help="country to report on")
+    parser.add_argument("--term", action="append", help="topic term, may be repeated")
     parser.add_argument("--list", action="store_true", help="list the job names")
     args = parser.parse_args(argv)
     if args.list:
@@ -43,11 +51,21 @@ def main(argv: list[str] | None = None) -> int:
     if bool(args.typed_cases) != bool(args.typed_economy):
         parser.error("give both typed tables or none")
     from regionlens.plans import jobs
+    job = getattr(jobs, args.job)
+    options = {name: value for name, value in (("region", args.region), ("country", args.country), ("terms", args.term))
+               if value is not None}
+    unknown = options.keys() - inspect.signature(job).parameters.keys()
+    if unknown:
+        parser.error(f"{args.job} takes no {' or '.join(sorted(unknown))}")
+    if not all("=" in pair for pair in args.format):
+        parser.error("give formats as TABLE=FORMAT")
+    formats = dict(pair.split("=", 1) for pair in args.format)
     spark = build_session(f"regionlens-{args.job}")
-    tables = args.tables
     if args.typed_cases:
-        tables = jobs.Inputs.from_typed(spark, tables, args.typed_cases, args.typed_economy)
-    result = getattr(jobs, args.job)(spark, tables)
+        tables = jobs.Inputs.from_typed(spark, args.tables, args.typed_cases, args.typed_economy, formats)
+    else:
+        tables = jobs.Inputs(spark, args.tables, formats=formats)
+    result = job(spark, tables, **options)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     else:

@@ -16,6 +16,11 @@ CASE_METRICS = ("total_cases", "total_cases_per_million", "new_cases", "new_case
 RAW_CASES = T.StructType(
     [T.StructField(name, T.StringType()) for name in ("country", "date", *CASE_METRICS)])
 
+# All columns of the case feed, in its order.
+CASE_FEED = T.StructType([T.StructField(name, T.StringType()) for name in (
+    "country", "iso_code", "date", "total_cases", "new_cases", "total_cases_per_million",
+    "new_cases_per_million", "total_deaths", "new_deaths")])
+
 RAW_ECONOMY = T.StructType(
     [T.StructField(name, T.StringType())
      for name in ("name", "year", "gdp_currentprices", "gdp_percap_currentprices")])

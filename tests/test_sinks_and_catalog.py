@@ -141,3 +141,29 @@ def test_region_dictionary_from_json_lines(spark, tmp_path):
     dim = region_dimension(read_region_dict(spark, str(path), fmt="json"))
     assert sorted(tuple(r) for r in dim.collect()) == [
         ("North Reach", "Aland"), ("North Reach", "Borea"), ("North Reach", "Cote d'Ivoire")]
+
+
+def test_regional_export_runs_one_job_and_keeps_order(spark, tmp_path):
+    rows = [(f"Region {i % 12}", n) for n, i in enumerate(range(120))]
+    jobs_before = len(spark.sparkContext.statusTracker().getJobIdsForGroup(None))
+    write_csv_by_region(spark.createDataFrame(rows, "region string, n int"), str(tmp_path / "out"), order=[F.col("n").desc()])
+    jobs_run = len(spark.sparkContext.statusTracker().getJobIdsForGroup(None)) - jobs_before
+    assert jobs_run <= 3, "jobs grow with the regions"
+    for i in range(12):
+        own = [int(r._c1) for r in spark.read.csv(str(tmp_path / "out" / f"Region{i}")).coalesce(1).collect()]
+        assert own == [n for n in range(119, -1, -1) if n % 12 == i]
+
+
+def test_feeds_keep_every_value(spark, tmp_path):
+    from regionlens.sources.sinks import write_feed
+    # Made-up values that text formats tend to change.
+    values = ['say "hi"', 'back\\slash', '\\"', "tab\there", "line\nbreak", "dos\r\nbreak", " outer  ", "'", ",", '""', '"',
+              "NULL", "#no comment", "\\N", "é漢", "a\rb", "\t", "x\\"]
+    rows = [(v, "2020-01-01", v, None, "", str(i)) for i, v in enumerate(values)]
+    names = "country string, date string, total_cases string, total_cases_per_million string, new_cases string, new_cases_per_million string"
+    table = spark.createDataFrame(rows, names)
+    for fmt in ("tsv", "csv", "json"):
+        write_feed(table, str(tmp_path / fmt), fmt)
+        back = [tuple(r) for r in read_case_reports(spark, str(tmp_path / fmt), fmt).select(table.columns).collect()]
+        expected = rows if fmt == "json" else [tuple(v or None for v in r) for r in rows]
+        assert sorted(back, key=lambda r: int(r[-1])) == expected, fmt
