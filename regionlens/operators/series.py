@@ -48,3 +48,10 @@ def series_per_million(series: DataFrame, population: DataFrame, metric: str = "
     return (series.join(population.select("region", "population"), "region")
             .select("region", "date", "day",
                     safe_ratio(F.col(metric), F.col("population")).alias(name)))
+
+
+def daily_values(cases_r: DataFrame, value: str = "new_cases") -> DataFrame:
+    """One value for each (region, country, date): the largest non-null one of
+    the day's reports.  Days without one are left out."""
+    return (cases_r.where(F.col(value).isNotNull())
+            .groupBy("region", "country", "date").agg(F.max(value).alias(value)))

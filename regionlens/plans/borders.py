@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from regionlens.operators.topk import top_n
+from regionlens.settings import new_work_dir
+from regionlens.sources.sinks import saved
 
 
 def latest_rate(cases_r: DataFrame, metric: str = "total_cases_per_million") -> DataFrame:
@@ -56,3 +59,35 @@ def landlocked_rate_gaps(cases_r: DataFrame, borders: DataFrame, landlocked: Dat
             .groupBy("country")
             .agg(F.max(F.abs(F.col("own_rate") - F.col("neighbor_rate"))).alias("max_gap")))
     return top_n(gaps, (F.col("max_gap").desc(), F.col("country")), n)
+
+
+def border_steps(spark: SparkSession, cases_r: DataFrame, borders: DataFrame) -> DataFrame:
+    """How many borders lie between each country and the ones with the earliest
+    first case -> (country, first_case, steps); ``steps`` is null where no chain
+    of borders leads.
+
+    One join a step finds the neighbours not reached before.  Each step is
+    written under the work folder, so the plan doesn't grow with their number."""
+    first = (cases_r.where(F.col("new_cases") > 0).groupBy("country").agg(F.min("date").alias("first_case")))
+    pairs = border_pairs(borders)
+    links = saved(spark, pairs.unionByName(pairs.select(F.col("country_b").alias("country_a"),
+                                                        F.col("country_a").alias("country_b"))), "border-links")
+    first = saved(spark, first, "first-cases")
+    folder, step = new_work_dir(spark, "border-steps"), 0
+    earliest = first.agg(F.min("first_case").alias("first_case"))
+    next_ones = first.join(F.broadcast(earliest), "first_case", "left_semi").select("country")
+    schema = T.StructType([T.StructField("country", T.StringType()), T.StructField("step", T.IntegerType())])
+    while True:
+        next_ones.write.parquet(f"{folder}/step={step}")
+        steps = spark.read.schema(schema).parquet(folder)
+        newest = steps.where(F.col("step") == step)
+        if newest.isEmpty():
+            break
+        next_ones = (newest.join(links, newest["country"] == links["country_a"])
+                     .select(F.col("country_b").alias("country")).distinct()
+                     .join(steps.select("country"), "country", "left_anti"))
+        step += 1
+    named = borders.select("country").unionByName(borders.select(F.col("neighbor").alias("country")))
+    every = first.select("country").unionByName(named).where(F.col("country").isNotNull()).distinct()
+    return (every.join(first, "country", "left").join(steps, "country", "left")
+            .select("country", "first_case", F.col("step").alias("steps")))

@@ -115,3 +115,19 @@ def case_discussion_daily(cases_r: DataFrame, post_regions_df: DataFrame,
     return (cases.join(posts, ["region", "date"], "full")
             .select("region", "date", "new_cases",
                     F.coalesce(F.col("topic_posts"), F.lit(0)).alias("topic_posts")))
+
+
+def discussion_lag(case_discussion: DataFrame, max_lag: int = 28) -> DataFrame:
+    """Per region and lag of 0 to ``max_lag`` calendar days, Pearson r of new
+    cases on a day and topic posts that many days later -> (region, lag, days,
+    correlation); ``days`` counts the pairs.  Days without new cases take no
+    part.  It measures association only.
+
+    Every day meets its ``max_lag`` + 1 later days in a single join."""
+    days = case_discussion.where(F.col("new_cases").isNotNull())
+    asked = days.select("region", "date", "new_cases", F.explode(F.sequence(F.lit(0), F.lit(max_lag))).alias("lag"))
+    later = days.select("region", F.col("date").alias("_later"), F.col("topic_posts").cast("double").alias("_posts"))
+    pairs = (asked.withColumn("_later", F.date_add("date", F.col("lag")))
+             .join(later, ["region", "_later"], "left"))
+    return (pairs.groupBy("region", "lag")
+            .agg(F.count("_posts").alias("days"), pearson(F.col("_posts"), F.col("new_cases")).alias("correlation")))

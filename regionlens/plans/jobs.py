@@ -7,14 +7,15 @@ named by ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from regionlens.functions.tags import DEFAULT_TOPIC_TERMS
 from regionlens.operators import approx, hashtags, prepare, rankings, rollups, series
-from regionlens.plans import borders, discussion, hashtag_reports, peak_reports, validation
+from regionlens.plans import borders, discussion, hashtag_reports, peak_reports, situation, validation
 from regionlens.settings import new_work_dir
 from regionlens.sources import catalog, sinks
 from regionlens.sources.builtin import builtin_dimension
@@ -29,20 +30,29 @@ class Inputs:
     """Prepared inputs of one data set, built lazily from ``TableSet``."""
 
     def __init__(self, spark: SparkSession, tables_dir: str,
-                 cases: DataFrame | None = None, economy: DataFrame | None = None):
+                 cases: DataFrame | None = None, economy: DataFrame | None = None,
+                 posts: DataFrame | None = None, formats: Mapping[str, str] | None = None):
         self.spark = spark
-        self.tables = TableSet(spark, tables_dir)
+        self.tables = TableSet(spark, tables_dir, formats=formats)
         self._typed_cases = cases
         self._typed_economy = economy
+        self._flat_posts = posts
 
     @classmethod
     def from_typed(cls, spark: SparkSession, tables_dir: str, cases_path: str,
-                   economy_path: str) -> "Inputs":
+                   economy_path: str, formats: Mapping[str, str] | None = None) -> "Inputs":
         """Inputs whose cases and economy come from typed tables written once
         by ``ingest_daily_cases`` and ``ingest_gdp_years``, so reports scan
         compact typed columns instead of parsing raw text every time."""
         return cls(spark, tables_dir, cases=spark.read.parquet(cases_path),
-                   economy=spark.read.parquet(economy_path))
+                   economy=spark.read.parquet(economy_path), formats=formats)
+
+    def saved(self) -> "Inputs":
+        """These inputs with cases, economy and posts typed once and written
+        under the checkpoint folder, for several reports to share."""
+        typed = [sinks.saved(self.spark, df, name) for df, name in (
+            (self.cases, "typed-cases"), (self.economy, "typed-economy"), (self.flat_posts, "flat-posts"))]
+        return Inputs(self.spark, self.tables.folder, *typed, formats=self.tables.formats)
 
     @cached_property
     def dimension(self) -> DataFrame:
@@ -78,6 +88,8 @@ class Inputs:
 
     @cached_property
     def flat_posts(self) -> DataFrame:
+        if self._flat_posts is not None:
+            return self._flat_posts
         return hashtags.flatten_posts(self.tables.posts())
 
     @cached_property
@@ -205,6 +217,14 @@ def unknown_countries(spark: SparkSession, tables: str | Inputs) -> DataFrame:
     return validation.unknown_countries(t.raw_cases(), t.raw_economy(), t.posts(), inputs.dimension)
 
 
+def case_feed_audit(spark, tables, quarantine_dir=None):
+    """Per country, what is wrong with its raw case reports.  Rows that typing
+    rejects are written unchanged, with all columns, to ``quarantine_dir``."""
+    feed = _inputs(spark, tables).tables.case_feed()
+    sinks.write_table(validation.rejected_cases(feed), quarantine_dir or new_work_dir(spark, "rejected-cases"))
+    return validation.case_feed_audit(feed)
+
+
 # Scorecard and roll-ups
 
 def regional_scorecard(spark: SparkSession, tables: str | Inputs) -> DataFrame:
@@ -457,12 +477,24 @@ def hashtags_by_builtin_region(spark, tables):
     return hashtag_reports.hashtags_by_region(located)
 
 
-def cooccurring_hashtags(spark, tables, out_dir=None):
-    """Top 100 non-topic tags of topic posts, exported as one header-less CSV."""
-    top = hashtag_reports.cooccurring_hashtags(_inputs(spark, tables).flat_posts)
+def cooccurring_hashtags(spark, tables, out_dir=None, terms=DEFAULT_TOPIC_TERMS):
+    """Top 100 non-topic tags of posts with a tag that contains one of
+    ``terms``, exported as one header-less CSV."""
+    top = hashtag_reports.cooccurring_hashtags(_inputs(spark, tables).flat_posts, terms)
     return hashtag_reports.export_top(top, out_dir or new_work_dir(spark, "cooccurring-hashtags"))
 
 
+def related_hashtags(spark, tables):
+    """For every two hashtags of a post, the posts that share them and how
+    strongly they overlap."""
+    return hashtags.related_tags(_inputs(spark, tables).flat_posts)
+
+
+def hashtag_spread(spark, tables):
+    """When each hashtag reached each region, and in which order."""
+    return hashtags.tag_spread(_inputs(spark, tables).post_regions)
+
+
 def daily_topic_posts(spark, tables):
     """Per day, distinct posts, distinct topic posts and their share."""
     return discussion.daily_topic_posts(_inputs(spark, tables).flat_posts)
@@ -500,6 +532,12 @@ def case_discussion_daily(spark, tables):
     return discussion.case_discussion_daily(inputs.cases_r, inputs.post_regions)
 
 
+def discussion_lag_by_region(spark, tables):
+    """Per region, correlation of daily new cases with topic posts up to 28
+    days later."""
+    return discussion.discussion_lag(case_discussion_daily(spark, tables))
+
+
 def approx_distinct_tags_by_region(spark, tables):
     """Per region, an estimate of distinct hashtags within a few percent."""
     occurrences = hashtags.tag_occurrences(_inputs(spark, tables).post_regions, ["region"])
@@ -527,6 +565,62 @@ def landlocked_rate_gaps(spark, tables):
                                         inputs.tables.landlocked())
 
 
+def border_steps_from_first_case(spark, tables):
+    """Fewest borders between each country and the countries hit first."""
+    inputs = _inputs(spark, tables)
+    return borders.border_steps(spark, inputs.cases_r, inputs.tables.borders())
+
+
+# Situation
+
+def weekly_situation_report(spark, tables):
+    """Per region and week: new cases, their change, rate and countries, and
+    the most used hashtag."""
+    inputs = _inputs(spark, tables)
+    population = rollups.case_report(inputs.case_measures(), "region_population")
+    return situation.weekly_situation(
+        inputs.cases_r, discussion.weekly_tag_trend(inputs.post_regions), population)
+
+
+def case_waves(spark, tables):
+    """Every unbroken run of weeks in which a country's new cases rose."""
+    return situation.case_waves(_inputs(spark, tables).cases_r)
+
+
+def gdp_as_of_report(spark, tables):
+    """Yearly case rates by income group, by the newest GDP figure known."""
+    inputs = _inputs(spark, tables)
+    return situation.gdp_as_of(inputs.cases_r, inputs.economy_r)
+
+
+def regions_handling_best(spark, tables):
+    """Regions ranked by infection rate and GDP change, January to October 2020."""
+    inputs = _inputs(spark, tables)
+    return situation.regions_handling_best(inputs.cases_r, inputs.economy_r)
+
+
+def reports_together(spark, tables, region=None, terms=DEFAULT_TOPIC_TERMS):
+    """The scorecard, peak and hashtag reports as (report, region, hashtag,
+    value), from inputs that are typed once.  ``region`` limits
+    ``hashtags_by_region``, ``terms`` are the topics of ``cooccurring_hashtags``."""
+    inputs = _inputs(spark, tables).saved()
+
+    def report(df: DataFrame, name: str, value: str) -> DataFrame:
+        def own(column: str):
+            return F.col(column) if column in df.columns else F.lit(None).cast("string").alias(column)
+
+        label = F.col("report") if "report" in df.columns else F.lit(name).alias("report")
+        return df.select(label, own("region"), own("hashtag"), F.col(value).cast("double").alias("value"))
+
+    top = hashtag_reports.hashtags_by_region(inputs.post_regions, region)
+    beside = hashtag_reports.cooccurring_hashtags(inputs.flat_posts, terms)
+    return (report(regional_scorecard(spark, inputs), "regional_scorecard", "value")
+            .unionByName(report(gdp_peak_correlation(spark, inputs), "gdp_peak_correlation", "correlation"))
+            .unionByName(report(days_to_first_peak(spark, inputs), "days_to_first_peak", "avg_days"))
+            .unionByName(report(top, "hashtags_by_region", "count"))
+            .unionByName(report(beside, "cooccurring_hashtags", "count")))
+
+
 # Streams
 
 FILES_PER_BATCH = 1000
@@ -559,3 +653,27 @@ def live_hashtag_counts(spark, tables, max_files_per_trigger=FILES_PER_BATCH):
                                       max_files_per_trigger=max_files_per_trigger)
     query.awaitTermination()
     return read_hashtag_counts(spark, f"{work}/counts")
+
+
+def live_post_archive(spark, tables, max_files_per_trigger=FILES_PER_BATCH, out_dir=None):
+    """Consume the posts as a stream to the end; returns the archive, which
+    holds every post once and is partitioned by day under ``out_dir``."""
+    from regionlens.streaming.post_archive import read_post_archive, start_live_post_archive
+    work = new_work_dir(spark, "live-post-archive")
+    out = out_dir or f"{work}/posts"
+    source, file_glob = _inputs(spark, tables).tables.stream_source("posts")
+    start_live_post_archive(spark, source, out, f"{work}/checkpoint", file_glob=file_glob,
+                            max_files_per_trigger=max_files_per_trigger).awaitTermination()
+    return read_post_archive(spark, out)
+
+
+def live_country_trends(spark, tables, max_files_per_trigger=FILES_PER_BATCH):
+    """Consume the case reports as a stream to the end; returns each country's
+    last seven days against the seven before."""
+    from regionlens.streaming.live_trends import read_country_trends, start_live_country_trends
+    inputs = _inputs(spark, tables)
+    work = new_work_dir(spark, "live-country-trends")
+    source, file_glob = inputs.tables.stream_source("daily_cases")
+    start_live_country_trends(spark, source, inputs.dimension, f"{work}/days", f"{work}/checkpoint",
+                              file_glob=file_glob, max_files_per_trigger=max_files_per_trigger).awaitTermination()
+    return read_country_trends(spark, f"{work}/days")

@@ -534,6 +534,134 @@ LIVE_HASHTAG_COUNTS_SQL = _PREPARED + """
         SELECT region, unnest(tags) AS hashtag FROM post_regions)
     GROUP BY region, hashtag"""
 
+LIVE_POST_ARCHIVE_SQL = _PREPARED + """
+    SELECT id, any_value(day) AS day, any_value(created_at) AS created_at, min(country) AS country,
+           any_value(tags) AS tags, any_value(located) AS located
+    FROM posts_flat GROUP BY id"""
+
+# One row for each country and day: the largest value reported.
+_DAILY_VALUES = """
+    daily AS (SELECT region, country, date, max(new_cases) AS new_cases FROM cases_r
+              WHERE new_cases IS NOT NULL GROUP BY region, country, date),
+    country_weeks AS (SELECT region, country, CAST(date_trunc('week', date) AS DATE) AS week,
+                             sum(new_cases) AS new_cases FROM daily GROUP BY ALL)"""
+
+LIVE_COUNTRY_TRENDS_SQL = _PREPARED + f"""
+    , {_DAILY_VALUES.strip()}
+    SELECT *, last_week > week_before AS rising FROM (
+        SELECT region, country, latest, avg(new_cases) FILTER (WHERE latest - date <= 6) AS last_week,
+               avg(new_cases) FILTER (WHERE latest - date BETWEEN 7 AND 13) AS week_before
+        FROM (SELECT *, max(date) OVER (PARTITION BY region, country) AS latest FROM daily)
+        GROUP BY region, country, latest)"""
+
+RELATED_HASHTAGS_SQL = _PREPARED + """
+    , tags_of AS (SELECT DISTINCT id, unnest(tags) AS hashtag FROM posts_flat),
+    counts AS (SELECT hashtag, count(*) AS n FROM tags_of GROUP BY hashtag)
+    SELECT p.hashtag_a, p.hashtag_b, p.posts, p.posts / (a.n + b.n - p.posts) AS overlap FROM (
+        SELECT a.hashtag AS hashtag_a, b.hashtag AS hashtag_b, count(*) AS posts
+        FROM tags_of a JOIN tags_of b ON a.id = b.id AND a.hashtag < b.hashtag GROUP BY ALL) p
+    JOIN counts a ON a.hashtag = p.hashtag_a JOIN counts b ON b.hashtag = p.hashtag_b"""
+
+HASHTAG_SPREAD_SQL = _PREPARED + """
+    , seen AS (SELECT hashtag, region, min(created_at) AS first_seen, count(DISTINCT id) AS posts FROM (
+        SELECT region, id, created_at, unnest(tags) AS hashtag FROM post_regions
+        WHERE region <> 'Country Not Found') GROUP BY hashtag, region)
+    SELECT hashtag, region, first_seen,
+           (SELECT 1 + count(*) FROM seen o WHERE o.hashtag = s.hashtag AND o.first_seen < s.first_seen) AS position,
+           CAST(first_seen AT TIME ZONE 'UTC' AS DATE) - CAST((
+               SELECT min(first_seen) FROM seen o WHERE o.hashtag = s.hashtag) AT TIME ZONE 'UTC' AS DATE)
+               AS days_after_start, posts
+    FROM seen s"""
+
+DISCUSSION_LAG_BY_REGION_SQL = CASE_DISCUSSION_DAILY_SQL.replace("SELECT coalesce(c.region", """
+    , days AS (SELECT coalesce(c.region""", 1) + f"""
+      WHERE c.new_cases IS NOT NULL)
+    SELECT region, lag, count(y) AS days, {_CORR} AS correlation FROM (
+        SELECT d.region, l.lag, d.new_cases AS x, CAST(o.topic_posts AS DOUBLE) AS y
+        FROM days d CROSS JOIN (SELECT CAST(unnest(range(29)) AS INTEGER) AS lag) l
+        LEFT JOIN days o ON o.region = d.region AND o.date = d.date + l.lag)
+    GROUP BY region, lag"""
+
+CASE_FEED_AUDIT_SQL = r"""
+    WITH typed AS (
+        SELECT *, CASE WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_cast(date AS DATE) END AS day,
+               CASE WHEN new_cases = 'NULL' THEN 0.0 WHEN regexp_full_match(new_cases, '[+-]?[0-9]+(\.[0-9]+)?')
+                    THEN CAST(new_cases AS DOUBLE) END AS value
+        FROM daily_cases),
+    kept AS (SELECT * FROM typed WHERE day IS NOT NULL)
+    SELECT country, count(*) AS rows, count(*) FILTER (WHERE day IS NULL) AS rejected_rows,
+           count(*) FILTER (WHERE day IS NOT NULL AND 'NULL' IN (
+               coalesce(total_cases, ''), coalesce(new_cases, ''), coalesce(total_cases_per_million, ''),
+               coalesce(new_cases_per_million, ''))) AS placeholder_rows,
+           count(day) - (SELECT count(*) FROM (SELECT DISTINCT * FROM kept) k WHERE k.country = t.country) AS repeated_rows,
+           (SELECT count(*) FROM (SELECT day FROM kept k WHERE k.country = t.country GROUP BY day
+                                  HAVING count(DISTINCT value) > 1)) AS conflicting_days,
+           count(DISTINCT day) FILTER (WHERE value < 0) AS negative_days,
+           coalesce(max(day) - min(day) + 1 - count(DISTINCT day), 0) AS missing_days
+    FROM typed t GROUP BY country"""
+
+WEEKLY_SITUATION_REPORT_SQL = _PREPARED + f"""
+    , {_DAILY_VALUES.strip()},
+    weeks AS (SELECT region, week, sum(new_cases) AS new_cases, count(*) AS countries FROM country_weeks GROUP BY ALL),
+    tags_used AS (SELECT region, CAST(date_trunc('week', day) AS DATE) AS week, hashtag, count(*) AS n FROM (
+        SELECT region, day, unnest(tags) AS hashtag FROM post_regions) GROUP BY ALL)
+    SELECT w.region, w.week, w.new_cases, w.countries,
+           CASE WHEN b.new_cases > 0 THEN 100 * (w.new_cases - b.new_cases) / b.new_cases END AS change_pct,
+           w.new_cases / nullif(p.population, 0) AS cases_per_million,
+           (SELECT hashtag FROM tags_used t WHERE t.region = w.region AND t.week = w.week
+            ORDER BY n DESC, hashtag LIMIT 1) AS top_hashtag
+    FROM weeks w LEFT JOIN weeks b ON b.region = w.region AND b.week = w.week - 7
+    LEFT JOIN case_population p ON p.region = w.region"""
+
+CASE_WAVES_SQL = _PREPARED + f"""
+    , {_DAILY_VALUES.strip()},
+    rising AS (SELECT w.* FROM country_weeks w JOIN country_weeks b
+               ON b.region = w.region AND b.country = w.country AND b.week = w.week - 7 AND w.new_cases > b.new_cases),
+    starts AS (SELECT region, country, week AS first_week FROM rising r WHERE NOT EXISTS (
+        SELECT 1 FROM rising b WHERE b.region = r.region AND b.country = r.country AND b.week = r.week - 7))
+    SELECT region, country, first_week, max(week) AS last_week, CAST(count(*) AS INTEGER) AS weeks,
+           sum(new_cases) AS new_cases, arg_max(new_cases, week) AS peak_cases
+    FROM (SELECT r.*, (SELECT max(first_week) FROM starts s WHERE s.region = r.region AND s.country = r.country
+                       AND s.first_week <= r.week) AS first_week FROM rising r)
+    GROUP BY region, country, first_week"""
+
+GDP_AS_OF_REPORT_SQL = _PREPARED + """
+    , rates AS (SELECT country, CAST(year(date) AS INTEGER) AS year, sum(rate) AS rate FROM (
+        SELECT country, date, max(new_cases_per_million) AS rate FROM cases_r GROUP BY country, date)
+        WHERE rate IS NOT NULL GROUP BY ALL),
+    figures AS (SELECT country, year AS gdp_year, max(gdp_per_capita) AS gdp FROM economy_r
+                WHERE gdp_per_capita IS NOT NULL GROUP BY ALL),
+    placed AS (SELECT *, CAST(1 + (4 * (row_number() OVER (PARTITION BY year ORDER BY gdp, r.country) - 1))
+                              // count(*) OVER (PARTITION BY year) AS INTEGER) AS income_group
+               FROM rates r ASOF JOIN figures f ON r.country = f.country AND r.year >= f.gdp_year)
+    SELECT year, income_group, count(*) AS countries, count(*) FILTER (WHERE gdp_year < year) AS older_figures,
+           min(gdp) AS gdp_from, max(gdp) AS gdp_to, median(rate) AS median_rate
+    FROM placed GROUP BY year, income_group"""
+
+_PERIOD = _PREPARED.replace(
+    "WHERE date_text IS NOT NULL", "WHERE date_text BETWEEN DATE '2020-01-01' AND DATE '2020-10-31'")
+
+REGIONS_HANDLING_BEST_SQL = _PERIOD + f"""
+    , infections AS ({AVG_NEW_CASES_PER_MILLION_SQL[len(_PREPARED):]}),
+    gdp AS ({GDP_CHANGE_SQL[len(_PREPARED):]}),
+    both_values AS (SELECT region, new_cases_per_million AS infection_rate, delta_gdp FROM infections FULL JOIN gdp USING (region)),
+    ranked AS (SELECT *, rank() OVER (ORDER BY infection_rate) AS infection_rank, rank() OVER (ORDER BY delta_gdp DESC) AS gdp_rank
+               FROM both_values WHERE infection_rate IS NOT NULL AND delta_gdp IS NOT NULL)
+    SELECT b.*, r.infection_rank, r.gdp_rank, r.place FROM both_values b LEFT JOIN (
+        SELECT *, rank() OVER (ORDER BY infection_rank + gdp_rank) AS place FROM ranked) r USING (region)"""
+
+BORDER_STEPS_FROM_FIRST_CASE_SQL = _PREPARED.replace("WITH dim", "WITH RECURSIVE dim") + """
+    , first_cases AS (SELECT country, min(date) AS first_case FROM cases_r WHERE new_cases > 0 GROUP BY country),
+    links AS (SELECT country AS a, neighbor AS b FROM country_borders UNION SELECT neighbor, country FROM country_borders),
+    reached AS (
+        SELECT country, 0 AS steps FROM first_cases WHERE first_case = (SELECT min(first_case) FROM first_cases)
+        UNION SELECT l.b, r.steps + 1 FROM reached r JOIN links l ON l.a = r.country
+        WHERE r.steps < (SELECT count(DISTINCT a) FROM links))
+    SELECT c.country, f.first_case, min(r.steps) AS steps
+    FROM (SELECT country FROM first_cases UNION SELECT a FROM links) c
+    LEFT JOIN first_cases f ON f.country = c.country LEFT JOIN reached r ON r.country = c.country
+    WHERE c.country IS NOT NULL GROUP BY c.country, f.first_case"""
+
 _SCORECARD = ("avg_new_cases", "avg_new_case_rates_summed", "avg_new_cases_per_million",
               "total_cases", "total_case_rates_summed", "total_cases_per_million",
               "gdp_change", "gdp_per_capita_change")
