@@ -593,6 +593,12 @@ def gdp_as_of_report(spark, tables):
     return situation.gdp_as_of(inputs.cases_r, inputs.economy_r)
 
 
+def case_forecast(spark, tables):
+    """Each country's daily new cases for the two weeks from the charts' cutoff
+    date, forecast from the reports before it, beside what was reported."""
+    return situation.case_forecast(_inputs(spark, tables).cases_r)
+
+
 def regions_handling_best(spark, tables):
     """Regions ranked by infection rate and GDP change, January to October 2020."""
     inputs = _inputs(spark, tables)

@@ -107,3 +107,50 @@ def regions_handling_best(cases_r: DataFrame, economy_r: DataFrame, first: dt.da
 
     return (regions.withColumns({"infection_rank": rank("infection_rate"), "gdp_rank": rank(F.desc("delta_gdp"))})
             .withColumn("place", rank(F.col("infection_rank") + F.col("gdp_rank"))).drop("_ranked"))
+
+
+def case_forecast(cases_r: DataFrame, first: dt.date = dt.date(2020, 11, 20), days: int = 14,
+                  history: int = 28) -> DataFrame:
+    """Daily new cases of every country for ``days`` days from ``first``, from
+    its reports before that day -> (region, country, date, predicted, baseline,
+    actual).
+
+    ``baseline`` is the mean of the last seven values.  A second model shares
+    the same level out over the week as the last ``history`` days did, since many
+    countries report little on some weekdays.  Both are first tried on the days
+    just before ``first``: each country is forecast by the mix of the two that
+    would have erred least there, and by the baseline where there is too little
+    history to tell."""
+    values = daily_values(cases_r)
+    known = values.where(F.col("date") < F.lit(first))
+    trial = first - dt.timedelta(days)
+    shares = F.array(*[F.lit(n / 4) for n in range(5)])
+
+    def models(known: DataFrame, start: dt.date) -> DataFrame:
+        """Level and weekday model for each day from ``start``."""
+        newest = Window.partitionBy(*KEYS).orderBy(F.desc("date"))
+        level = (known.withColumn("_n", F.row_number().over(newest)).where(F.col("_n") <= 7)
+                 .groupBy(*KEYS).agg(F.avg("new_cases").alias("baseline")))
+        recent = known.where(F.col("date") >= F.lit(start - dt.timedelta(history)))
+        weekdays = recent.groupBy(*KEYS, F.dayofweek("date").alias("_day")).agg(
+            F.avg("new_cases").alias("_own"), F.count(F.lit(1)).alias("_weeks"))
+        # Seven weekdays for each country.
+        week = Window.partitionBy(*KEYS)
+        weekdays = weekdays.withColumn("_mean", F.avg("_own").over(week)).where(
+            (F.col("_weeks") >= 2) & (F.col("_mean") > 0)).select(
+            *KEYS, "_day", (F.col("_own") / F.col("_mean")).alias("_factor"))
+        ahead = F.explode(F.sequence(F.lit(start), F.lit(start + dt.timedelta(days - 1)))).alias("date")
+        return (level.select(*KEYS, "baseline", ahead).withColumn("_day", F.dayofweek("date"))
+                .join(weekdays, [*KEYS, "_day"], "left")
+                .withColumn("_weekly", F.col("baseline") * F.coalesce("_factor", F.lit(1.0))))
+
+    def mixed(share: Column) -> Column:
+        return F.col("baseline") + share * (F.col("_weekly") - F.col("baseline"))
+
+    tried = (models(known.where(F.col("date") < F.lit(trial)), trial).join(known, [*KEYS, "date"])
+             .select(*KEYS, F.posexplode(shares).alias("_i", "_share"), "baseline", "_weekly", "new_cases")
+             .groupBy(*KEYS, "_share").agg(F.sum(F.abs(mixed(F.col("_share")) - F.col("new_cases"))).alias("_error"))
+             .groupBy(*KEYS).agg(F.min(F.struct("_error", "_share"))["_share"].alias("_share")))
+    return (models(known, first).join(tried, list(KEYS), "left")
+            .join(values.withColumnRenamed("new_cases", "actual"), [*KEYS, "date"], "left")
+            .select(*KEYS, "date", mixed(F.coalesce("_share", F.lit(0.0))).alias("predicted"), "baseline", "actual"))

@@ -8,7 +8,7 @@ from regionlens.operators.hashtags import related_tags
 from regionlens.plans import jobs
 from regionlens.plans.borders import border_steps
 from regionlens.plans.discussion import discussion_lag
-from regionlens.plans.situation import case_waves, weekly_situation
+from regionlens.plans.situation import case_forecast, case_waves, weekly_situation
 from regionlens.plans.validation import case_feed_audit, rejected_cases
 from regionlens.schemas import CASE_FEED
 
@@ -78,3 +78,23 @@ def test_border_steps_over_a_long_chain(spark):
     assert got == near | {"Lone": 0, "Far": None, "Off": None}
     none = border_steps(spark, cases.where("false"), spark.createDataFrame(chain, "country string, neighbor string"))
     assert {r.steps for r in none.collect()} == {None}
+
+
+def test_forecast_follows_weekdays_and_ignores_later_reports(spark, sf001):
+    first = dt.date(2020, 11, 20)
+    rows = []
+    for n in range(-60, 14):
+        day = first + dt.timedelta(n)
+        rows.append(("R", "Weekly", day, {6: 0.0, 0: 200.0}.get(day.weekday(), 100.0)))
+    rows += [("R", "New", first - dt.timedelta(2), 8.0), ("R", "Later", first, 5.0)]
+    cases = spark.createDataFrame(rows, CASES)
+    got = {(r.country, r.date): r for r in case_forecast(cases).collect()}
+    assert len(got) == 28 and {country for country, _ in got} == {"Weekly", "New"}
+    assert all(abs(r.predicted - r.actual) < 1e-6 for (country, _), r in got.items() if country == "Weekly")
+    assert all((r.predicted, r.actual) == (8.0, None) for (country, _), r in got.items() if country == "New")
+    cases = jobs.Inputs(spark, sf001).cases_r
+    full = {(r.region, r.country, r.date): r for r in case_forecast(cases).collect()}
+    blind = {(r.region, r.country, r.date): r for r in case_forecast(cases.where(f"date < '{first}'")).collect()}
+    assert {k: r.predicted for k, r in full.items()} == {k: r.predicted for k, r in blind.items()}
+    known = [r for r in full.values() if r.actual is not None]
+    assert sum(abs(r.predicted - r.actual) for r in known) <= sum(abs(r.baseline - r.actual) for r in known)
