@@ -9,13 +9,16 @@ and lines above a threshold of the ratios' spread form the content.
 
 The page's own structure sharpens the edges.  What it marks as something else
 (navigation, headers, footers, sidebars, notices, adverts, forms, comments,
-scripts, styles) never counts as content.  Where the chosen lines lie in an
-article or main part, that part is content from its first line to its last.
+scripts, styles) never counts as content.  An article's own header does, and so
+does a form around an article or around most of a page without one.  Where the
+chosen lines lie in an article or main part, all such parts of the page are
+content from their first lines to their last.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -29,7 +32,7 @@ HIDDEN = frozenset("script style noscript template svg math iframe object canvas
 # Elements that may stand in a head; any other one ends it.
 HEAD = frozenset("base basefont bgsound head html link meta noframes noscript script style template title".split())
 # Elements that hold something other than the main text.
-ASIDE = frozenset("nav header footer aside form button dialog menu".split())
+ASIDE = frozenset("nav header footer aside button dialog menu".split())
 MAIN = frozenset(("article", "main"))
 # Elements that begin and end a line of text.
 BLOCK = frozenset(
@@ -38,12 +41,14 @@ BLOCK = frozenset(
     "thead tr ul".split())
 VOID = frozenset("area base basefont bgsound br col embed hr img input link meta param source track wbr".split())
 # Classes, ids and roles that mark an element as something other than the main text: names
-# made up of these words only.  "cookie-banner" is one; "content-sidebar-wrap" and
-# "comments-open" say something about an element that may hold the article.
+# made up of these words and neutral ones only.  "cookie-banner" and "comment-list" are such;
+# "content-sidebar-wrap" and "comments-open" say something about an element that may hold the article.
 ASIDE_WORD = (
     r"(?:ads?|advert[a-z]*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|menu|nav[a-z]*|newsletter|notice|"
     r"popup|promo[a-z]*|related|share|sharing|sidebar|social|sponsor[a-z]*|subscribe|toolbar|widget)")
-ASIDE_NAME = re.compile(rf"(?<!\S){ASIDE_WORD}(?:[_-]+{ASIDE_WORD})*(?!\S)", re.I)
+NEUTRAL_WORD = r"(?:area|bar|block|box|container|form|item|items|links?|list|section|site|slot|thread|unit|user)"
+ASIDE_NAME = re.compile(
+    rf"(?<!\S)(?:{NEUTRAL_WORD}[_-]+)*{ASIDE_WORD}(?:[_-]+(?:{ASIDE_WORD}|{NEUTRAL_WORD}))*(?!\S)", re.I)
 SPACE = re.compile(r"\s+")
 
 
@@ -52,16 +57,18 @@ class PageLines(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, int]] = []  # text, tags, number of its main part or 0
+        self.lines: list[tuple[str, int, int, int]] = []  # text, tags, number of its main part and form, or 0
         self.text: list[str] = []
         self.tags = 0
-        self.open: list[tuple[str, int]] = []  # element, and what it adds: 1 hidden, 2 aside, 4 main
-        self.hidden = self.aside = self.main = self.part = 0
+        self.open: list[tuple[str, int]] = []  # element, and what it adds: 1 hidden, 2 aside, 4 main, 8 form
+        self.named: Counter = Counter()  # open elements by name
+        self.hidden = self.aside = self.main = self.part = self.forms = self.form = 0
+        self.forms_around_parts: set[int] = set()
 
     def end_line(self) -> None:
         text = SPACE.sub(" ", "".join(self.text)).strip()
         if text and not self.aside:
-            self.lines.append((text, self.tags, self.part if self.main else 0))
+            self.lines.append((text, self.tags, self.part if self.main else 0, self.form if self.forms else 0))
         self.tags = 0
         self.text.clear()
 
@@ -69,14 +76,20 @@ class PageLines(HTMLParser):
         self.hidden += by * (kind & 1)
         self.aside += by * (kind >> 1 & 1)
         self.main += by * (kind >> 2 & 1)
+        self.forms += by * (kind >> 3 & 1)
+
+    def leave(self, at: int) -> None:
+        """Closes the open elements from the one at ``at``."""
+        for name, kind in self.open[at:]:
+            self.count(kind, -1)
+            self.named[name] -= 1
+        del self.open[at:]
 
     def end_head(self) -> None:
         """Ends an open head, whose end tag may be left out."""
         at = next((i for i, (name, _) in enumerate(self.open) if name == "head"), None)
         if at is not None:
-            for _, kind in self.open[at:]:
-                self.count(kind, -1)
-            del self.open[at:]
+            self.leave(at)
             self.end_line()
 
     def in_head(self) -> bool:
@@ -95,12 +108,18 @@ class PageLines(HTMLParser):
             return
         if tag in MAIN and not self.main:
             self.part += 1
-        kind = (tag in HIDDEN) + 2 * (tag in ASIDE) + 4 * (tag in MAIN)
+            if self.forms:
+                self.forms_around_parts.add(self.form)
+        if tag == "form" and not self.forms:
+            self.form += 1
+        aside = tag in ASIDE and not (tag == "header" and self.main)
+        kind = (tag in HIDDEN) + 2 * aside + 4 * (tag in MAIN) + 8 * (tag == "form")
         if not kind & 2 and tag not in MAIN and tag not in ("html", "body") and any(
                 value and name in ("class", "id", "role") and ASIDE_NAME.search(value) for name, value in attrs):
             kind += 2
         if kind or self.open:
             self.open.append((tag, kind))
+            self.named[tag] += 1
             self.count(kind, 1)
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
@@ -117,12 +136,12 @@ class PageLines(HTMLParser):
         if tag in BLOCK:
             self.end_line()
         self.tags += 1
+        if not self.named[tag]:
+            return
         for at in range(len(self.open) - 1, -1, -1):
             name, kind = self.open[at]
             if name == tag:
-                for _, left_open in self.open[at:]:
-                    self.count(left_open, -1)
-                del self.open[at:]
+                self.leave(at)
                 break
             if kind and tag not in BLOCK:
                 break  # an inline end tag doesn't close a region around it
@@ -134,6 +153,16 @@ class PageLines(HTMLParser):
             self.text.append(data)
 
 
+    def text_lines(self) -> list[tuple[str, int, int]]:
+        """Text, tags and main part of the lines that no mere form holds."""
+        sizes = Counter()
+        for text, _, _, form in self.lines:
+            sizes[form] += len(text)
+        most = None if self.part else next((form for form, n in sizes.items() if 2 * n > sizes.total()), None)
+        return [(text, tags, part) for text, tags, part, form in self.lines
+                if not form or form == most or form in self.forms_around_parts]
+
+
 def content_lines(lengths: np.ndarray, tags: np.ndarray, sigma: float = 1.0, spread: float = 0.5) -> np.ndarray:
     """Which lines are content: their smoothed ratio of characters to tags lies
     above ``spread`` standard deviations of all ratios or above their mean.
@@ -165,12 +194,13 @@ def main_text(html: str | None) -> str:
     page.feed(html)
     page.close()
     page.end_line()
-    if not page.lines:
+    lines = page.text_lines()
+    if not lines:
         return ""
-    texts, tags, parts = zip(*page.lines)
+    texts, tags, parts = zip(*lines)
     content = content_lines(np.array([len(t) for t in texts], float), np.array(tags, float))
-    chosen = {part for part, keep in zip(parts, content) if keep and part}
-    return "\n".join(text for text, part, keep in zip(texts, parts, content) if (part in chosen if part else keep))
+    in_parts = any(keep and part for part, keep in zip(parts, content))
+    return "\n".join(text for text, part, keep in zip(texts, parts, content) if (in_parts if part else keep))
 
 
 def _extract(pages: Iterator[pd.Series]) -> Iterator[pd.Series]:

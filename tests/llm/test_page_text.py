@@ -1,5 +1,7 @@
 """Main text of pages written for the test."""
 
+import time
+
 import pytest
 
 from regionlens.llm.page_text import main_text, with_main_text
@@ -53,3 +55,29 @@ def test_head_without_end_tag(head):
 
 def test_line_breaks_part_words():
     assert main_text("<p>a<br/>b<br />c<br>d</p>") == "a b c d"
+
+
+def test_forms_around_the_text_stay_and_others_go():
+    search = '<form action="/s"><label>Search</label><input name=q></form>'
+    for body in (f"<article><p>{LONG}</p><p>End.</p></article>", f"<div><p>{LONG}</p><p>End.</p></div>"):
+        page = f'<body><form id="aspnetForm"><nav>{MENU}</nav>{body}</form></body>'
+        assert main_text(page).startswith(LONG)
+    assert main_text(f"<body>{search}<article><p>{LONG}</p><form><p>{LONG}</p></form></article>{search}") == LONG
+    assert main_text(f"<body>{search}<p>{LONG}</p><p>{LONG}</p>") == f"{LONG}\n{LONG}"
+
+
+def test_headers_of_articles_and_all_articles():
+    page = f"""<body><header><h1>Site</h1></header><article><header><h1>Headline</h1></header><p>{LONG} {LONG}</p>
+    <footer>Filed under x</footer></article><article><p>Short.</p></article><footer>{LONG}</footer>"""
+    assert main_text(page) == f"Headline\n{LONG} {LONG}\nShort."
+
+
+@pytest.mark.parametrize("name", ["comment-list", "user-comments", "ad-slot", "cookie-bar", "comments_section", "share-box"])
+def test_names_with_neutral_parts(name):
+    assert main_text(f'<article><p>{LONG}</p><div class="{name}"><p>{LONG}</p></div></article>') == LONG
+
+
+def test_many_end_tags_without_start():
+    start = time.process_time()
+    assert main_text("<div>" * 20_000 + f"<p>{LONG}" + "</section>" * 20_000) == LONG
+    assert time.process_time() - start < 5
