@@ -6,7 +6,9 @@ with them, and the best segmentation is read off backwards.  No piece runs from
 word into the next space, so words are segmented alone and common ones once.
 
 Scores are the model's own log-probabilities.  A byte-pair vocabulary has none,
-only the rank of each merge; there the rank gives a Zipf log-probability.
+only the rank of each merge; there the fewest pieces win, and among equally few
+those of the lowest ranks.  The ids then differ from those that merging gives for
+some words, but are never more.
 
 Characters without a piece become byte pieces, and so does a literal ``▁``, which
 otherwise stands for a space.  Decoding therefore gives back the exact text.
@@ -30,6 +32,8 @@ SPACE = "▁"
 WORD = re.compile(r" *[^ \n\r\t]+| +|[\n\r\t]")
 KNOWN_WORDS = 200_000
 UNKNOWN_PENALTY = 10.0
+# What a piece costs beside its rank: more than the ranks of a long word's pieces.
+PIECE = 1e11
 
 
 class PieceCoder:
@@ -48,7 +52,7 @@ class PieceCoder:
             raise ValueError("the vocabulary has no piece for every byte")
         scores = {i: model.get_score(i) for i in pieces}
         if all(score == round(score) for score in scores.values()):
-            scores = {i: -math.log(3 - score) for i, score in scores.items()}
+            scores = {i: score - PIECE for i, score in scores.items()}
         self.text_of = [b""] * len(numbers)
         for byte, i in self.bytes.items():
             self.text_of[i] = bytes([byte])

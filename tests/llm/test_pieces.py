@@ -1,6 +1,5 @@
 """SentencePiece coding: exact round trips and the best of all segmentations."""
 
-import math
 import os
 
 import pytest
@@ -19,15 +18,27 @@ def coder():
 
 def test_best_of_all_segmentations(coder):
     model = SentencePieceProcessor(model_file=MODEL)
-    scores = {model.id_to_piece(i).replace("▁", " "): -math.log(3 - model.get_score(i))
-              for i in range(259, model.get_piece_size())}
+    ranks = {model.id_to_piece(i).replace("▁", " "): -model.get_score(i) for i in range(259, model.get_piece_size())}
 
     def best(word):
-        return 0.0 if not word else max(
-            scores[word[:n]] + best(word[n:]) for n in range(1, len(word) + 1) if word[:n] in scores)
+        """Fewest pieces, then the lowest sum of ranks."""
+        if not word:
+            return 0, 0.0
+        rest = [(ranks[word[:n]], best(word[n:])) for n in range(1, len(word) + 1) if word[:n] in ranks]
+        return min((pieces + 1, total + rank) for rank, (pieces, total) in rest)
 
-    for word in (" hello", " tokenize", " worlds"):
-        assert math.isclose(sum(scores[coder.text_of[i].decode()] for i in coder.segment(word)), best(word))
+    for word in (" hello", " tokenize", " worlds", " ungewöhnlich", " xylophones"):
+        found = [ranks[coder.text_of[i].decode()] for i in coder.segment(word)]
+        assert (len(found), sum(found)) == best(word)
+
+
+def test_never_more_ids_than_merging_gives(spark, coder, sf001):
+    model = SentencePieceProcessor(model_file=MODEL)
+    words = {w for r in spark.read.parquet(f"{sf001}/documents.parquet").select("text").limit(200).collect()
+             for w in (r.text or "").split() if "▁" not in w}
+    merged = {w: model.encode(w) for w in words}
+    same = sum(coder.encode(w) == ids for w, ids in merged.items())
+    assert all(len(coder.encode(w)) <= len(ids) for w, ids in merged.items()) and same > len(words) / 2
 
 
 def test_round_trip(spark, coder):
