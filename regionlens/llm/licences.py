@@ -1,8 +1,9 @@
 """Licence notices in texts, recognised sentence by sentence.
 
 Texts are cut into sentences, sentences are normalised (lower case, letters and
-digits only), and those of a fixed list get their identifier.  A licence is
-present where the identifiers of its rule follow each other in a text.  The work
+digits only, an owner's name in them left out), and those of a fixed list get
+their identifier.  A licence is present where the identifiers of its rule follow
+each other in a text and no longer rule takes them.  The work
 on a row needs no other row, so a scan is one pass without a shuffle.
 """
 
@@ -63,6 +64,30 @@ SENTENCES = {
     "cc0-software": (
         "To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring rights "
         "to this software to the public domain worldwide"),
+    "gpl-library": "This library is free software",
+    "lgpl21-terms": (
+        "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published "
+        "by the Free Software Foundation"),
+    "lgpl21-version": "either version 2.1 of the License, or (at your option) any later version",
+    "lgpl3-terms": (
+        "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published "
+        "by the Free Software Foundation, either version 3 of the License, or (at your option) any later version"),
+    "agpl3-terms": (
+        "you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published "
+        "by the Free Software Foundation, either version 3 of the License, or (at your option) any later version"),
+    "title-apache": "Apache License",
+    "title-gpl": "GNU General Public License",
+    "title-lgpl": "GNU Lesser General Public License",
+    "title-library-gpl": "GNU Library General Public License",
+    "title-agpl": "GNU Affero General Public License",
+    "title-mpl2": "Mozilla Public License Version 2.0",
+    "title-cc0": "CC0 1.0 Universal",
+    "dated-2004": "Version 2.0, January 2004",
+    "dated-1991": "Version 2, June 1991",
+    "dated-1999": "Version 2.1, February 1999",
+    "dated-june-2007": "Version 3, 29 June 2007",
+    "dated-november-2007": "Version 3, 19 November 2007",
+    "spdx": "SPDX-License-Identifier",
     "unlicense": "This is free and unencumbered software released into the public domain",
 }
 
@@ -89,8 +114,31 @@ RULES = [
     ("CC0-1.0", ["cc0"]),
     ("CC0-1.0", ["cc0-software"]),
     ("Unlicense", ["unlicense"]),
+    ("LGPL-2.1-or-later", ["gpl-library", "lgpl21-terms", "lgpl21-version"]),
+    ("LGPL-2.1-or-later", ["gpl-program", "lgpl21-terms", "lgpl21-version"]),
+    ("LGPL-3.0-or-later", ["gpl-library", "lgpl3-terms"]),
+    ("LGPL-3.0-or-later", ["gpl-program", "lgpl3-terms"]),
+    ("AGPL-3.0-or-later", ["gpl-program", "agpl3-terms"]),
+    # The first lines of whole licences.
+    ("Apache-2.0", ["title-apache", "dated-2004"]),
+    ("GPL-2.0", ["title-gpl", "dated-1991"]),
+    ("GPL-3.0", ["title-gpl", "dated-june-2007"]),
+    ("LGPL-2.0", ["title-library-gpl", "dated-1991"]),
+    ("LGPL-2.1", ["title-lgpl", "dated-1999"]),
+    ("LGPL-3.0", ["title-lgpl", "dated-june-2007"]),
+    ("AGPL-3.0", ["title-agpl", "dated-november-2007"]),
+    ("MPL-2.0", ["title-mpl2"]),
+    ("CC0-1.0", ["title-cc0"]),
 ]
 
+# Names that may follow "SPDX-License-Identifier:".
+SPDX = ("0BSD", "AGPL-3.0-only", "AGPL-3.0-or-later", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "BSL-1.0",
+        "CC-BY-4.0", "CC-BY-SA-4.0", "CC0-1.0", "EPL-2.0", "GPL-2.0-only", "GPL-2.0-or-later", "GPL-3.0-only",
+        "GPL-3.0-or-later", "ISC", "LGPL-2.1-only", "LGPL-2.1-or-later", "LGPL-3.0-only", "LGPL-3.0-or-later", "MIT",
+        "MPL-2.0", "Unlicense", "Zlib")
+SENTENCES |= {f"spdx-{name}": name for name in SPDX}
+RULES += [(name, ["spdx", f"spdx-{name}"]) for name in SPDX]
+
 # A notice's lines may be wrapped anywhere, and a notice may follow a line that
 # doesn't end in a full stop: texts are cut both at sentence ends and at lines.
 # The full stop of "v. 2.0" ends no sentence.  In a comment of source code, a line
@@ -100,8 +148,13 @@ SENTENCE_END = STOP + r"|\n[^\p{L}\p{N}\n]*\n"
 LINE_END = r"[.:;!?]*\s*\n\s*|" + STOP
 
 
+# Where a sentence names the owner, whoever it is.
+OWNER = r"(?<=^neither the name of ).+(?= nor the names of )"
+
+
 def _normal(sentence: Column) -> Column:
-    return F.btrim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
+    plain = F.btrim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
+    return F.regexp_replace(plain, OWNER, "owner")
 
 
 def _identifiers(text: Column, ends: str, known: Column) -> Column:
@@ -123,7 +176,17 @@ def with_licences(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
     def matched(found: Column) -> Column:
         joined = F.concat(F.lit(" "), F.array_join(found, " "), F.lit(" "))
-        names = [F.when(F.contains(joined, F.lit(f" {' '.join(rule)} ")), F.lit(name)) for name, rule in RULES]
+        keys = [f" {' '.join(rule)} " for _, rule in RULES]
+
+        def left(key: str) -> Column:
+            """What is left for a rule when longer ones have taken their sentences."""
+            rest = joined
+            for longer in keys:
+                if key in longer and key != longer:
+                    rest = F.replace(rest, F.lit(longer), F.lit(" - "))
+            return rest
+
+        names = [F.when(F.contains(left(key), F.lit(key)), F.lit(name)) for key, (name, _) in zip(keys, RULES)]
         return F.array_compact(F.array(*names))
 
     docs = docs.withColumn("_by_sentence", by_sentence).withColumn("_by_line", by_line)

@@ -63,6 +63,21 @@ neighboring rights to this software to the public domain worldwide. This softwar
 any warranty.""",
     "Unlicense": "This is free and unencumbered software released into the public domain.\n\nAnyone is free to copy,",
 }
+PUBLISHED |= {
+    "LGPL-2.1-or-later": """This library is free software; you can redistribute it and/or
+modify it under the terms of the GNU Lesser General Public
+License as published by the Free Software Foundation; either
+version 2.1 of the License, or (at your option) any later version.""",
+    "AGPL-3.0-or-later": """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU Affero General Public License as published
+by the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.""",
+    "LGPL-3.0": """                   GNU LESSER GENERAL PUBLIC LICENSE
+                       Version 3, 29 June 2007
+
+ Copyright (C) 2007 Free Software Foundation, Inc.""",
+    "Zlib": "SPDX-License-Identifier: Zlib",
+}
 PUBLISHED["BSD-3-Clause"] = PUBLISHED["BSD-2-Clause"] + """
 
 3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or
@@ -96,11 +111,20 @@ def test_published_notices(spark):
                 for name, text in PUBLISHED.items()}
     rows = [*PUBLISHED.items(), *comments.items()]
     for r in with_licences(spark.createDataFrame(rows, "name string, text string")).collect():
-        # The notice of two clauses stands in that of three.
-        assert r.licences == (["BSD-2-Clause"] if r.name == "BSD-3-Clause" else []) + [r.name], r.text
+        # The notice of two clauses stands in that of three, which takes it.
+        assert r.licences == [r.name], r.text
 
 
 def test_every_rule_can_match(spark):
     assert not [key for key, sentence in SENTENCES.items() if re.search(STOP, sentence)]
     docs = spark.createDataFrame([(name, wrapped(*rule)) for name, rule in RULES], "name string, text string")
     assert all(r.name in r.licences for r in with_licences(docs).collect())
+
+
+def test_longest_rule_takes_its_sentences_and_names_vary(spark):
+    named = PUBLISHED["BSD-3-Clause"].replace("the copyright holder", "the NumPy Developers")
+    both = PUBLISHED["BSD-3-Clause"] + "\n\n" + PUBLISHED["BSD-2-Clause"]
+    rows = [(named, ["BSD-3-Clause"]), (both, ["BSD-2-Clause", "BSD-3-Clause"]), ("Apache License\nVersion 2.0, January 2004", ["Apache-2.0"]),
+            ("// SPDX-License-Identifier: GPL-2.0-only\nint x;", ["GPL-2.0-only"]), ("MIT", [])]
+    for r in with_licences(spark.createDataFrame(rows, "text string, expected array<string>")).collect():
+        assert r.licences == r.expected, r.text
