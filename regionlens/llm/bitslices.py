@@ -7,8 +7,9 @@ added 64 rows at a time with full adders.  The best rows are chosen from the
 most significant slice of the sum downward; the rows that tie at the boundary
 are taken by smallest id, so the result is exact.
 
-Every query meets every block once.  Blocks are dealt out over the cluster and
-each keeps ``k`` rows a query, which a second step merges.
+Every query meets every block once.  Blocks and groups of queries are dealt out
+over the cluster in pairs, each of which keeps ``k`` rows a query; a second step
+merges them.
 """
 
 from __future__ import annotations
@@ -20,9 +21,11 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Rows of a block (bitmaps of 2 KB) and queries sent to a block together.
+# Rows of a block (bitmaps of 2 KB), and queries that a task compares with it.
 BLOCK_ROWS = 16_384
-QUERY_ROWS = 512
+QUERY_ROWS = 1024
+# Components beyond this count as this: differences of two stay in 64 bits.
+LARGEST = 2**61
 
 
 def _slices(values: np.ndarray) -> tuple[list[np.ndarray], int]:
@@ -107,6 +110,14 @@ def _positions(bitmap: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.unpackbits(bitmap.view(np.uint8), bitorder="little"))
 
 
+def _scores(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
+    """Inner products; those beyond 64 bits count as the last that fits."""
+    if (np.abs(vectors.astype(float)) @ np.abs(query.astype(float))).max(initial=0) < 2**62:
+        return vectors @ query
+    exact = vectors.astype(object) @ query.astype(object)
+    return np.array([min(max(score, -2**63), 2**63 - 1) for score in exact], np.int64)
+
+
 def _search(k: int):
     def search(blocks: pd.DataFrame, queries: pd.DataFrame) -> Iterator[pd.DataFrame]:
         empty = pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype=np.int64)
@@ -114,11 +125,11 @@ def _search(k: int):
             return empty
         block = SlicedBlock(blocks["vec_id"].to_numpy(), np.stack(list(blocks["vector"])).astype(np.int64))
         out = []
-        for ids, vectors in zip(queries["ids"], queries["vectors"]):
-            for query_id, query in zip(ids, np.asarray(vectors, np.int64).reshape(len(ids), -1)):
-                rows = block.top(query, k, query_id)
-                out.append(pd.DataFrame({"query_id": query_id, "vec_id": block.ids[rows],
-                                         "score": block.vectors[rows] @ query}))
+        for query_id, query in zip(queries["vec_id"], queries["vector"]):
+            query = np.asarray(query, np.int64)
+            rows = block.top(query, k, query_id)
+            out.append(pd.DataFrame({"query_id": query_id, "vec_id": block.ids[rows],
+                                     "score": _scores(block.vectors[rows], query)}))
         return pd.concat(out) if out else empty
 
     return search
@@ -127,11 +138,16 @@ def _search(k: int):
 def quantised(vectors: DataFrame, scale: int) -> DataFrame:
     """``(vec_id, vector)`` with components ``floor(scale * x)``, ``x`` as a
     double.  Rows with a null id or vector, or a null or non-finite component,
-    are left out; a repeated row counts once."""
+    are left out; a repeated row counts once.
+
+    Components beyond ``LARGEST`` count as it."""
     usable = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(float("inf"))))
-    whole = F.transform("embedding", lambda x: F.floor(F.lit(scale) * x.cast("double")).cast("int"))
+    limit = F.lit(float(LARGEST))
+    whole = F.transform("embedding", lambda x: F.floor(
+        F.greatest(-limit, F.least(limit, F.lit(float(scale)) * x.cast("double")))))
     return (vectors.where("vec_id is not null and size(embedding) > 0").where(usable)
-            .select(F.col("vec_id").cast("long").alias("vec_id"), whole.alias("vector")).dropDuplicates(["vec_id"]))
+            .select(F.col("vec_id").cast("long").alias("vec_id"),
+                    whole.alias("vector")).dropDuplicates(["vec_id"]))
 
 
 def top_by_inner_product(vectors: DataFrame, is_query, k: int = 20, scale: int = 64) -> DataFrame:
@@ -141,14 +157,19 @@ def top_by_inner_product(vectors: DataFrame, is_query, k: int = 20, scale: int =
     and ``score``.  All vectors have the same length."""
     rows = quantised(vectors, scale)
     n_rows = rows.count()
-    n_blocks = max(1, -(-n_rows // BLOCK_ROWS))
-    block = F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks)).cast("int").alias("block")
-    group = F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(max(1, n_rows // (20 * QUERY_ROWS))))
-    # The stated queries go to every block, packed: one row holds a group of them.
-    queries = (rows.where(is_query).groupBy(group.alias("pack"))
-               .agg(F.collect_list("vec_id").alias("ids"), F.flatten(F.collect_list("vector")).alias("vectors"))
-               .select(F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))).alias("block"), "ids", "vectors"))
-    found = rows.select(block, "vec_id", "vector").groupBy("block").cogroup(queries.groupBy("block")).applyInPandas(
+    n_queries = rows.where(is_query).count()
+
+    def dealt(parts: int, seed: int):
+        return F.pmod(F.xxhash64(F.lit(seed), "vec_id"), F.lit(parts)).cast("int")
+
+    def every(parts: int):
+        return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
+
+    n_blocks, n_groups = max(1, -(-n_rows // BLOCK_ROWS)), max(1, -(-n_queries // QUERY_ROWS))
+    # A pair of a block and a group of queries is a task's work, whatever the table's size.
+    blocks = rows.withColumn("block", dealt(n_blocks, 1)).withColumn("queries", every(n_groups))
+    queries = rows.where(is_query).withColumn("queries", dealt(n_groups, 2)).withColumn("block", every(n_blocks))
+    found = blocks.groupBy("block", "queries").cogroup(queries.groupBy("block", "queries")).applyInPandas(
         _search(k), "query_id long, vec_id long, score long")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(

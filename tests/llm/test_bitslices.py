@@ -45,3 +45,15 @@ def test_few_rows_and_empty_table(spark):
     table = spark.createDataFrame([(0, [1.0, 0.0], "x"), (1, [0.5, 0.5], "x")], SCHEMA)
     assert [tuple(r) for r in top_by_inner_product(table, F.col("vec_id") == 0).collect()] == [(0, 1, 1, 2048)]
     assert top_by_inner_product(table.limit(0), F.col("vec_id") == 0).count() == 0
+
+
+def test_large_components(spark):
+    rng = np.random.default_rng(4)
+    vectors = rng.normal(0, 0.2, (60, 4)).astype(np.float32)
+    vectors[7, 1] = vectors[41, 1] = 1e9
+    vectors[20, 2] = -3e9
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
+    table = spark.createDataFrame([(i, v, "x") for i, v in rows], SCHEMA)
+    assert sorted(map(tuple, top_by_inner_product(table, F.col("vec_id") % 20 == 0, k=5).collect())) == plainly(rows, 20, 5)
+    huge = spark.createDataFrame([(i, [3e38, 1.0], "x") for i in range(3)], SCHEMA)
+    assert [tuple(r) for r in top_by_inner_product(huge, F.col("vec_id") == 0, k=1).collect()] == [(0, 1, 1, 2**63 - 1)]
