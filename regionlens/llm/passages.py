@@ -122,18 +122,22 @@ def repeated_windows(docs: DataFrame, window: int = 20) -> DataFrame:
     their first word, from 0) also start earlier in the corpus.  A run may
     reach beyond the last window.
 
-    ``docs`` has ``doc_id`` (long, not null) and ``text``.
+    ``docs`` has ``doc_id`` (long, not null) and ``text``.  Its other columns
+    don't matter; those that a later join of ``docs`` by ``doc_id`` keeps let
+    that join share the shuffle of the texts made here.
     """
     if window < PERIOD:
         raise ValueError(f"a window has at least {PERIOD} words")
-    utf8 = F.col("text").cast("binary").alias("text")
+    # Reading something of every column keeps all of them in the shuffle.
+    others = F.array(*[docs[f"`{c}`"].isNull() for c in docs.columns if c not in ("doc_id", "text")]).alias("others")
+    texts = [docs["doc_id"], docs["text"].cast("binary").alias("text"), others]
     copies = _later_copies(docs)
-    anchors = docs.join(copies, "doc_id", "left_anti").select("doc_id", utf8).mapInArrow(
+    anchors = docs.join(copies, "doc_id", "left_anti").select(*texts).mapInArrow(
         _anchor_rows(window), "anchor long, doc_id long, place int, known boolean")
     shared = F.count(F.lit(1)).over(Window.partitionBy("anchor")) > 1
     candidates = (anchors.withColumn("shared", shared).where("known or shared")
                   .groupBy("doc_id").agg(F.collect_list("place").alias("places")))
-    windows = docs.join(candidates, "doc_id").select("doc_id", utf8, "places").mapInArrow(
+    windows = docs.join(candidates, "doc_id").select(*texts, candidates["places"]).mapInArrow(
         _window_rows(window), "one long, two long, doc_id long, place int, run int, known boolean")
     earlier = F.rank().over(Window.partitionBy("one", "two").orderBy("doc_id", "place")) > 1
     found = (windows.withColumn("earlier", earlier).where("known or earlier")
@@ -192,8 +196,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20, id_col: str = "d
     docs = docs.drop("n_words", "n_removed")
     key = F.col(id_col)
     named = docs.where(key.isNotNull())
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in (id_col, text_col, "doc_id", "text")]
     found = repeated_windows(
-        named.select(key.cast("long").alias("doc_id"), F.col(text_col).alias("text")), window)
+        named.select(key.cast("long").alias("doc_id"), F.col(text_col).alias("text"), *others), window)
     found = found.select(F.col("doc_id").alias(_SPANS + "_id"), F.struct("places", "runs").alias(_SPANS))
     joined = named.join(found, key.cast("long") == F.col(_SPANS + "_id"), "left").drop(_SPANS + "_id")
     rest = docs.where(key.isNull()).withColumn(_SPANS, F.lit(None).cast(found.schema[_SPANS].dataType))
