@@ -71,6 +71,17 @@ def test_white_space_of_kept_words_and_other_columns_stay(spark):
     assert got[1].text == shared
 
 
+def test_other_columns_of_any_name_and_type(spark):
+    shared = " ".join(f"s{i}" for i in range(25))
+    rows = [(1, shared, 9, "t", {"a": 1}, None), (2, f"one {shared} two", 9, "t", None, "x")]
+    docs = spark.createDataFrame(
+        rows, "id long, body string, doc_id int, text string, others map<string,int>, `a.b` string")
+    cut = remove_repeated_passages(docs, id_col="id", text_col="body")
+    assert cut.columns == [*docs.columns, "n_words", "n_removed"]
+    assert sorted(map(tuple, cut.collect()), key=lambda r: r[0]) == [
+        (1, shared, 9, "t", {"a": 1}, None, 25, 0), (2, "one two", 9, "t", None, "x", 27, 25)]
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert remove_repeated_passages(docs).count() == 0
