@@ -19,14 +19,19 @@ from regionlens.llm.near_copies import near_copy_groups
 from regionlens.llm.packing import packed_pieces
 from regionlens.llm.passages import remove_repeated_passages
 
+# Probability from which the text decides on its language against the given one.
+SURE = 0.99
+
 
 def label_languages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Documents with a letter in their text.  One without a ``lang`` gets the
-    predicted one; where no document has one to learn from, it stays null."""
+    """Documents with a letter in their text, ``lang`` being the language that
+    the text is written in.  A given one stays where the prediction is not sure;
+    where no document has one to learn from, it stays null."""
     model = learn_languages(spark, docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     predicted = F.nullif("lang_pred", F.lit(UNKNOWN))
     written = docs.where(F.col("text").rlike(r"\p{L}"))
-    return model.predict(written).withColumn("lang", F.coalesce("lang", predicted)).select(docs.columns)
+    lang = F.coalesce(F.when(F.col("score") >= SURE, predicted), "lang", predicted)
+    return model.predict(written).withColumn("lang", lang).select(docs.columns)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -42,9 +47,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """The place of every document's pieces in sequences of 1,024 tokens."""
+    """The place of every document's pieces in sequences of 1,024 tokens, each
+    in one language, so that training can mix languages in any proportion."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return packed_pieces(docs.select("doc_id", "text"), tokenizer, end_id=2, size=1024)
+    return packed_pieces(docs.select("doc_id", "text", "lang"), tokenizer, end_id=2, size=1024, apart="lang")
 
 
 STAGES = [

@@ -8,7 +8,8 @@ word operations, and when too many are open the fullest one closes.
 
 Every task packs its own pieces, longest first, so packing is spread over the
 cluster; a task leaves at most its last open sequences part empty, and has
-thousands of sequences to fill.
+thousands of sequences to fill.  Groups of documents can be kept apart: a task
+then packs one after the other.
 """
 
 from __future__ import annotations
@@ -56,6 +57,11 @@ class OpenSequences:
             self.open += 1
         return sequence, self.size - space
 
+    def close(self) -> None:
+        """Closes all open sequences: the next piece begins a new one."""
+        self.free = [[] for _ in range(self.size + 1)]
+        self.bits = self.open = 0
+
     def _take(self, space: int) -> int:
         sequence = self.free[space].pop()
         self.open -= 1
@@ -92,29 +98,33 @@ def _pieces(tokenizer: str, end_id: int, size: int):
         encode = byte_bpe_encoder(tokenizer)
         for part in slices(batches, "text"):
             rows = []
-            for doc_id, text in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist()):
+            for doc_id, text, apart in zip(*(part.column(c).to_pylist() for c in ("doc_id", "text", "apart"))):
                 ids = np.append(encode(text or ""), end_id).astype("<u4")
                 first = len(ids) % size or size
                 cuts = [0, *range(first, len(ids) + 1, size)]
-                rows += [(doc_id, i, a, b - a, zlib.crc32(ids[a:b].tobytes()))
+                rows += [(doc_id, i, a, b - a, zlib.crc32(ids[a:b].tobytes()), apart)
                          for i, (a, b) in enumerate(zip(cuts, cuts[1:]))]
             yield pa.RecordBatch.from_pandas(
-                pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"]),
+                pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32", "apart"]),
                 schema=pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()),
-                                  ("length", pa.int64()), ("ids_crc32", pa.int64())]), preserve_index=False)
+                                  ("length", pa.int64()), ("ids_crc32", pa.int64()), ("apart", pa.string())]),
+                preserve_index=False)
 
     return pieces
 
 
 def _pack(size: int):
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sequences, task = OpenSequences(size), None
+        sequences, task, group = OpenSequences(size), None, None
         for batch in batches:
-            lengths, tasks = batch.column("length").to_pylist(), batch.column("task").to_pylist()
+            lengths, tasks, groups = (batch.column(c).to_pylist() for c in ("length", "task", "apart"))
             ids, offsets = np.empty(len(lengths), np.int64), np.empty(len(lengths), np.int64)
-            for i, (length, own) in enumerate(zip(lengths, tasks)):
+            for i, (length, own, apart) in enumerate(zip(lengths, tasks, groups)):
                 if own != task:
                     sequences, task = OpenSequences(size), own
+                elif apart != group:
+                    sequences.close()
+                group = apart
                 number, offsets[i] = sequences.place(length)
                 ids[i] = own << 32 | number
             yield pa.RecordBatch.from_arrays(
@@ -124,7 +134,8 @@ def _pack(size: int):
     return pack
 
 
-def packed_pieces(docs: DataFrame, tokenizer: str, end_id: int = 2, size: int = 1024) -> DataFrame:
+def packed_pieces(docs: DataFrame, tokenizer: str, end_id: int = 2, size: int = 1024,
+                  apart: str | None = None) -> DataFrame:
     """``docs`` (``doc_id`` long, ``text``) as pieces in sequences of at most
     ``size`` tokens: ``doc_id``, ``piece`` (from 0), ``start`` (ids of the
     document before it), ``length``, ``ids_crc32``, ``sequence_id`` and
@@ -132,15 +143,22 @@ def packed_pieces(docs: DataFrame, tokenizer: str, end_id: int = 2, size: int =
 
     ``end_id`` follows every document.  A null or empty text is that id alone.
     A repeated row is packed as often as it is given; a null id stays null.
+
+    ``apart`` names a column of ``docs`` with few values, such as a language:
+    documents that differ in it share no sequence (nulls go together), and the
+    result has it as its last column, as text.
     """
-    text = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").alias("text"))
+    text = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").alias("text"),
+                       (F.col(apart) if apart else F.lit(None)).cast("string").alias("apart"))
     pieces = text.mapInArrow(
-        _pieces(tokenizer, end_id, size), "doc_id long, piece int, start long, length long, ids_crc32 long")
+        _pieces(tokenizer, end_id, size),
+        "doc_id long, piece int, start long, length long, ids_crc32 long, apart string")
     # A byte of text gives a token at most, so its size bounds the work of a task.
     total = text.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     tasks = total // TASK_TOKENS + 1
     task = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(tasks))
-    return (pieces.withColumn("task", task).repartition(tasks, "task")
-            .sortWithinPartitions("task", F.desc("length"), "doc_id", "piece").mapInArrow(
-                _pack(size), "doc_id long, piece int, start long, length long, ids_crc32 long,"
-                             " sequence_id long, offset long"))
+    packed = (pieces.withColumn("task", task).repartition(tasks, "task")
+              .sortWithinPartitions("task", "apart", F.desc("length"), "doc_id", "piece").mapInArrow(
+                  _pack(size), "doc_id long, piece int, start long, length long, ids_crc32 long, apart string,"
+                               " sequence_id long, offset long"))
+    return packed.select(*(c for c in packed.columns if c != "apart"), *([F.col("apart").alias(apart)] if apart else []))

@@ -62,3 +62,20 @@ def test_pieces_cover_documents_and_sequences(spark, original):
 
 def test_empty_table(spark):
     assert packed_pieces(spark.createDataFrame([], "doc_id long, text string"), TOKENIZER).count() == 0
+
+
+def test_groups_share_no_sequence(spark):
+    rng = random.Random(3)
+    groups = {i: rng.choice(["de", "en", None]) for i in range(300)}
+    docs = spark.createDataFrame([(i, "word " * rng.randrange(900), g) for i, g in groups.items()],
+                                 "doc_id long, text string, lang string")
+    packed = packed_pieces(docs, TOKENIZER, apart="lang")
+    assert packed.columns == [*packed_pieces(docs, TOKENIZER).columns, "lang"]
+    sequences = defaultdict(list)
+    for row in packed.collect():
+        assert row.lang == groups[row.doc_id]
+        sequences[row.sequence_id].append((row.offset, row.length, row.lang))
+    for parts in sequences.values():
+        parts.sort(key=lambda part: part[0])
+        assert [offset for offset, _, _ in parts] == [sum(p[1] for p in parts[:i]) for i in range(len(parts))]
+        assert sum(p[1] for p in parts) <= 1024 and len({p[2] for p in parts}) == 1
