op10_top_quantised_scores: add many bitmaps in one step

Symptom: most of the search's CPU time went into adding the bitmaps of a block, one small array operation per pair of bitmaps.
Evidence: on 51,282 vectors the search stage took 26 task seconds, nearly all in Python; a query adds about 690 bitmaps of 2 KB in each block, two or three at a time.
Fix: the bitmaps of a block lie in one array, and full adders take a third of a place's bitmaps at once; weights below 0 use the complements. The rows found for a group of queries go back as one frame.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 390 -> 400 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.08 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 9795 -> 6637 s, shuffle 6.16 -> 6.16 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 0.77 GB, longest task 122 -> 99 s, peak JVM execution memory of a task 294 -> 294 MB; with hot keys, at 0.6 GB of input CPU 500 -> 396 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.07 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -37,49 +37,54 @@ def _slices(values: np.ndarray) -> tuple[list[np.ndarray], int]:
             for bit in range(int(values.max(initial=0)).bit_length())]
 
 
+def _add(bitmaps: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The lowest bit of each row's sum, and the bitmaps to carry to the next
+    place.  Full adders take a third of the bitmaps each at once, in place."""
+    carries = []
+    while len(bitmaps) > 2:
+        third = len(bitmaps) // 3
+        a, b, c = bitmaps[:third], bitmaps[third:2 * third], bitmaps[2 * third:3 * third]
+        half = a ^ b
+        a &= b
+        a |= half & c
+        c ^= half
+        carries.append(a)
+        bitmaps = bitmaps[2 * third:]
+    if len(bitmaps) == 2:
+        carries.append(bitmaps[:1] & bitmaps[1:])
+    return np.bitwise_xor.reduce(bitmaps, axis=0), carries
+
+
 class SlicedBlock:
     """A block's rows, in the order of their ids, as bitmaps."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
         order = np.argsort(ids, kind="stable")
         self.ids, self.vectors = ids[order], vectors[order]
-        self.low, self.high = self.vectors.min(axis=0), self.vectors.max(axis=0)
-        # For weights above and below 0, so that only non-negative numbers are added.
-        self.up = [_slices(column) for column in (self.vectors - self.low).T]
-        self.down = [_slices(column) for column in (self.high - self.vectors).T]
         rows = np.zeros(-(-len(ids) // 64) * 64, np.uint8)
         rows[:len(ids)] = 1
         self.all = np.packbits(rows, bitorder="little").view(np.uint64)
+        slices = [_slices(column) for column in (self.vectors - self.vectors.min(axis=0)).T]
+        # The component and the bit of it that each bitmap holds.
+        self.component = np.repeat(np.arange(len(slices)), [len(own) for own in slices])
+        self.bit = np.array([bit for own in slices for bit in range(len(own))], np.int64)
+        up = np.array([bitmap for own in slices for bitmap in own], np.uint64).reshape(-1, len(self.all))
+        # Weights below 0 take the complements, so that only non-negative numbers are added.
+        self.bitmaps = np.concatenate([up, ~up])
 
     def score_slices(self, query: np.ndarray) -> list[np.ndarray]:
         """Bitmaps of ``query . row`` less a constant, lowest bit first."""
-        columns: list[list[np.ndarray]] = [[]]
-        for weight, up, down in zip(query.tolist(), self.up, self.down):
-            size, bitmaps = abs(weight), up if weight > 0 else down
-            for shift in range(size.bit_length()):
-                if size >> shift & 1:
-                    while len(columns) < shift + len(bitmaps):
-                        columns.append([])
-                    for bit, bitmap in enumerate(bitmaps):
-                        columns[shift + bit].append(bitmap)
-        out = []
-        at = 0
-        while at < len(columns):
-            column = columns[at]
-            if len(column) > 1 and at + 1 == len(columns):
-                columns.append([])
-            while len(column) > 1:
-                a, b = column.pop(), column.pop()
-                half = a ^ b
-                if column:
-                    c = column.pop()
-                    columns[at + 1].append((a & b) | (half & c))
-                    column.append(half ^ c)
-                else:
-                    columns[at + 1].append(a & b)
-                    column.append(half)
-            out.append(column[0] if column else np.zeros_like(self.all))
-            at += 1
+        weights = np.abs(query)[self.component]
+        own = np.arange(len(weights)) + len(weights) * (query < 0)[self.component]
+        places = int(weights.max(initial=0)).bit_length() + int(self.bit.max(initial=0))
+        # A bitmap counts once for each bit of its weight, as many places higher.
+        shift = np.arange(places)[:, None] - self.bit
+        counts = (shift >= 0) & (weights >> shift.clip(0, 63) & 1 == 1)
+        out, carries = [], []
+        while len(out) < places or carries:
+            added = [self.bitmaps[own[counts[len(out)]]]] if len(out) < places else []
+            total, carries = _add(np.concatenate(added + carries))
+            out.append(total)
         return out
 
     def top(self, query: np.ndarray, k: int, but: int) -> np.ndarray:
@@ -124,13 +129,12 @@ def _search(k: int):
         if not len(blocks) or not len(queries):
             return empty
         block = SlicedBlock(blocks["vec_id"].to_numpy(), np.stack(list(blocks["vector"])).astype(np.int64))
-        out = []
-        for query_id, query in zip(queries["vec_id"], queries["vector"]):
-            query = np.asarray(query, np.int64)
-            rows = block.top(query, k, query_id)
-            out.append(pd.DataFrame({"query_id": query_id, "vec_id": block.ids[rows],
-                                     "score": _scores(block.vectors[rows], query)}))
-        return pd.concat(out) if out else empty
+        query_ids, points = queries["vec_id"].to_numpy(), np.stack(list(queries["vector"])).astype(np.int64)
+        best = [block.top(query, k, query_id) for query_id, query in zip(query_ids, points)]
+        return pd.DataFrame({
+            "query_id": np.repeat(query_ids, [len(rows) for rows in best]),
+            "vec_id": block.ids[np.concatenate(best)],
+            "score": np.concatenate([_scores(block.vectors[rows], query) for rows, query in zip(best, points)])})
 
     return search
 

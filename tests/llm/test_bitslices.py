@@ -29,6 +29,19 @@ def test_block_takes_best_rows_with_ties_by_id(rows):
         assert sorted(block.ids[block.top(query, 7, 0)]) == sorted(i for _, i in best)
 
 
+@pytest.mark.parametrize("largest", [1, 40, 2**20])
+def test_slices_add_up_to_inner_products(largest):
+    rng = np.random.default_rng(largest)
+    vectors = rng.integers(-largest, largest + 1, (150, 7))
+    vectors[:, 2] = 5
+    block = SlicedBlock(np.arange(150), vectors)
+    for query in [*rng.integers(-largest, largest + 1, (20, 7)), np.eye(7, dtype=int)[2], np.zeros(7, int)]:
+        slices = block.score_slices(query)
+        sums = sum((np.unpackbits(s.view(np.uint8), bitorder="little")[:150].astype(np.int64) << place
+                    for place, s in enumerate(slices)), np.zeros(150, np.int64))
+        assert len(set((sums - vectors @ query).tolist())) == 1
+
+
 def test_equals_sorting_all_scores(spark):
     rng = np.random.default_rng(3)
     vectors = rng.normal(0, 0.2, (300, 8)).astype(np.float32)
