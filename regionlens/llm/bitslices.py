op10_top_quantised_scores: count vectors and queries in one pass

Symptom: before the search starts, the table was read and stripped of repeated ids twice, once to count the vectors and once to count the queries.
Evidence: a table of 51,282 vectors made 205,128 rows read, four passes, and nine exchanges.
Fix: one aggregate returns both counts.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 390 -> 400 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.08 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 9795 -> 6637 s, shuffle 6.16 -> 6.16 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 0.77 GB, longest task 122 -> 99 s, peak JVM execution memory of a task 294 -> 294 MB; with hot keys, at 0.6 GB of input CPU 500 -> 396 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.07 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -160,8 +160,7 @@ def top_by_inner_product(vectors: DataFrame, is_query, k: int = 20, scale: int =
     product: ``query_id``, ``rank`` (from 1; ties by smaller id), ``vec_id``
     and ``score``.  All vectors have the same length."""
     rows = quantised(vectors, scale)
-    n_rows = rows.count()
-    n_queries = rows.where(is_query).count()
+    n_rows, n_queries = rows.agg(F.count(F.lit(1)), F.count_if(is_query)).first()
 
     def dealt(parts: int, seed: int):
         return F.pmod(F.xxhash64(F.lit(seed), "vec_id"), F.lit(parts)).cast("int")
