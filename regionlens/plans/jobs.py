@@ -10,7 +10,7 @@ import uuid
 from collections.abc import Mapping, Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regionlens.functions.tags import DEFAULT_TOPIC_TERMS
@@ -47,12 +47,17 @@ class Inputs:
         return cls(spark, tables_dir, cases=spark.read.parquet(cases_path),
                    economy=spark.read.parquet(economy_path), formats=formats)
 
-    def saved(self) -> "Inputs":
-        """These inputs with cases, economy and posts typed once and written
-        under the checkpoint folder, for several reports to share."""
-        typed = [sinks.saved(self.spark, df, name) for df, name in (
-            (self.cases, "typed-cases"), (self.economy, "typed-economy"), (self.flat_posts, "flat-posts"))]
-        return Inputs(self.spark, self.tables.folder, *typed, formats=self.tables.formats)
+    def saved(self, posts: Column | bool = True) -> "Inputs":
+        """These inputs prepared once and written under the checkpoint folder,
+        for several reports to share: the region dictionary, cases with their
+        regions, typed economy rows, and the typed posts that ``posts`` marks."""
+        shared = Inputs(self.spark, self.tables.folder, self.cases,
+                        sinks.saved(self.spark, self.economy, "typed-economy"),
+                        sinks.saved(self.spark, self.flat_posts.where(F.lit(posts)), "flat-posts"),
+                        self.tables.formats)
+        shared.dimension = sinks.saved(self.spark, self.dimension, "region-dimension")
+        shared.cases_r = sinks.saved(self.spark, shared.cases_r, "cases-with-region")
+        return shared
 
     @cached_property
     def dimension(self) -> DataFrame:
@@ -609,7 +614,8 @@ def reports_together(spark, tables, region=None, terms=DEFAULT_TOPIC_TERMS):
     """The scorecard, peak and hashtag reports as (report, region, hashtag,
     value), from inputs that are typed once.  ``region`` limits
     ``hashtags_by_region``, ``terms`` are the topics of ``cooccurring_hashtags``."""
-    inputs = _inputs(spark, tables).saved()
+    # Posts without tags add nothing to the hashtag reports.
+    inputs = _inputs(spark, tables).saved(posts=F.size("tags") > 0)
 
     def report(df: DataFrame, name: str, value: str) -> DataFrame:
         def own(column: str):

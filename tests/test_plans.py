@@ -5,7 +5,9 @@ import re
 
 import pytest
 
-from regionlens.plans import jobs
+from regionlens import schemas
+from regionlens.plans import hashtag_reports, jobs
+from tests.compare import same_rows
 
 # Jobs that write or stream as they run; their plans are checked elsewhere.
 SIDE_EFFECTS = {"ingest_daily_cases", "ingest_gdp_years", "stage_panel_table", "hashtags_by_region",
@@ -93,3 +95,37 @@ def test_raw_case_rows_are_hashed_not_sorted(spark, sf0001, name):
         nearest = next(line for line in reversed(lines[:scan]) if "Aggregate" in line)
         assert re.search(r"[ -]HashAggregate", nearest), nearest
     assert "ObjectHashAggregate" not in "".join(lines)
+
+
+def test_shared_reports_read_feeds_once_and_equal_single_reports(spark, tmp_path):
+    def case(country, day, new):
+        return {"country": country, "date": day, "total_cases": "90", "total_cases_per_million": "3",
+                "new_cases": new, "new_cases_per_million": new}
+
+    # Made-up rows: repeats, unknown and missing countries, a country of two regions, posts without tags.
+    cases = [case(c, f"2020-03-{d:02d}", str(d * d % 37)) for c in ("Aa", "Bb", "Nowhere", None) for d in range(1, 30)]
+    tables = {
+        "daily_cases": (schemas.RAW_CASES, cases + cases[:9] + [case("Aa", "2020-04-01", None)]),
+        "gdp_years": (schemas.RAW_ECONOMY, [
+            {"name": n, "year": y, "gdp_currentprices": g, "gdp_percap_currentprices": g}
+            for n, y, g in [("Aa", "2019", "5"), ("Aa", "2020", "4"), ("Bb", "2020", "7"), ("Bb", "2020", "7"), (None, "2020", "1")]]),
+        "region_dict": (schemas.REGION_DICT, [
+            {"name": "North", "countries": ["Aa", "Bb", None]}, {"name": "South", "countries": ["Bb"]}, {"name": "Empty", "countries": None}]),
+        "posts": (schemas.POSTS, [
+            {"place": place and {"country": place}, "entities": None if tags is None else {"hashtags": [{"text": t} for t in tags]}}
+            for place in ("Aa", "Bb", "Nowhere", None) for tags in (["Covid", "x"], ["x", "x", None], [None], [], None)])}
+    for name, (schema, rows) in tables.items():
+        spark.createDataFrame(rows, schema).write.json(str(tmp_path / f"{name}.json"))
+    inputs = jobs.Inputs(spark, str(tmp_path), formats=dict.fromkeys(tables, "json"))
+    together = jobs.reports_together(spark, inputs)
+    assert "FileScan json" not in _plan(together)
+    single = [(name, r["region"], None, r[value]) for name, value in (
+        ("gdp_peak_correlation", "correlation"), ("days_to_first_peak", "avg_days"))
+        for r in getattr(jobs, name)(spark, inputs).collect()]
+    single += [(r.report, r.region, None, r.value) for r in jobs.regional_scorecard(spark, inputs).collect()]
+    single += [("hashtags_by_region", r.region, r.hashtag, float(r["count"]))
+               for r in hashtag_reports.hashtags_by_region(inputs.post_regions).collect()]
+    single += [("cooccurring_hashtags", None, r.hashtag, float(r["count"]))
+               for r in hashtag_reports.cooccurring_hashtags(inputs.flat_posts).collect()]
+    assert {row[0] for row in single} > {"hashtags_by_region", "cooccurring_hashtags", "days_to_first_peak"}
+    assert same_rows(together.collect(), single) is None
