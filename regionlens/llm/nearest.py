op6_nearest_vectors: compare queries with blocks of leaves

Symptom: CPU time per input GB was high and rose with the table. Each query was sent, with its vector, to every leaf it visits, and sorted there on its own.
Evidence: over 51,282 vectors the queries became 946,485 rows, one for each query and leaf; comparing them took 162 task seconds, nearly all in Python, mostly for building small tables of results.
Fix: neighbouring leaves share a block of up to 4,096 vectors, and a query goes to a block once with the list of its leaves. A matrix product finds the candidates of many queries at once, and only those are scored exactly, in the same order of summation as before.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 1274 -> 661 s, shuffle 0.91 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 57 -> 10 s, peak JVM execution memory of a task 273 -> 105 MB; at 6 GB of input CPU 11067 -> 2209 s, shuffle 9.85 -> 3.34 GB, spill 0.00 -> 0.00 GB, read 1.94 -> 1.71 GB, longest task 165 -> 50 s, peak JVM execution memory of a task 546 -> 748 MB; with hot keys, at 0.6 GB of input CPU 1057 -> 188 s, shuffle 0.73 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 55 -> 4 s, peak JVM execution memory of a task 237 -> 105 MB.

@@ -29,7 +29,7 @@ BRANCHES = 8
 SAMPLE = 20_000
 LEAF_SAMPLE = 60
 CALIBRATION_QUERIES = 100
-# Vectors of a leaf, and queries, that meet in one task step.
+# Vectors that meet their queries in one task step.
 BLOCK_ROWS = 4096
 
 
@@ -105,33 +105,40 @@ def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return ((centres**2).sum(axis=1) - 2 * points @ centres.T).argmin(axis=1)
 
 
-def _scores(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-    """Inner products in double precision, summed in the order of components,
-    so that equal vectors get equal scores wherever they stand."""
-    out = np.zeros((len(queries), len(vectors)))
+def _scores(queries: np.ndarray, vectors: np.ndarray, query: np.ndarray, vector: np.ndarray) -> np.ndarray:
+    """Inner products of the pairs of rows given by ``query`` and ``vector``, in
+    double precision, summed in the order of components, so that equal vectors
+    get equal scores wherever they stand."""
+    out = np.zeros(len(query))
     for a, b in zip(queries.T, vectors.T):
-        out += a[:, None] * b[None, :]
+        out += a[query] * b[vector]
     return out
 
 
-def _best(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int) -> pd.DataFrame:
-    """The ``k`` best others of each query, ties by smaller id."""
-    order = np.argsort(ids, kind="stable")
-    ids, vectors = ids[order], vectors[order]
+def _best(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int,
+          leaves: np.ndarray, visited: np.ndarray) -> pd.DataFrame:
+    """The ``k`` best others of each query, ties by smaller id, among the vectors
+    whose leaf it visits: ``visited`` has a row for each query and a column for
+    each leaf, ``leaves`` the column of each vector.
+
+    A matrix product finds the candidates; only they are scored exactly."""
+    # More than twice what the order of summation can change, for a query of length 1.
+    error = 8 * vectors.shape[1] * np.finfo(float).eps * np.sqrt((vectors**2).sum(axis=1).max())
     out = []
     for start in range(0, len(queries), 64):
-        scores = _scores(queries[start:start + 64], vectors)
-        for query_id, row in zip(query_ids[start:start + 64], scores):
-            row[ids == query_id] = -np.inf
-            if len(row) > k:
-                limit = np.partition(row, len(row) - k)[len(row) - k]
-                near = np.flatnonzero(row >= limit)
-            else:
-                near = np.arange(len(row))
-            near = near[np.lexsort((ids[near], -row[near]))][:k]
-            near = near[row[near] > -np.inf]
-            out.append(pd.DataFrame({"query_id": query_id, "vec_id": ids[near], "score": row[near]}))
-    return pd.concat(out) if out else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+        own_ids, own = query_ids[start:start + 64], queries[start:start + 64]
+        others = visited[start:start + 64, leaves] & (own_ids[:, None] != ids)
+        near = own @ vectors.T
+        near[~others] = -np.inf
+        if len(ids) > k:
+            limit = np.partition(near, len(ids) - k, axis=1)[:, len(ids) - k]
+            others &= ~(near < (limit - error * np.sqrt((own**2).sum(axis=1)))[:, None])
+        query, vector = np.nonzero(others)
+        scores = _scores(own, vectors, query, vector)
+        order = np.lexsort((ids[vector], -scores, query))
+        order = order[np.arange(len(order)) - np.searchsorted(query, query) < k]
+        out.append(pd.DataFrame({"query_id": own_ids[query[order]], "vec_id": ids[vector[order]], "score": scores[order]}))
+    return pd.concat(out)
 
 
 def _matrix(column: pd.Series) -> np.ndarray:
@@ -148,6 +155,19 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
             .dropDuplicates(["vec_id"]))
 
 
+def _blocks(held: dict[int, int]) -> dict[int, tuple[int, int]]:
+    """For each leaf, by the number of vectors it holds, its block and the parts
+    of that block.  Neighbouring leaves share a block while they fit in one; a
+    leaf with very many vectors is split, and its queries go to every part."""
+    blocks, block, filled = {}, 0, 0
+    for leaf in sorted(held):
+        if filled and filled + held[leaf] > BLOCK_ROWS:
+            block, filled = block + 1, 0
+        filled += held[leaf]
+        blocks[leaf] = block, -(-held[leaf] // BLOCK_ROWS)
+    return blocks
+
+
 def _calibrated_visits(tree: Tree, leaves: DataFrame, queries: pd.DataFrame, k: int, recall: float) -> int:
     """Leaves to visit so that ``recall`` of the true neighbours of the given
     queries lie in them.  The queries are compared with every vector."""
@@ -156,7 +176,8 @@ def _calibrated_visits(tree: Tree, leaves: DataFrame, queries: pd.DataFrame, k:
     def compare(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
             if len(part):
-                best = _best(query_ids, points, part["vec_id"].to_numpy(), _matrix(part["embedding"]), k)
+                best = _best(query_ids, points, part["vec_id"].to_numpy(), _matrix(part["embedding"]), k,
+                             np.zeros(len(part), int), np.ones((len(points), 1), bool))
                 yield best.merge(part[["vec_id", "leaf"]], on="vec_id")
 
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
@@ -195,10 +216,8 @@ def nearest_by_inner_product(spark: SparkSession, vectors: DataFrame, is_query,
     some = queries.orderBy(by_hash, "vec_id").limit(CALIBRATION_QUERIES).select("vec_id", "embedding").toPandas()
     visits = _calibrated_visits(tree, leaves, some, k, recall) if len(some) else 1
 
-    # A leaf with very many vectors is split; its queries go to every part.
-    parts = leaves.groupBy("leaf").agg(F.count(F.lit(1)).alias("held")).withColumn(
-        "n", F.ceil(F.col("held") / F.lit(BLOCK_ROWS)).cast("int"))
-    held = {r.leaf: r.held for r in parts.collect()}
+    held = {r.leaf: r["count"] for r in leaves.groupBy("leaf").count().collect()}
+    blocks = _blocks(held)
 
     def visited(query: np.ndarray) -> list[int]:
         """The calibrated number of leaves, and more until they hold ``k`` others."""
@@ -212,23 +231,34 @@ def nearest_by_inner_product(spark: SparkSession, vectors: DataFrame, is_query,
 
     def walk(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
-            found = [visited(q) for q in map(np.asarray, part["embedding"])]
-            yield part.assign(leaf=found).explode("leaf").astype({"leaf": "int32"}) if len(part) else part
-
-    blocks = leaves.join(parts, "leaf").select(
-        F.col("leaf").alias("leaf"), F.pmod(by_hash, F.col("n")).cast("int").alias("part"), "vec_id", "embedding")
-    asked = queries.select("vec_id", "embedding", "leaf").mapInPandas(
-        walk, "vec_id long, embedding array<double>, leaf int").join(parts, "leaf").select(
-            F.col("leaf").alias("leaf"), F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("part"),
-            F.col("vec_id").alias("vec_id"), F.col("embedding").alias("embedding"))
+            rows = []
+            for query_id, query in zip(part["vec_id"], part["embedding"]):
+                met: dict[int, list[int]] = {}
+                for leaf in visited(query):
+                    if leaf in blocks:
+                        met.setdefault(blocks[leaf][0], []).append(leaf)
+                rows += [(block, blocks[own[0]][1], query_id, query, own) for block, own in met.items()]
+            if rows:
+                yield pd.DataFrame(rows, columns=["block", "n", "vec_id", "embedding", "leaves"])
+
+    # One row for each leaf, of which the sample allows only so many.
+    block_of = F.broadcast(spark.createDataFrame(
+        [(leaf, *block) for leaf, block in blocks.items()], "leaf int, block int, n int"))
+    filled = leaves.join(block_of, "leaf").select(
+        "block", F.pmod(by_hash, F.col("n")).cast("int").alias("part"), "vec_id", "embedding", "leaf")
+    asked = queries.select("vec_id", "embedding").mapInPandas(
+        walk, "block int, n int, vec_id long, embedding array<double>, leaves array<int>").select(
+            "block", F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("part"), "vec_id", "embedding", "leaves")
 
     def search(own: pd.DataFrame, asking: pd.DataFrame) -> pd.DataFrame:
         if not len(own) or not len(asking):
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+        present, column = np.unique(own["leaf"], return_inverse=True)
         return _best(asking["vec_id"].to_numpy(), _matrix(asking["embedding"]),
-                     own["vec_id"].to_numpy(), _matrix(own["embedding"]), k)
+                     own["vec_id"].to_numpy(), _matrix(own["embedding"]), k,
+                     column, np.array([np.isin(present, met) for met in asking["leaves"]]))
 
-    found = blocks.groupBy("leaf", "part").cogroup(asked.groupBy("leaf", "part")).applyInPandas(
+    found = filled.groupBy("block", "part").cogroup(asked.groupBy("block", "part")).applyInPandas(
         search, "query_id long, vec_id long, score double")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(

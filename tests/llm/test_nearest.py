@@ -3,7 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from regionlens.llm.nearest import nearest_by_inner_product
+from regionlens.llm.nearest import BLOCK_ROWS, _best, _blocks, nearest_by_inner_product
 
 SCHEMA = "vec_id long, embedding array<float>, leaf string"
 
@@ -42,3 +42,35 @@ def test_outlying_query_among_copies_gets_all_its_rows(spark):
     table = spark.createDataFrame([(i, v.tolist(), "x") for i, v in enumerate(vectors)], SCHEMA)
     got = nearest_by_inner_product(spark, table, F.col("vec_id") % 5 == 0).groupBy("query_id").count().collect()
     assert {r.query_id: r["count"] for r in got} == {i: 20 for i in range(0, 401, 5)}
+
+
+def test_best_equals_sorting_all_scores_of_visited_leaves():
+    rng = np.random.default_rng(5)
+    vectors = rng.normal(0, 1, (300, 9)) * rng.choice([1e-3, 1, 1e3], (300, 1))
+    vectors[50:120] = vectors[50]
+    vectors[120:180] = vectors[120] * (1 + 1e-15 * rng.integers(0, 9, (60, 1)))
+    ids, leaves, queries = rng.permutation(300), rng.integers(0, 5, 300), np.arange(0, 300, 3)
+    visited = rng.random((len(queries), 5)) < 0.6
+    got = _best(ids[queries], vectors[queries], ids, vectors, 7, leaves, visited)
+    expected = []
+    for query, open_leaves in zip(queries, visited):
+        scores = np.zeros(300)
+        for part in range(9):
+            scores += vectors[query, part] * vectors[:, part]
+        others = [(-scores[i], ids[i]) for i in range(300) if i != query and open_leaves[leaves[i]]]
+        expected += [(ids[query], i, -score) for score, i in sorted(others)[:7]]
+    assert list(got.itertuples(index=False, name=None)) == expected
+
+
+def test_small_neighbouring_leaves_share_a_block_and_large_ones_are_split():
+    half = BLOCK_ROWS // 2
+    assert _blocks({4: half, 0: half, 1: half, 2: 3 * BLOCK_ROWS + 1, 6: 1}) == {
+        0: (0, 1), 1: (0, 1), 2: (1, 4), 4: (2, 1), 6: (2, 1)}
+
+
+def test_queries_meet_every_part_of_a_split_leaf(spark, monkeypatch):
+    vectors = np.random.default_rng(6).normal(0, 1, (50, 4))
+    table = spark.createDataFrame([(i, v.tolist(), "x") for i, v in enumerate(vectors)], SCHEMA)
+    monkeypatch.setattr("regionlens.llm.nearest.BLOCK_ROWS", 7)
+    got = nearest_by_inner_product(spark, table, F.col("vec_id") == 0, k=49).collect()
+    assert sorted(r.vec_id for r in got) == list(range(1, 50))
